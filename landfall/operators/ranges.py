@@ -40,9 +40,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def offset_bucket(col: str, width: int):
+    """Bucket of an offset: integer division, monotone in the offset, no floating point."""
+    return F.expr(f"`{col}` div {int(width)}")
+
+
 def _bucketed_ranges(ranges: DataFrame, start: str, end: str, width: int) -> DataFrame:
-    first = F.floor(F.col(start) / F.lit(width))
-    last = F.floor((F.col(end) - F.lit(1)) / F.lit(width))
+    first = offset_bucket(start, width)
+    last = F.expr(f"(`{end}` - 1) div {int(width)}")
     return ranges.where(F.col(end) > F.col(start)).withColumn(
         _BUCKET, F.explode(F.sequence(first, last))
     )
@@ -74,7 +79,7 @@ def records_in_ranges(
     )
     if broadcast_rows is not None:
         bucketed = bounded_broadcast(bucketed, broadcast_rows)
-    keyed = records.withColumn(_BUCKET, F.floor(F.col("offset") / F.lit(bucket_width)))
+    keyed = records.withColumn(_BUCKET, offset_bucket("offset", bucket_width))
     cond = (
         (keyed["topic"] == bucketed["_r_topic"])
         & (keyed["partition"] == bucketed["_r_partition"])

@@ -14,15 +14,21 @@ from pyspark.sql import functions as F
 from landfall.sources.envelope import RECORD_KEY
 
 
-def distinct_records(df: DataFrame, *extra_keys: str) -> DataFrame:
-    """Keep one row per (topic, partition, offset), plus any ``extra_keys``.
-
-    On a stream this is a stateful deduplication keyed on the record key only;
-    no row is ever dropped as late.  Its state grows with the number of records,
-    which is the price of exact once-only output from a source with copies; a
-    Kafka source needs no such step.
+def distinct_records(df: DataFrame) -> DataFrame:
+    """Keep one row per record (topic, partition, offset).
+
+    Copies of a record are equal in every column, so a table is deduplicated
+    with ``distinct()``: a hash aggregation on all columns, hash-partitioned on
+    them, which spreads a hot partition over every task and needs no sort
+    (a ``first()`` per column over binary payloads would force a sort-based
+    aggregation).  On a stream this is a stateful deduplication keyed on the
+    record key only, so no row is ever dropped as late; its state grows with
+    the number of records, the price of exact once-only output from a source
+    with copies.  A Kafka source needs no such step.
     """
-    return df.dropDuplicates([*extra_keys, *RECORD_KEY])
+    if df.isStreaming:
+        return df.dropDuplicates(list(RECORD_KEY))
+    return df.distinct()
 
 
 def record_facts(df: DataFrame, *group_keys: str, **facts: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.payload import landing_loss, payload_length
-from landfall.operators.ranges import DEFAULT_BUCKET_WIDTH, range_record_counts
+from landfall.operators.ranges import DEFAULT_BUCKET_WIDTH, offset_bucket, range_record_counts
 from landfall.operators.records import record_facts
 from landfall.operators.snapshot import latest_offsets
 from landfall.plans.duckdb_text import RECORDS_CTE, landed_text_sql, payload_text_sql, snapshot_cte
@@ -86,7 +86,7 @@ def offset_gap_report(
     a per-bucket min/max summary whose size is the offset span over the width.
     """
     offsets = load(spark, tables_dir, "topic_records").select(
-        "topic", "partition", "offset", F.floor(F.col("offset") / F.lit(bucket_width)).alias("bucket")
+        "topic", "partition", "offset", offset_bucket("offset", bucket_width).alias("bucket")
     )
     in_bucket = Window.partitionBy("topic", "partition", "bucket").orderBy("offset")
     inner = (
@@ -133,7 +133,7 @@ def csv_roundtrip_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame
     deduplicated, so the shuffle is a small fraction of the archive.
     """
     lossy = load(spark, tables_dir, "topic_records").select(*RECORD_KEY, landing_loss("value").alias("loss"))
-    return lossy.where(F.col("loss").isNotNull()).dropDuplicates(list(RECORD_KEY))
+    return lossy.where(F.col("loss").isNotNull()).distinct()
 
 
 CSV_ROUNDTRIP_LOSS_REPORT_SQL = f"""

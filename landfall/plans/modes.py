@@ -133,9 +133,9 @@ def compare_batch_stream(
         "topic", "partition", "offset", "value"
     )
     snap = snapshot_ranges(load(spark, tables_dir, "partition_offsets"), as_of).join(topics, "topic")
-    batch = records_in_ranges(records, snap).dropDuplicates(["topic", "partition", "offset"])
+    batch = records_in_ranges(records, snap).select("topic", "partition", "offset", "value").distinct()
     ranges = progress.select("batch_id", "topic", "partition", "start_offset", "end_offset")
-    stream = records_in_ranges(records, ranges).dropDuplicates(["batch_id", "topic", "partition", "offset"])
+    stream = records_in_ranges(records, ranges).select("batch_id", "topic", "partition", "offset", "value").distinct()
     return compare_multisets(
         batch.select(landed_text("value").alias("value")), stream.select(landed_text("value").alias("value"))
     )
