@@ -10,8 +10,11 @@ touches, a record belongs to exactly one bucket, and the join key
 Each (record, range) pair is produced exactly once.
 
 The range side is small (its rows grow with partitions and batches, not with
-records), so it is broadcast when a row count proves it is under a limit;
-otherwise Spark shuffles both sides on the bucketed key.
+records).  It is fetched once when it has at most ``LOCAL_RANGE_ROWS`` rows and
+broadcast from that copy, so the main job does not recompute it; a larger one
+is broadcast when a row count proves it is under a limit; beyond that Spark
+shuffles both sides on the bucketed key.  A handful of ranges becomes a plain
+filter instead, which Parquet can use to skip row groups.
 """
 
 from __future__ import annotations
@@ -25,9 +28,21 @@ DEFAULT_BUCKET_WIDTH = 1 << 16
 # Largest number of bucketed range rows sent whole to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Range tables up to this many rows are fetched once and broadcast from that copy.
+LOCAL_RANGE_ROWS = 100_000
+
+# Up to this many ranges, a record filter is a predicate rather than a join.
+PREDICATE_RANGES = 256
+
 _BUCKET = "_offset_bucket"
 
 
+def collect_bounded(df: DataFrame, max_rows: int) -> list | None:
+    """The rows of ``df`` if it has at most ``max_rows`` of them, else None (fetching at most one more)."""
+    rows = df.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
@@ -61,13 +76,16 @@ def records_in_ranges(
     end: str = "end_offset",
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
     broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
     """Pair each range row with every record of its (topic, partition) in [start, end).
 
     ``ranges`` needs ``topic``, ``partition``, ``start`` and ``end`` columns and
     may carry any others (their names must differ from the record columns).
     Empty ranges give nothing; overlapping ranges pair a record once each.
-    ``broadcast_rows=None`` leaves the join strategy to Spark.
+    ``broadcast_rows=None`` leaves the join strategy to Spark.  With
+    ``how="left_semi"`` each record row is kept once if any range holds it,
+    and only the record columns are returned.
     """
     if bucket_width <= 0:
         raise ValueError("bucket_width must be positive")
@@ -78,7 +96,12 @@ def records_in_ranges(
         bucket_width,
     )
     if broadcast_rows is not None:
-        bucketed = bounded_broadcast(bucketed, broadcast_rows)
+        local = collect_bounded(bucketed, min(LOCAL_RANGE_ROWS, broadcast_rows))
+        if local is not None:
+            spark = bucketed.sparkSession
+            bucketed = F.broadcast(spark.createDataFrame(local, bucketed.schema))
+        else:
+            bucketed = bounded_broadcast(bucketed, broadcast_rows)
     keyed = records.withColumn(_BUCKET, offset_bucket("offset", bucket_width))
     cond = (
         (keyed["topic"] == bucketed["_r_topic"])
@@ -87,6 +110,10 @@ def records_in_ranges(
         & (keyed["offset"] >= bucketed[start])
         & (keyed["offset"] < bucketed[end])
     )
+    if how == "left_semi":
+        return keyed.join(bucketed, cond, "left_semi").drop(_BUCKET)
+    if how != "inner":
+        raise ValueError("how must be 'inner' or 'left_semi'")
     joined = keyed.join(bucketed, cond, "inner")
     return joined.drop(keyed[_BUCKET]).drop(bucketed[_BUCKET]).drop("_r_topic", "_r_partition")
 
@@ -128,3 +155,34 @@ def range_record_counts(
         F.count(F.when(F.col("_tomb"), F.lit(1))).alias("tombstones"),
         F.sum("_bytes").cast("bigint").alias("payload_bytes"),
     )
+
+
+def filter_to_ranges(
+    records: DataFrame,
+    ranges: DataFrame,
+    *,
+    start: str = "start_offset",
+    end: str = "end_offset",
+    predicate_ranges: int = PREDICATE_RANGES,
+) -> DataFrame:
+    """Records of ``records`` inside any range of their (topic, partition), each row at most once.
+
+    A few ranges (as for a snapshot of one topic) become one predicate that
+    Parquet can push down; more ranges use the bucketed join, with the
+    matched rows reduced back to the record columns.
+    """
+    few = collect_bounded(ranges.select("topic", "partition", start, end), predicate_ranges)
+    if few is None:
+        return records_in_ranges(records, ranges, start=start, end=end, how="left_semi")
+    cond = F.lit(False)
+    for row in few:
+        lo, hi = row[start], row[end]
+        if lo is None or hi is None or hi <= lo:
+            continue
+        cond = cond | (
+            (F.col("topic") == F.lit(row["topic"]))
+            & (F.col("partition") == F.lit(row["partition"]))
+            & (F.col("offset") >= F.lit(lo))
+            & (F.col("offset") < F.lit(hi))
+        )
+    return records.where(cond)

@@ -6,10 +6,9 @@ from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.operators.ranges import records_in_ranges
+from landfall.operators.ranges import filter_to_ranges
 from landfall.operators.records import distinct_records
 from landfall.sources.archive import TopicArchive, read_archive, stream_archive
-from landfall.sources.envelope import ENVELOPE_COLUMNS
 from landfall.sources.kafka import KafkaTopic, read_kafka, stream_kafka
 
 TopicSource = Union[KafkaTopic, TopicArchive]
@@ -31,7 +30,7 @@ def read_topic(spark: SparkSession, source: TopicSource, *, ranges: DataFrame |
         return read_kafka(spark, source)
     records = read_archive(spark, source)
     if ranges is not None:
-        records = records_in_ranges(records, ranges).select(*ENVELOPE_COLUMNS)
+        records = filter_to_ranges(records, ranges)
     if source.may_repeat:
         records = distinct_records(records)
     return records
