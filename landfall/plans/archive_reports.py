@@ -213,3 +213,100 @@ FROM snap s LEFT JOIN records r
  AND r."offset" >= s.log_start_offset AND r."offset" < s.end_offset
 GROUP BY ALL
 """
+
+
+# Salt groups of the first top-k pass; the second pass sees at most salts x k rows per topic.
+TOP_KEY_SALTS = 1024
+
+
+def key_skew_report(spark: SparkSession, tables_dir: str, *, top: int = 10) -> DataFrame:
+    """Per topic, the ``top`` keys holding the most records, with their share of the topic.
+
+    A hot key shows where one producer will pile records into one topic
+    partition and one Spark task.  NULL keys count as one key; ``key_text`` is
+    the key read as UTF-8 (raw-byte keys show U+FFFD).  Ties go to the smaller
+    key.  Counting uses map-side partial aggregation, so a hot key costs no
+    more than a cold one; the top-k runs first inside hash-salted key groups
+    and then over at most ``TOP_KEY_SALTS * top`` rows per topic, so no task
+    sorts all keys of a topic.
+    """
+    records = load(spark, tables_dir, "topic_records").select("topic", "partition", "offset", "key").distinct()
+    counts = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
+    order = [F.col("records").desc(), F.col("key").asc_nulls_last()]
+    salted = counts.withColumn("_salt", F.pmod(F.xxhash64("key"), F.lit(TOP_KEY_SALTS)))
+    local = salted.withColumn("_r", F.row_number().over(Window.partitionBy("topic", "_salt").orderBy(*order))).where(
+        F.col("_r") <= top
+    )
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("topic").orderBy(*order))).where(
+        F.col("rank") <= top
+    )
+    totals = counts.groupBy("topic").agg(F.sum("records").alias("_total"))
+    return ranked.join(totals, "topic").select(
+        "topic",
+        F.col("rank").cast("int").alias("rank"),
+        "key",
+        F.make_valid_utf8(F.col("key").cast("string")).alias("key_text"),
+        "records",
+        (F.col("records") / F.col("_total")).cast("double").alias("share"),
+    )
+
+
+KEY_SKEW_REPORT_SQL = f"""
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key FROM topic_records),
+c AS (SELECT topic, key, count(*) AS n FROM r GROUP BY topic, key),
+t AS (SELECT topic, sum(n) AS total FROM c GROUP BY topic),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY n DESC, key ASC NULLS LAST) AS rk FROM c)
+SELECT ranked.topic, CAST(rk AS INTEGER) AS rank, key, {payload_text_sql('key')} AS key_text,
+       n AS records, n / total AS share
+FROM ranked JOIN t ON t.topic = ranked.topic WHERE rk <= 10
+"""
+
+
+def timestamp_lateness_report(
+    spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> DataFrame:
+    """Per topic partition: records whose timestamp is earlier than a record at a lower offset.
+
+    ``late_records`` counts records whose timestamp is below the largest
+    timestamp of all lower offsets; ``max_lateness_s`` is the largest such
+    shortfall in seconds.  Log-append partitions should show none; create-time
+    partitions show how far event time runs behind log order, which bounds any
+    event-time watermark.  The running maximum is taken per offset bucket and
+    combined with a prefix maximum over the small per-bucket summary.
+    """
+    records = load(spark, tables_dir, "topic_records").select(
+        "topic", "partition", "offset", "timestamp", "timestampType"
+    ).distinct()
+    keyed = records.withColumn("bucket", offset_bucket("offset", bucket_width))
+    before_in_bucket = Window.partitionBy("topic", "partition", "bucket").orderBy("offset").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    per_bucket = keyed.groupBy("topic", "partition", "bucket").agg(F.max("timestamp").alias("bucket_max"))
+    earlier_buckets = Window.partitionBy("topic", "partition").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select("topic", "partition", "bucket", F.max("bucket_max").over(earlier_buckets).alias("carry_max"))
+    running = keyed.withColumn("in_bucket_max", F.max("timestamp").over(before_in_bucket)).join(
+        carry, ["topic", "partition", "bucket"]
+    )
+    prior = F.greatest(F.col("in_bucket_max"), F.col("carry_max"))
+    lateness = F.unix_micros(prior) - F.unix_micros(F.col("timestamp"))
+    return (
+        running.withColumn("_late", F.when(lateness > 0, lateness))
+        .groupBy("topic", "partition")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.min("timestampType").alias("timestamp_type"),
+            F.count("_late").alias("late_records"),
+            (F.coalesce(F.max("_late"), F.lit(0)) / F.lit(1_000_000)).cast("double").alias("max_lateness_s"),
+        )
+    )
+
+
+TIMESTAMP_LATENESS_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", "timestampType" FROM topic_records),
+w AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM r),
+l AS (SELECT *, CASE WHEN prior > "timestamp" THEN epoch_us(prior) - epoch_us("timestamp") END AS late FROM w)
+SELECT topic, "partition", count(*) AS records, min("timestampType") AS timestamp_type,
+       count(late) AS late_records, coalesce(max(late), 0) / 1000000.0 AS max_lateness_s
+FROM l GROUP BY topic, "partition"
+"""

@@ -19,11 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 # The one-column table a landed folder holds.
 LANDED_SCHEMA = "value string"
 
+# Records per landed file by default: multi-line CSV files are read whole by one
+# task, so files are kept to a size one task reads quickly.
+DEFAULT_MAX_RECORDS_PER_FILE = 1_000_000
+
 
 def csv_writer_options(
-    *, keep_whitespace: bool = False, max_records_per_file: int | None = None, options: Mapping[str, str] | None = None
+    *,
+    keep_whitespace: bool = False,
+    max_records_per_file: int | None = DEFAULT_MAX_RECORDS_PER_FILE,
+    options: Mapping[str, str] | None = None,
 ) -> dict[str, str]:
-    """Writer options shared by the batch and the streaming CSV sink."""
+    """Writer options shared by the batch and the streaming CSV sink (None: no file size bound)."""
     opts: dict[str, str] = {}
     if keep_whitespace:
         opts["ignoreLeadingWhiteSpace"] = "false"
@@ -41,7 +48,7 @@ def write_csv(
     path: str,
     *,
     keep_whitespace: bool = False,
-    max_records_per_file: int | None = None,
+    max_records_per_file: int | None = DEFAULT_MAX_RECORDS_PER_FILE,
     options: Mapping[str, str] | None = None,
 ) -> None:
     """Write a one-column table of text once, as headerless CSV, into a new folder.

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.payload import payload_text
 from landfall.operators.metrics import IngestReport, metrics_from, observe_stream
-from landfall.sinks.csv import csv_writer_options
+from landfall.sinks.csv import DEFAULT_MAX_RECORDS_PER_FILE, csv_writer_options
 from landfall.streaming.guard import claim_output
 
 # How often blocking waits wake up to collect progress reports.
@@ -141,7 +141,7 @@ def start_ingest_stream(
     available_now: bool = False,
     processing_time: str | None = None,
     keep_whitespace: bool = False,
-    max_records_per_file: int | None = None,
+    max_records_per_file: int | None = DEFAULT_MAX_RECORDS_PER_FILE,
     query_name: str | None = None,
 ) -> IngestStream:
     """Start landing a stream of envelopes (one row per record) as headerless CSV.

@@ -57,3 +57,20 @@ def test_payload_size_quantiles_within_one_percent(spark, scale):
             target = q * n
             # some rank of an element equal to v lies within 1% of n of the exact rank
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (topic, q, v)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_key_skew_report(spark, scale):
+    from tests.conftest import tables
+
+    folder = tables(scale)
+    assert_same(ar.key_skew_report(spark, folder), folder, ar.KEY_SKEW_REPORT_SQL)
+
+
+@pytest.mark.parametrize("width", [65536, 5])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_timestamp_lateness_report(spark, scale, width):
+    from tests.conftest import tables
+
+    folder = tables(scale)
+    assert_same(ar.timestamp_lateness_report(spark, folder, bucket_width=width), folder, ar.TIMESTAMP_LATENESS_REPORT_SQL)
