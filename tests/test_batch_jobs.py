@@ -58,3 +58,23 @@ def test_batch_plan_pushes_topic_filter_and_prunes(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,device-telemetry)]" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_landing_without_copies_is_one_stage_without_shuffle(spark, sf001):
+    """With a source that never repeats a record (as Kafka), the landing plan has no Exchange."""
+    from landfall.operators.records import decode_payload
+    from landfall.plans.tables import table_path
+    from landfall.sources.archive import TopicArchive
+    from landfall.sources.topic import read_topic
+
+    source = TopicArchive(table_path(sf001, "topic_records"), "device-telemetry", may_repeat=False)
+    _, ranges = batch_jobs.topic_snapshot(spark, sf001, "device-telemetry")
+    plan = decode_payload(read_topic(spark, source, ranges=ranges))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert "PythonUDF" not in plan and "EvalPython" not in plan
+    assert "EqualTo(topic,device-telemetry)" in plan
+
+
+def test_dedupe_is_a_hash_aggregate_not_a_sort(spark, sf001):
+    plan = batch_jobs.payload_decode(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
