@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from landfall.streaming.ingest import drain_available
 
 log = logging.getLogger("landfall")
 
+# Ingest jobs run side by side at most this many at a time.
+MAX_CONCURRENT_JOBS = 8
+
 # Names of the validation rules, in the order they are checked.
 RULES = (
     "unknown_mode",
@@ -175,8 +179,8 @@ def run_configured_ingest(
     # The settings table is small and does not grow with the data; its valid rows are the work list.
     runnable = jobs.join(refused.select("job_name"), "job_name", "left_anti").orderBy("job_name").collect()
     root = root or fresh_folder(spark, "configured-ingest")
-    landed: list[DataFrame] = []
-    for job in runnable:
+
+    def run_job(job) -> DataFrame:
         output = _under(root, job.output_dir)
         source = archive(tables_dir, job.topic)
         if job.mode == "batch":
@@ -190,7 +194,15 @@ def run_configured_ingest(
             )
             report = drain_available(stream)
         log.info("ingest job %s landed into %s: %s", job.job_name, output, report)
-        landed.append(read_landed(spark, output).select(F.lit(job.job_name).alias("job_name"), "value"))
+        return read_landed(spark, output).select(F.lit(job.job_name).alias("job_name"), "value")
+
+    # Jobs are independent Spark jobs writing to separate folders; they run side by side.
+    # Every future is awaited, so no stream is left running, and the first failure is raised.
+    landed: list[DataFrame] = []
+    if runnable:
+        with ThreadPoolExecutor(max_workers=min(len(runnable), MAX_CONCURRENT_JOBS)) as pool:
+            futures = [pool.submit(run_job, job) for job in runnable]
+            landed = [f.result() for f in futures]
     if not landed:
         return spark.createDataFrame([], "job_name string, value string")
     result = landed[0]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,17 +33,27 @@ def run_both_modes(
     topic: str = DEFAULT_TOPIC,
     as_of: dt.datetime | str | None = None,
 ) -> tuple[IngestReport, IngestReport]:
-    """Land ``topic`` once as a batch snapshot at ``as_of`` and once as a drained stream.
+    """Land ``topic`` once as a batch snapshot at ``as_of`` and once as a drained stream, side by side.
 
     The outputs go to separate folders under ``root`` (``batch`` and
     ``stream``); the stream is stopped before this returns.  The reports carry
     the counts taken while writing and each run's elapsed time.
     """
     source, ranges = topic_snapshot(spark, tables_dir, topic, as_of)
-    batch = ingest_batch(spark, source, f"{root}/batch", ranges=ranges)
-    stream = drain_available(
-        start_topic_stream(spark, archive(tables_dir, topic), f"{root}/stream", f"{root}/checkpoint", available_now=True)
-    )
+
+    def run_batch() -> IngestReport:
+        return ingest_batch(spark, source, f"{root}/batch", ranges=ranges)
+
+    def run_stream() -> IngestReport:
+        stream = start_topic_stream(
+            spark, archive(tables_dir, topic), f"{root}/stream", f"{root}/checkpoint", available_now=True
+        )
+        return drain_available(stream)
+
+    # The two runs are independent Spark jobs; submitting them together lets the scheduler interleave them.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        batch_future, stream_future = pool.submit(run_batch), pool.submit(run_stream)
+        batch, stream = batch_future.result(), stream_future.result()
     log.info("batch run: %s; stream run: %s", batch, stream)
     return batch, stream
 
