@@ -220,3 +220,17 @@ def test_copies_in_later_files_land_once(spark, scratch):
     finally:
         stream.stop()
     assert sorted(r.value for r in read_landed(spark, f"{scratch}/out").collect()) == ["one", "three", "two"]
+
+
+def test_drain_stops_by_itself_and_resumes_from_the_checkpoint(spark, scratch):
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    envelopes(spark, [(0, i, b"d%d" % i) for i in range(6)]).write.parquet(src)
+    source = TopicArchive(src, "t")
+    first = drain_available(stream_jobs.start_topic_stream(spark, source, out, ckpt, available_now=True))
+    again = drain_available(stream_jobs.start_topic_stream(spark, source, out, ckpt, available_now=True))
+    assert first.records == 6 and again.records == 0
+    envelopes(spark, [(0, 6, b"d6")]).write.mode("append").parquet(src)
+    third = drain_available(stream_jobs.start_topic_stream(spark, source, out, ckpt, available_now=True))
+    assert third.records == 1
+    assert read_landed(spark, out).count() == 7
+    assert not spark.streams.active
