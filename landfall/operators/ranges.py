@@ -10,7 +10,7 @@ touches, a record belongs to exactly one bucket, and the join key
 Each (record, range) pair is produced exactly once.
 
 The range side is small (its rows grow with partitions and batches, not with
-records).  It is fetched once when it has at most ``LOCAL_RANGE_ROWS`` rows and
+records).  It is fetched once when it has at most ``DEFAULT_LOCAL_ROWS`` rows and
 broadcast from that copy, so the main job does not recompute it; a larger one
 is broadcast when a row count proves it is under a limit; beyond that Spark
 shuffles both sides on the bucketed key.  A handful of ranges becomes a plain
@@ -28,8 +28,8 @@ DEFAULT_BUCKET_WIDTH = 1 << 16
 # Largest number of bucketed range rows sent whole to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
-# Range tables up to this many rows are fetched once and broadcast from that copy.
-LOCAL_RANGE_ROWS = 100_000
+# Small tables up to this many rows are fetched once and used from that copy.
+DEFAULT_LOCAL_ROWS = 100_000
 
 # Up to this many ranges, a record filter is a predicate rather than a join.
 PREDICATE_RANGES = 256
@@ -43,14 +43,33 @@ def collect_bounded(df: DataFrame, max_rows: int) -> list | None:
     return rows if len(rows) <= max_rows else None
 
 
+def localize(df: DataFrame, max_rows: int = DEFAULT_LOCAL_ROWS) -> DataFrame:
+    """``df`` as a small in-plan table if it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    For small tables derived from metadata (snapshots, progress summaries) that
+    a plan uses more than once: they are computed once, and later stages read
+    the fetched copy instead of recomputing their shuffles.  At most
+    ``max_rows + 1`` rows are fetched, so the check stays cheap when the
+    answer is no.
+    """
+    rows = collect_bounded(df, max_rows)
+    if rows is None:
+        return df
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
-    the answer is no; beyond the limit the DataFrame is returned unmarked and
-    joins fall back to a shuffle.
+    Up to ``DEFAULT_LOCAL_ROWS`` rows the fetched copy is broadcast; above that
+    a row count (of at most ``max_rows + 1`` rows) decides; beyond the limit
+    the DataFrame is returned unmarked and joins fall back to a shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    local_limit = min(max_rows, DEFAULT_LOCAL_ROWS)
+    rows = collect_bounded(df, local_limit)
+    if rows is not None:
+        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    if max_rows > local_limit and df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -96,12 +115,7 @@ def records_in_ranges(
         bucket_width,
     )
     if broadcast_rows is not None:
-        local = collect_bounded(bucketed, min(LOCAL_RANGE_ROWS, broadcast_rows))
-        if local is not None:
-            spark = bucketed.sparkSession
-            bucketed = F.broadcast(spark.createDataFrame(local, bucketed.schema))
-        else:
-            bucketed = bounded_broadcast(bucketed, broadcast_rows)
+        bucketed = bounded_broadcast(bucketed, broadcast_rows)
     keyed = records.withColumn(_BUCKET, offset_bucket("offset", bucket_width))
     cond = (
         (keyed["topic"] == bucketed["_r_topic"])

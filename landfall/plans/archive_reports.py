@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.payload import landing_loss, payload_length
-from landfall.operators.ranges import DEFAULT_BUCKET_WIDTH, offset_bucket, range_record_counts
+from landfall.operators.ranges import DEFAULT_BUCKET_WIDTH, localize, offset_bucket, range_record_counts
 from landfall.operators.records import record_facts
 from landfall.operators.snapshot import latest_offsets
 from landfall.plans.duckdb_text import RECORDS_CTE, landed_text_sql, payload_text_sql, snapshot_cte
@@ -184,7 +184,7 @@ def retained_snapshot_as_of(
     spark: SparkSession, tables_dir: str, *, as_of: dt.datetime | str | None = None
 ) -> DataFrame:
     """Per partition: the offset range a batch read at ``as_of`` would cover, with its record counts."""
-    snap = latest_offsets(load(spark, tables_dir, "partition_offsets"), as_of)
+    snap = localize(latest_offsets(load(spark, tables_dir, "partition_offsets"), as_of))
     counts = range_record_counts(
         load(spark, tables_dir, "topic_records"),
         snap,

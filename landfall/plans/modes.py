@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landfall.functions.payload import landed_text
 from landfall.operators.compare import compare_multisets
 from landfall.operators.metrics import IngestReport
-from landfall.operators.ranges import bounded_broadcast, records_in_ranges
+from landfall.operators.ranges import records_in_ranges
 from landfall.operators.snapshot import snapshot_ranges
 from landfall.plans.batch_jobs import ingest_batch, topic_snapshot
 from landfall.plans.duckdb_text import RECORDS_CTE, landed_text_sql, quote, snapshot_cte
@@ -137,9 +137,7 @@ def compare_batch_stream(
     progress = load(spark, tables_dir, "stream_progress").where(
         (F.col("checkpoint_dir") == F.lit(checkpoint)) & F.col("committed_at").isNotNull()
     )
-    topics = bounded_broadcast(
-        load(spark, tables_dir, "stream_progress").where(F.col("checkpoint_dir") == F.lit(checkpoint)).select("topic").distinct()
-    )
+    topics = load(spark, tables_dir, "stream_progress").where(F.col("checkpoint_dir") == F.lit(checkpoint)).select("topic").distinct()
     records = load(spark, tables_dir, "topic_records").where(F.col("value").isNotNull()).select(
         "topic", "partition", "offset", "value"
     )
