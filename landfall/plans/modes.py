@@ -20,42 +20,56 @@ from landfall.plans.stream_jobs import start_topic_stream
 from landfall.plans.tables import DEFAULT_CHECKPOINT, DEFAULT_TOPIC, archive, load
 from landfall.session import fresh_folder
 from landfall.sinks.csv import read_landed
+from landfall.sources.topic import TopicSource
 from landfall.streaming.ingest import drain_available
 
 log = logging.getLogger("landfall")
 
 
-def run_both_modes(
+def compare_modes(
     spark: SparkSession,
-    tables_dir: str,
+    source: TopicSource,
     root: str,
     *,
-    topic: str = DEFAULT_TOPIC,
-    as_of: dt.datetime | str | None = None,
-) -> tuple[IngestReport, IngestReport]:
-    """Land ``topic`` once as a batch snapshot at ``as_of`` and once as a drained stream, side by side.
-
-    The outputs go to separate folders under ``root`` (``batch`` and
-    ``stream``); the stream is stopped before this returns.  The reports carry
-    the counts taken while writing and each run's elapsed time.
+    ranges: DataFrame | None = None,
+) -> tuple[IngestReport, IngestReport, DataFrame]:
+    """Land one topic as a batch snapshot and as a drained stream, then compare what each landed.
+
+    Works on any source: a Kafka topic is read from earliest to latest at run
+    time, an archive within ``ranges``.  Outputs go to ``root``/batch and
+    ``root``/stream; the two runs are independent Spark jobs submitted side by
+    side, and the stream is stopped before this returns.  Returns both run
+    reports and the one-row comparison of the landed payload multisets.
     """
-    source, ranges = topic_snapshot(spark, tables_dir, topic, as_of)
 
     def run_batch() -> IngestReport:
         return ingest_batch(spark, source, f"{root}/batch", ranges=ranges)
 
     def run_stream() -> IngestReport:
-        stream = start_topic_stream(
-            spark, archive(tables_dir, topic), f"{root}/stream", f"{root}/checkpoint", available_now=True
-        )
-        return drain_available(stream)
+        return drain_available(start_topic_stream(spark, source, f"{root}/stream", f"{root}/checkpoint", available_now=True))
 
-    # The two runs are independent Spark jobs; submitting them together lets the scheduler interleave them.
     with ThreadPoolExecutor(max_workers=2) as pool:
         batch_future, stream_future = pool.submit(run_batch), pool.submit(run_stream)
         batch, stream = batch_future.result(), stream_future.result()
     log.info("batch run: %s; stream run: %s", batch, stream)
-    return batch, stream
+    comparison = compare_multisets(read_landed(spark, f"{root}/batch"), read_landed(spark, f"{root}/stream"))
+    return batch, stream, comparison
+
+
+def run_both_modes(
+    spark: SparkSession,
+    tables_dir: str,
+    root: str,
+    *,
+    topic: str = DEFAULT_TOPIC,
+    as_of: dt.datetime | str | None = None,
+) -> tuple[IngestReport, IngestReport, DataFrame]:
+    """``compare_modes`` on the archive of ``tables_dir``: the batch side is the snapshot at ``as_of``.
+
+    The stream side drains every archived record of the topic.
+    """
+    _, ranges = topic_snapshot(spark, tables_dir, topic, as_of)
+    return compare_modes(spark, archive(tables_dir, topic), root, ranges=ranges)
 
 
 def ingest_run_metrics(
@@ -66,7 +80,7 @@ def ingest_run_metrics(
     as_of: dt.datetime | str | None = None,
 ) -> DataFrame:
     """Per mode: records read, tombstones among them and payload bytes, counted during the write."""
-    batch, stream = run_both_modes(spark, tables_dir, fresh_folder(spark, "run-metrics"), topic=topic, as_of=as_of)
+    batch, stream, _ = run_both_modes(spark, tables_dir, fresh_folder(spark, "run-metrics"), topic=topic, as_of=as_of)
     rows = [(r.mode, r.records, r.tombstones, r.payload_bytes) for r in (batch, stream)]
     return spark.createDataFrame(rows, "mode string, records bigint, tombstones bigint, payload_bytes bigint")
 
@@ -91,9 +105,8 @@ def ingest_and_compare_modes(
     as_of: dt.datetime | str | None = None,
 ) -> DataFrame:
     """Land the topic in both modes into separate folders, then compare the landed payload multisets."""
-    root = fresh_folder(spark, "compare-modes")
-    run_both_modes(spark, tables_dir, root, topic=topic, as_of=as_of)
-    return compare_multisets(read_landed(spark, f"{root}/batch"), read_landed(spark, f"{root}/stream"))
+    _, _, comparison = run_both_modes(spark, tables_dir, fresh_folder(spark, "compare-modes"), topic=topic, as_of=as_of)
+    return comparison
 
 
 def _compare_sql(batch_cte: str, stream_cte: str) -> str:

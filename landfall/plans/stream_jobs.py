@@ -19,10 +19,12 @@ from landfall.sinks.csv import csv_writer_options, read_landed
 from landfall.sources.archive import TopicArchive, read_archive, write_archive
 from landfall.sources.kafka import KafkaTopic
 from landfall.sources.topic import TopicSource, stream_topic
+from landfall.operators.metrics import IngestReport
 from landfall.streaming.ingest import (
     IngestStream,
     drain_available,
     run_time_bounded,
+    run_until_stopped,
     start_ingest_stream,
     start_stream_sink,
 )
@@ -46,6 +48,47 @@ def start_topic_stream(
     )
 
 
+def ingest_stream(
+    spark: SparkSession,
+    source: TopicSource,
+    output: str,
+    checkpoint: str,
+    *,
+    wait_s: float | None = DEFAULT_WAIT_S,
+    drain: bool = False,
+    max_records_per_batch: int | None = None,
+    keep_whitespace: bool = False,
+    query_name: str | None = None,
+    staging_dir: str | None = None,
+) -> IngestReport:
+    """Land a topic as a checkpointed CSV stream and return what this run read.
+
+    ``drain=True`` processes everything available at start and stops by itself;
+    otherwise the stream runs while the caller waits ``wait_s`` seconds, or
+    until it is stopped from elsewhere when ``wait_s`` is None.  The query is
+    always stopped before this returns and a failure is raised.  An archive
+    source capped with ``max_records_per_batch`` is first staged into
+    ``staging_dir`` (default: next to the checkpoint).
+    """
+    staged = staging_dir or f"{checkpoint.rstrip('/')}-staged"
+    capped, files = capped_source(spark, source, max_records_per_batch, staged)
+    stream = start_topic_stream(
+        spark,
+        capped,
+        output,
+        checkpoint,
+        available_now=drain,
+        max_files_per_trigger=files,
+        keep_whitespace=keep_whitespace,
+        query_name=query_name,
+    )
+    if drain:
+        return drain_available(stream)
+    if wait_s is None:
+        return run_until_stopped(stream)
+    return run_time_bounded(stream, wait_s)
+
+
 def stage_capped_archive(
     spark: SparkSession, source: TopicArchive, staging_dir: str, max_records_per_batch: int
 ) -> TopicArchive:
