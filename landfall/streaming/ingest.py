@@ -63,7 +63,7 @@ class IngestStream:
         deadline = None if timeout_s is None else time.monotonic() + timeout_s
         while True:
             remaining = POLL_SECONDS if deadline is None else min(POLL_SECONDS, deadline - time.monotonic())
-            if remaining <= 0:
+            if remaining < 0.001:
                 self.collect_progress()
                 return False
             if self.query.awaitTermination(remaining):
