@@ -71,7 +71,7 @@ WITH grouped AS (
 )
 SELECT topic, "partition", records, repeated_rows, tombstones, null_keys, payload_bytes,
        min_offset, max_offset, max_offset - min_offset + 1 - records AS missing_offsets,
-       records / sum(records) OVER (PARTITION BY topic) AS share
+       CAST(records AS DOUBLE) / sum(records) OVER (PARTITION BY topic) AS share
 FROM per_partition
 """
 
@@ -206,7 +206,7 @@ def retained_snapshot_as_of(
 
 RETAINED_SNAPSHOT_AS_OF_SQL = f"""
 WITH {RECORDS_CTE}, {snapshot_cte()}
-SELECT s.topic, s."partition", s.log_start_offset, s.end_offset, s.observed_at,
+SELECT s.topic, s."partition", s.log_start_offset, s.end_offset, timezone('UTC', s.observed_at) AS observed_at,
        count(r."offset") AS records, count(r."offset") FILTER (WHERE r.value IS NULL) AS tombstones
 FROM snap s LEFT JOIN records r
   ON r.topic = s.topic AND r."partition" = s."partition"
@@ -257,7 +257,7 @@ c AS (SELECT topic, key, count(*) AS n FROM r GROUP BY topic, key),
 t AS (SELECT topic, sum(n) AS total FROM c GROUP BY topic),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY n DESC, key ASC NULLS LAST) AS rk FROM c)
 SELECT ranked.topic, CAST(rk AS INTEGER) AS rank, key, {payload_text_sql('key')} AS key_text,
-       n AS records, n / total AS share
+       n AS records, CAST(n AS DOUBLE) / total AS share
 FROM ranked JOIN t ON t.topic = ranked.topic WHERE rk <= 10
 """
 
@@ -307,6 +307,6 @@ w AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY
                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM r),
 l AS (SELECT *, CASE WHEN prior > "timestamp" THEN epoch_us(prior) - epoch_us("timestamp") END AS late FROM w)
 SELECT topic, "partition", count(*) AS records, min("timestampType") AS timestamp_type,
-       count(late) AS late_records, coalesce(max(late), 0) / 1000000.0 AS max_lateness_s
+       count(late) AS late_records, CAST(coalesce(max(late), 0) AS DOUBLE) / 1000000 AS max_lateness_s
 FROM l GROUP BY topic, "partition"
 """
