@@ -4,7 +4,7 @@ Offset ranges come from the broker's retained range, from micro-batches in a
 progress log, or from lost ranges.  A plain equi-join on (topic, partition)
 would send every record of a partition to one task, and one partition may hold
 a third of a topic.  Instead both sides carry an offset bucket,
-``floor(offset / bucket_width)``: a range is repeated once per bucket it
+``offset div bucket_width``: a range is repeated once per bucket it
 touches, a record belongs to exactly one bucket, and the join key
 (topic, partition, bucket) bounds every join group by ``bucket_width`` offsets.
 Each (record, range) pair is produced exactly once.
@@ -182,8 +182,8 @@ def filter_to_ranges(
     """Records of ``records`` inside any range of their (topic, partition), each row at most once.
 
     A few ranges (as for a snapshot of one topic) become one predicate that
-    Parquet can push down; more ranges use the bucketed join, with the
-    matched rows reduced back to the record columns.
+    Parquet can push down; more ranges use the bucketed join as a left semi
+    join, so a record held by two ranges still appears once.
     """
     few = collect_bounded(ranges.select("topic", "partition", start, end), predicate_ranges)
     if few is None:
