@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall import fs
+from landfall.operators.metrics import IngestReport
 from landfall.operators.records import decode_payload
 from landfall.plans.tables import DEFAULT_BATCH_CAP, DEFAULT_TOPIC, DEFAULT_WAIT_S, archive
 from landfall.session import fresh_folder
@@ -19,7 +21,6 @@ from landfall.sinks.csv import csv_writer_options, read_landed
 from landfall.sources.archive import TopicArchive, read_archive, write_archive
 from landfall.sources.kafka import KafkaTopic
 from landfall.sources.topic import TopicSource, stream_topic
-from landfall.operators.metrics import IngestReport
 from landfall.streaming.ingest import (
     IngestStream,
     drain_available,
@@ -97,8 +98,11 @@ def stage_capped_archive(
     Streaming the staged folder with one file per trigger then never puts more
     than that many offsets in a micro-batch, the archive counterpart of
     Kafka's ``maxOffsetsPerTrigger``.  The write is a single map-only stage.
+    Staging copies the archive as it is now; a restart that finds the staged
+    folder reuses it, so its checkpoint keeps matching the files it read.
     """
-    write_archive(read_archive(spark, source), staging_dir, max_records_per_file=max_records_per_batch)
+    if not fs.exists(spark, staging_dir):
+        write_archive(read_archive(spark, source), staging_dir, max_records_per_file=max_records_per_batch)
     return TopicArchive(staging_dir, source.topic, may_repeat=source.may_repeat)
 
 
