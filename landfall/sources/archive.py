@@ -76,14 +76,20 @@ def write_archive(
     path: str,
     *,
     max_records_per_file: int | None = None,
+    partition_by_topic: bool = False,
 ) -> None:
     """Write envelopes as a Parquet archive folder; refuses an existing folder.
 
     ``max_records_per_file`` bounds each file, so a stream over the archive with
     ``max_files_per_trigger=1`` never takes more than that many records in one
-    micro-batch.  No shuffle: each task writes its own files.
+    micro-batch.  ``partition_by_topic`` lays the files out in
+    ``topic=/partition=`` folders, so reading one topic (or some of its
+    partitions) lists and opens only those folders.  No shuffle: each task
+    writes its own files.
     """
     writer = records.select(*ENVELOPE_SCHEMA.fieldNames()).write.mode("errorifexists")
+    if partition_by_topic:
+        writer = writer.partitionBy("topic", "partition")
     if max_records_per_file is not None:
         if max_records_per_file <= 0:
             raise ValueError("max_records_per_file must be positive")

@@ -53,3 +53,18 @@ def test_topic_match_is_exact(spark, sf001):
 
     assert batch_jobs.payload_decode(spark, sf001, topic="Device-Telemetry").count() == 0
     assert batch_jobs.payload_decode(spark, sf001, topic="device-telemetry ").count() == 0
+
+
+def test_partitioned_archive_prunes_folders_and_reads_the_same(spark, sf001, scratch):
+    from landfall.plans import batch_jobs
+    from landfall.plans.tables import load
+    from landfall.sources.archive import TopicArchive, write_archive
+    from landfall.sources.topic import read_topic
+    from tests.oracle import assert_same
+
+    write_archive(load(spark, sf001, "topic_records"), scratch, partition_by_topic=True)
+    _, ranges = batch_jobs.topic_snapshot(spark, sf001, "device-telemetry")
+    df = read_topic(spark, TopicArchive(scratch, "device-telemetry"), ranges=ranges)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(topic" in plan and "(topic" in plan
+    assert_same(df, sf001, batch_jobs.SNAPSHOT_RECORDS_SQL)
