@@ -34,6 +34,7 @@ REPORTS = {
     "retained_snapshot_as_of": archive_reports.retained_snapshot_as_of,
     "key_skew_report": archive_reports.key_skew_report,
     "timestamp_lateness_report": archive_reports.timestamp_lateness_report,
+    "topic_hourly_volume": archive_reports.topic_hourly_volume,
     "resume_offsets": progress_reports.resume_offsets,
     "replay_after_lost_commit": progress_reports.replay_after_lost_commit,
     "data_loss_check": progress_reports.data_loss_check,

@@ -310,3 +310,38 @@ SELECT topic, "partition", count(*) AS records, min("timestampType") AS timestam
        count(late) AS late_records, CAST(coalesce(max(late), 0) AS DOUBLE) / 1000000 AS max_lateness_s
 FROM l GROUP BY topic, "partition"
 """
+
+
+_HOUR_MICROS = 3_600_000_000
+
+
+def topic_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and UTC hour of record timestamp: records, tombstones and payload bytes.
+
+    The arrival profile sizes stream triggers and per-batch caps: the busiest
+    hour bounds what one micro-batch must absorb after a stop of that length.
+    Hours are cut on epoch time, so the session time zone does not matter.
+    Copies of a record count once.
+    """
+    micros = F.unix_micros("timestamp")
+    facts = record_facts(
+        load(spark, tables_dir, "topic_records"),
+        hour=F.timestamp_micros(micros - F.pmod(micros, F.lit(_HOUR_MICROS))),
+        tomb=F.col("value").isNull(),
+        nbytes=payload_length("value"),
+    )
+    return facts.groupBy("topic", F.col("hour").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("tomb"), F.lit(1))).alias("tombstones"),
+        F.sum("nbytes").cast("bigint").alias("payload_bytes"),
+    )
+
+
+TOPIC_HOURLY_VOLUME_SQL = f"""
+WITH {RECORDS_CTE}, h AS (
+  SELECT topic, make_timestamp(epoch_us("timestamp") - epoch_us("timestamp") % {_HOUR_MICROS}) AS hour_start,
+         value FROM records)
+SELECT topic, hour_start, count(*) AS records, count(*) FILTER (WHERE value IS NULL) AS tombstones,
+       coalesce(sum(octet_length(value)), 0) AS payload_bytes
+FROM h GROUP BY topic, hour_start
+"""

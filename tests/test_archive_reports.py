@@ -74,3 +74,11 @@ def test_timestamp_lateness_report(spark, scale, width):
 
     folder = tables(scale)
     assert_same(ar.timestamp_lateness_report(spark, folder, bucket_width=width), folder, ar.TIMESTAMP_LATENESS_REPORT_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_topic_hourly_volume(spark, scale):
+    from tests.conftest import tables
+
+    folder = tables(scale)
+    assert_same(ar.topic_hourly_volume(spark, folder), folder, ar.TOPIC_HOURLY_VOLUME_SQL)
