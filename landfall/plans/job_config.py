@@ -18,11 +18,10 @@ from landfall.operators.ranges import bounded_broadcast
 from landfall.operators.snapshot import snapshot_ranges
 from landfall.plans.batch_jobs import ingest_batch
 from landfall.plans.duckdb_text import RECORDS_CTE, landed_text_sql, snapshot_cte
-from landfall.plans.stream_jobs import capped_source, start_topic_stream
+from landfall.plans.stream_jobs import ingest_stream
 from landfall.plans.tables import archive, load
 from landfall.session import fresh_folder
 from landfall.sinks.csv import read_landed
-from landfall.streaming.ingest import drain_available
 
 log = logging.getLogger("landfall")
 
@@ -187,12 +186,15 @@ def run_configured_ingest(
             ranges = snapshot_ranges(load(spark, tables_dir, "partition_offsets"), as_of, topic=job.topic)
             report = ingest_batch(spark, source, output, ranges=ranges)
         else:
-            staged = _under(root, f"_staged/{job.job_name}")
-            capped, files = capped_source(spark, source, job.max_records_per_batch, staged)
-            stream = start_topic_stream(
-                spark, capped, output, _under(root, job.checkpoint_dir), available_now=True, max_files_per_trigger=files
+            report = ingest_stream(
+                spark,
+                source,
+                output,
+                _under(root, job.checkpoint_dir),
+                drain=True,
+                max_records_per_batch=job.max_records_per_batch,
+                staging_dir=_under(root, f"_staged/{job.job_name}"),
             )
-            report = drain_available(stream)
         log.info("ingest job %s landed into %s: %s", job.job_name, output, report)
         return read_landed(spark, output).select(F.lit(job.job_name).alias("job_name"), "value")
 

@@ -49,3 +49,22 @@ def test_compare_detects_one_lost_and_one_duplicated_row(spark):
     stream = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "value string")
     row = compare_multisets(batch, stream).collect()[0]
     assert (row.batch_rows, row.stream_rows, row.only_in_batch, row.only_in_stream) == (4, 4, 1, 1)
+
+
+def test_configured_capped_stream_job_lands_every_record(spark, sf001, scratch):
+    """A table folder with job settings made up for this test: one capped stream, one bad job."""
+    from landfall.plans.tables import load, table_path
+
+    for name in ("topic_records", "partition_offsets", "stream_progress"):
+        load(spark, sf001, name).write.parquet(table_path(scratch, name))
+    jobs = [
+        ("notes_capped", "stream", "support-notes", "earliest", "/out/notes", "/ckpt/notes", None, 100),
+        ("bad_cap", "stream", "support-notes", "earliest", "/out/bad", "/ckpt/bad", None, 0),
+    ]
+    spark.createDataFrame(
+        jobs,
+        "job_name string, mode string, topic string, starting_offsets string, output_dir string, "
+        "checkpoint_dir string, wait_ms bigint, max_records_per_batch bigint",
+    ).write.parquet(table_path(scratch, "ingest_jobs"))
+    assert {(r.job_name, r.rule) for r in jc.ingest_config_check(spark, scratch).collect()} == {("bad_cap", "bad_batch_cap")}
+    assert_same(jc.run_configured_ingest(spark, scratch), scratch.replace("file:", ""), jc.CONFIGURED_INGEST_LANDED_SQL)
