@@ -25,14 +25,19 @@ from pyspark.sql import functions as F
 # Offsets per join bucket: bounds the records of any one join group.
 DEFAULT_BUCKET_WIDTH = 1 << 16
 
+# Candidate bucket widths when the width is chosen from the ranges themselves.
+BUCKET_WIDTHS = tuple(1 << k for k in range(8, 17, 2))
+
 # Largest number of bucketed range rows sent whole to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
-# Small tables up to this many rows are fetched once and used from that copy.
-DEFAULT_LOCAL_ROWS = 100_000
+# Small tables up to this many rows are fetched once and used from that copy;
+# beyond it, rebuilding rows in Python costs more than recomputing the table.
+DEFAULT_LOCAL_ROWS = 5_000
 
-# Up to this many ranges, a record filter is a predicate rather than a join.
-PREDICATE_RANGES = 256
+# Up to this many ranges, a record filter is a predicate rather than a join;
+# a long chain of OR'd ranges evaluates far slower than a hash lookup.
+PREDICATE_RANGES = 32
 
 _BUCKET = "_offset_bucket"
 
@@ -79,6 +84,27 @@ def offset_bucket(col: str, width: int):
     return F.expr(f"`{col}` div {int(width)}")
 
 
+def choose_bucket_width(ranges: DataFrame, start: str = "start_offset", end: str = "end_offset") -> int:
+    """The narrowest candidate width at which ranges touch about two buckets each on average.
+
+    Narrow buckets keep few ranges per join key when ranges are short and
+    dense (micro-batches), so a record is checked against a handful of ranges
+    rather than every batch of a wide bucket; wide buckets keep long ranges
+    (a retained partition) from repeating too often.  One small aggregate
+    over the range table decides.
+    """
+    span = F.greatest(F.col(end) - F.col(start), F.lit(0))
+    stats = ranges.where(F.col(end) > F.col(start)).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(F.ceil(span / F.lit(w)) + F.lit(1)).alias(f"w{w}") for w in BUCKET_WIDTHS],
+    ).collect()[0]
+    budget = 3 * (stats["n"] or 0) + 10_000
+    for w in BUCKET_WIDTHS:
+        if (stats[f"w{w}"] or 0) <= budget:
+            return w
+    return BUCKET_WIDTHS[-1]
+
+
 def _bucketed_ranges(ranges: DataFrame, start: str, end: str, width: int) -> DataFrame:
     first = offset_bucket(start, width)
     last = F.expr(f"(`{end}` - 1) div {int(width)}")
@@ -93,7 +119,7 @@ def records_in_ranges(
     *,
     start: str = "start_offset",
     end: str = "end_offset",
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    bucket_width: int | None = None,
     broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     how: str = "inner",
 ) -> DataFrame:
@@ -102,10 +128,13 @@ def records_in_ranges(
     ``ranges`` needs ``topic``, ``partition``, ``start`` and ``end`` columns and
     may carry any others (their names must differ from the record columns).
     Empty ranges give nothing; overlapping ranges pair a record once each.
-    ``broadcast_rows=None`` leaves the join strategy to Spark.  With
-    ``how="left_semi"`` each record row is kept once if any range holds it,
-    and only the record columns are returned.
+    ``bucket_width=None`` picks the width from the ranges
+    (``choose_bucket_width``).  ``broadcast_rows=None`` leaves the join
+    strategy to Spark.  With ``how="left_semi"`` each record row is kept once
+    if any range holds it, and only the record columns are returned.
     """
+    if bucket_width is None:
+        bucket_width = choose_bucket_width(ranges, start, end)
     if bucket_width <= 0:
         raise ValueError("bucket_width must be positive")
     bucketed = _bucketed_ranges(
@@ -139,7 +168,7 @@ def range_record_counts(
     *,
     start: str = "start_offset",
     end: str = "end_offset",
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    bucket_width: int | None = None,
     broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Per ``keys`` of the ranges: records, tombstones and payload_bytes of distinct records inside.

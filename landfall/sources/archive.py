@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall import fs
 from landfall.sources.envelope import ENVELOPE_SCHEMA, select_envelope
 
 
@@ -33,10 +34,10 @@ class TopicArchive:
     may_repeat: bool = True
 
     def folder_and_pattern(self) -> tuple[str, str | None]:
-        """Folder to list and file-name pattern to keep.
+        """Folder to list and file-name pattern to keep, judged from the name alone.
 
-        A streaming file source needs a folder, so a single file is read as its
-        parent folder restricted to that file name.
+        A streaming file source needs a folder, so a single ``.parquet`` file is
+        read as its parent folder restricted to that file name.
         """
         base = posixpath.basename(self.path.rstrip("/"))
         if base.endswith(".parquet"):
@@ -62,6 +63,8 @@ def stream_archive(
     bounds how many.  Copies are kept; see ``landfall.operators.records``.
     """
     folder, pattern = archive.folder_and_pattern()
+    if pattern is not None and fs.is_dir(spark, archive.path):
+        folder, pattern = archive.path, None
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if pattern is not None:
         reader = reader.option("pathGlobFilter", pattern)

@@ -234,3 +234,15 @@ def test_drain_stops_by_itself_and_resumes_from_the_checkpoint(spark, scratch):
     assert third.records == 1
     assert read_landed(spark, out).count() == 7
     assert not spark.streams.active
+
+
+def test_archive_folder_named_like_a_file_streams_its_files(spark, sf001, scratch):
+    """A Spark-written archive folder called ``*.parquet`` is a folder, not one file."""
+    from landfall.plans.tables import load
+
+    folder = f"{scratch}/topic_records.parquet"
+    load(spark, sf001, "topic_records").write.parquet(folder)
+    drain_available(
+        stream_jobs.start_topic_stream(spark, TopicArchive(folder, "device-telemetry"), f"{scratch}/out", f"{scratch}/ckpt", available_now=True)
+    )
+    assert_same(read_landed(spark, f"{scratch}/out"), sf001, batch_jobs.LANDED_PAYLOADS_SQL)
