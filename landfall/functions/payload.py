@@ -51,14 +51,22 @@ def landing_loss(col: str | Column = "value") -> Column:
     The first that applies: 'tombstone' (NULL payload, no row is written),
     'becomes_null' (empty after trimming), 'invalid_utf8' (bytes repaired),
     'trimmed' (characters removed at the ends).  Inner line breaks are kept.
+
+    Only the first and last byte decide whether trimming changes anything
+    (bytes up to 0x20 are the trimmed characters themselves, and an invalid
+    byte becomes U+FFFD, which is kept), so the one full pass over a payload
+    is the UTF-8 validity check; a payload that trims to nothing is all such
+    bytes and therefore valid.
     """
     raw = _col(col)
-    text = raw.cast("string")
-    repaired = F.make_valid_utf8(text)
-    trimmed = F.trim(repaired, F.lit(LANDING_TRIM_CHARS))
+    blank = F.lit(bytes([0x20]))
+    edge = (F.substring(raw, 1, 1) <= blank) | (F.substring(raw, -1, 1) <= blank)
+    valid = F.is_valid_utf8(raw.cast("string"))
+    all_blank = F.trim(raw.cast("string"), F.lit(LANDING_TRIM_CHARS)) == F.lit("")
     return (
         F.when(raw.isNull(), F.lit("tombstone"))
-        .when(trimmed == F.lit(""), F.lit("becomes_null"))
-        .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
-        .when(trimmed != repaired, F.lit("trimmed"))
+        .when(F.octet_length(raw) == 0, F.lit("becomes_null"))
+        .when(edge & all_blank, F.lit("becomes_null"))
+        .when(~valid, F.lit("invalid_utf8"))
+        .when(edge, F.lit("trimmed"))
     )
