@@ -64,9 +64,9 @@ WITH grouped AS (
          max(coalesce(octet_length(value), 0)) AS nbytes
   FROM topic_records GROUP BY topic, "partition", "offset"
 ), per_partition AS (
-  SELECT topic, "partition", count(*) AS records, sum(copies - 1) AS repeated_rows,
+  SELECT topic, "partition", count(*) AS records, CAST(sum(copies - 1) AS BIGINT) AS repeated_rows,
          count(*) FILTER (WHERE tomb) AS tombstones, count(*) FILTER (WHERE null_key) AS null_keys,
-         sum(nbytes) AS payload_bytes, min("offset") AS min_offset, max("offset") AS max_offset
+         CAST(sum(nbytes) AS BIGINT) AS payload_bytes, min("offset") AS min_offset, max("offset") AS max_offset
   FROM grouped GROUP BY topic, "partition"
 )
 SELECT topic, "partition", records, repeated_rows, tombstones, null_keys, payload_bytes,
@@ -342,6 +342,6 @@ WITH {RECORDS_CTE}, h AS (
   SELECT topic, make_timestamp(epoch_us("timestamp") - epoch_us("timestamp") % {_HOUR_MICROS}) AS hour_start,
          value FROM records)
 SELECT topic, hour_start, count(*) AS records, count(*) FILTER (WHERE value IS NULL) AS tombstones,
-       coalesce(sum(octet_length(value)), 0) AS payload_bytes
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS payload_bytes
 FROM h GROUP BY topic, hour_start
 """

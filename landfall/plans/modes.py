@@ -91,9 +91,9 @@ b AS (SELECT r.* FROM records r JOIN snap s ON r.topic = s.topic AND r."partitio
       AND r."offset" >= s.log_start_offset AND r."offset" < s.end_offset WHERE r.topic = {quote(DEFAULT_TOPIC)}),
 st AS (SELECT * FROM records WHERE topic = {quote(DEFAULT_TOPIC)})
 SELECT 'batch' AS mode, count(*) AS records, count(*) FILTER (WHERE value IS NULL) AS tombstones,
-       coalesce(sum(octet_length(value)), 0) AS payload_bytes FROM b
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS payload_bytes FROM b
 UNION ALL
-SELECT 'stream', count(*), count(*) FILTER (WHERE value IS NULL), coalesce(sum(octet_length(value)), 0) FROM st
+SELECT 'stream', count(*), count(*) FILTER (WHERE value IS NULL), CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) FROM st
 """
 
 
@@ -115,8 +115,8 @@ WITH {RECORDS_CTE}, {snapshot_cte()}, {batch_cte}, {stream_cte},
 bc AS (SELECT v, count(*) AS n FROM b GROUP BY v),
 sc AS (SELECT v, count(*) AS n FROM st GROUP BY v)
 SELECT (SELECT count(*) FROM b) AS batch_rows, (SELECT count(*) FROM st) AS stream_rows,
-       coalesce(sum(greatest(coalesce(bc.n, 0) - coalesce(sc.n, 0), 0)), 0) AS only_in_batch,
-       coalesce(sum(greatest(coalesce(sc.n, 0) - coalesce(bc.n, 0), 0)), 0) AS only_in_stream
+       CAST(coalesce(sum(greatest(coalesce(bc.n, 0) - coalesce(sc.n, 0), 0)), 0) AS BIGINT) AS only_in_batch,
+       CAST(coalesce(sum(greatest(coalesce(sc.n, 0) - coalesce(bc.n, 0), 0)), 0) AS BIGINT) AS only_in_stream
 FROM bc FULL JOIN sc ON bc.v IS NOT DISTINCT FROM sc.v
 """
 
