@@ -12,6 +12,30 @@ import pandas as pd
 TABLES = ("topic_records", "partition_offsets", "stream_progress", "ingest_jobs")
 
 
+# DuckDB result types and the Spark types they stand for.
+SPARK_TYPE = {
+    "VARCHAR": "string",
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "BLOB": "binary",
+    "TIMESTAMP": "timestamp",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+}
+
+
+def duckdb_result(tables_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """Column (name, DuckDB type) pairs and rows of ``sql`` over the folder's tables."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    return [(d[0], str(d[1])) for d in cur.description], cur.fetchall()
+
+
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -47,9 +71,11 @@ def multiset(rows) -> Counter:
 
 
 def assert_same(df, tables_dir: str, sql: str) -> None:
-    """The Spark DataFrame and the DuckDB statement give the same multiset of rows."""
-    cols, expected = duckdb_rows(tables_dir, sql)
-    assert [c.lower() for c in cols] == [c.lower() for c in df.columns], (cols, df.columns)
+    """The Spark DataFrame and the DuckDB statement give the same columns, types and multiset of rows."""
+    described, expected = duckdb_result(tables_dir, sql)
+    want_schema = [(name, SPARK_TYPE.get(kind, kind)) for name, kind in described]
+    got_schema = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    assert got_schema == want_schema, (got_schema, want_schema)
     got = multiset(tuple(r) for r in df.collect())
     want = multiset(expected)
     missing = want - got
