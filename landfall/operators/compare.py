@@ -6,16 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def compare_multisets(left: DataFrame, right: DataFrame, column: str = "value") -> DataFrame:
+def compare_multisets(left: DataFrame, right: DataFrame, column: str = "value", *, digest: bool = False) -> DataFrame:
     """One row: batch_rows, stream_rows, only_in_batch, only_in_stream.
 
     ``left`` is the batch side and ``right`` the stream side.  Rows are grouped
     by value (NULL is one value); for each value the excess of one side over the
     other is summed.  Map-side partial aggregation collapses repeats of a hot
     value before the shuffle, so no value's rows gather in one task.
+
+    ``digest=True`` groups by the SHA-256 of each value instead, so the shuffle
+    carries 32 bytes per row rather than whole payloads; two different payloads
+    would have to share a SHA-256 digest to be miscounted.
     """
-    tagged = left.select(F.col(column).alias("v"), F.lit(1).alias("l"), F.lit(0).alias("r")).unionByName(
-        right.select(F.col(column).alias("v"), F.lit(0).alias("l"), F.lit(1).alias("r"))
+
+    def key(df: DataFrame):
+        value = F.col(column)
+        return F.sha2(value.cast("binary"), 256) if digest else value
+
+    tagged = left.select(key(left).alias("v"), F.lit(1).alias("l"), F.lit(0).alias("r")).unionByName(
+        right.select(key(right).alias("v"), F.lit(0).alias("l"), F.lit(1).alias("r"))
     )
     per_value = tagged.groupBy("v").agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
     totals = per_value.agg(

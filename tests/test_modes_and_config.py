@@ -68,3 +68,13 @@ def test_configured_capped_stream_job_lands_every_record(spark, sf001, scratch):
     ).write.parquet(table_path(scratch, "ingest_jobs"))
     assert {(r.job_name, r.rule) for r in jc.ingest_config_check(spark, scratch).collect()} == {("bad_cap", "bad_batch_cap")}
     assert_same(jc.run_configured_ingest(spark, scratch), scratch.replace("file:", ""), jc.CONFIGURED_INGEST_LANDED_SQL)
+
+
+def test_digest_comparison_agrees_with_exact(spark, sf001):
+    from landfall.operators.compare import compare_multisets
+    from landfall.plans.batch_jobs import csv_sink_batch, topic_to_csv_batch
+
+    batch, stream = topic_to_csv_batch(spark, sf001), csv_sink_batch(spark, sf001)
+    exact = compare_multisets(batch, stream).collect()[0]
+    hashed = compare_multisets(batch, stream, digest=True).collect()[0]
+    assert exact == hashed and exact.only_in_stream > 0
