@@ -15,15 +15,17 @@ from __future__ import annotations
 
 import argparse
 import json
+import signal
 import sys
 
 from pyspark.sql import SparkSession
 
 from landfall.plans import archive_reports, job_config, progress_reports
 from landfall.plans.batch_jobs import ingest_batch
-from landfall.plans.stream_jobs import ingest_stream
+from landfall.plans.stream_jobs import capped_source, ingest_stream, start_topic_stream
 from landfall.sources.archive import TopicArchive
 from landfall.sources.kafka import KafkaTopic
+from landfall.streaming.ingest import run_until_stopped
 
 REPORTS = {
     "partition_ingest_metrics": archive_reports.partition_ingest_metrics,
@@ -51,6 +53,24 @@ def _source(args: argparse.Namespace):
     return TopicArchive(args.archive, args.topic, may_repeat=not args.unique)
 
 
+def _run_open_ended(spark: SparkSession, source, args: argparse.Namespace):
+    """Run until SIGTERM or SIGINT asks for a stop, then stop the query cleanly."""
+    capped, files = capped_source(spark, source, args.max_records_per_batch, f"{args.checkpoint.rstrip('/')}-staged")
+    stream = start_topic_stream(
+        spark, capped, args.output, args.checkpoint, max_files_per_trigger=files, keep_whitespace=args.keep_whitespace
+    )
+
+    def request_stop(signum, frame) -> None:
+        stream.request_stop()
+
+    previous = {sig: signal.signal(sig, request_stop) for sig in (signal.SIGTERM, signal.SIGINT)}
+    try:
+        return run_until_stopped(stream)
+    finally:
+        for sig, handler in previous.items():
+            signal.signal(sig, handler)
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="landfall", description=__doc__.splitlines()[0])
     sub = p.add_subparsers(dest="command", required=True)
@@ -86,13 +106,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     source = _source(args)
     if args.command == "batch":
         report = ingest_batch(spark, source, args.output, keep_whitespace=args.keep_whitespace)
+    elif args.open_ended:
+        report = _run_open_ended(spark, source, args)
     else:
         report = ingest_stream(
             spark,
             source,
             args.output,
             args.checkpoint,
-            wait_s=None if args.open_ended else args.wait_s,
+            wait_s=args.wait_s,
             drain=args.drain,
             max_records_per_batch=args.max_records_per_batch,
             keep_whitespace=args.keep_whitespace,

@@ -14,6 +14,7 @@ duplicate output (the file sink skips batch ids it already committed).
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Mapping
@@ -40,6 +41,15 @@ class IngestStream:
         self.started = time.monotonic()
         self.ended: float | None = None
         self._batches: dict[int, dict[str, int]] = {}
+        self._stop_requested = threading.Event()
+
+    def request_stop(self) -> None:
+        """Ask a waiting caller to stop the query at its next wake-up.
+
+        Safe from a signal handler: it only sets a flag, and the thread that
+        waits performs the stop.
+        """
+        self._stop_requested.set()
 
     def collect_progress(self) -> None:
         """Fold the query's recent progress reports into per-batch metrics."""
@@ -62,6 +72,9 @@ class IngestStream:
         """
         deadline = None if timeout_s is None else time.monotonic() + timeout_s
         while True:
+            if self._stop_requested.is_set():
+                self.collect_progress()
+                return False
             remaining = POLL_SECONDS if deadline is None else min(POLL_SECONDS, deadline - time.monotonic())
             if remaining < 0.001:
                 self.collect_progress()
@@ -184,7 +197,10 @@ def run_time_bounded(stream: IngestStream, wait_s: float = 60.0) -> IngestReport
 
 
 def run_until_stopped(stream: IngestStream) -> IngestReport:
-    """Block until the query is stopped (from another thread) or fails; never leave it running."""
+    """Block until the query is stopped (``request_stop`` or a stop from another thread) or fails.
+
+    The query is never left running.
+    """
     try:
         stream.wait(None)
     finally:

@@ -25,3 +25,27 @@ def test_report(spark, sf001, capsys):
     assert main(["report", "duplicate_record_report", "--tables", sf001], spark) == 0
     rows = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert rows and all(r["copies"] > 1 for r in rows)
+
+
+def test_open_ended_stream_stops_on_sigterm(spark, sf001, scratch, capsys):
+    import os
+    import signal
+    import threading
+    import time
+
+    archive = f"{sf001}/topic_records.parquet"
+
+    def stop_later():
+        deadline = time.time() + 60
+        while not spark.streams.active and time.time() < deadline:
+            time.sleep(0.2)
+        for q in spark.streams.active:
+            q.processAllAvailable()
+        os.kill(os.getpid(), signal.SIGTERM)
+
+    threading.Thread(target=stop_later, daemon=True).start()
+    args = ["stream", "--archive", archive, "--topic", "audit-trail", "--output", f"{scratch}/o", "--checkpoint", f"{scratch}/c", "--open-ended"]
+    assert main(args, spark) == 0
+    report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert report["records"] > 0
+    assert not spark.streams.active
