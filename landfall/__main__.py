@@ -6,9 +6,9 @@ Examples (run with ``spark-submit``; add the Kafka connector package for Kafka):
     python -m landfall stream --kafka broker:9092 --topic events --output /landing/stream/events \\
         --checkpoint /checkpoints/events --wait-s 60
     python -m landfall stream --archive /archive/topic_records --topic events --output ... --checkpoint ... --drain
-    python -m landfall report consumer_lag --tables /data/topic_tables
+    python -m landfall report consumer_lag --tables /data/topic_tables --output /reports/lag
 
-Each run prints one JSON line: the run report, or the report rows.
+Each run prints one JSON line: the run report, or where the report was written.
 """
 
 from __future__ import annotations
@@ -93,6 +93,7 @@ def parser() -> argparse.ArgumentParser:
     r = sub.add_parser("report", help="compute a report over a folder of topic tables")
     r.add_argument("name", choices=sorted(REPORTS))
     r.add_argument("--tables", required=True)
+    r.add_argument("--output", required=True, help="new folder for the report, written as Parquet")
     return p
 
 
@@ -100,8 +101,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     args = parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"landfall-{args.command}").getOrCreate()
     if args.command == "report":
-        rows = [row.asDict() for row in REPORTS[args.name](spark, args.tables).toLocalIterator()]
-        print(json.dumps(rows, default=str))
+        REPORTS[args.name](spark, args.tables).write.mode("errorifexists").parquet(args.output)
+        print(json.dumps({"report": args.name, "output": args.output}))
         return 0
     source = _source(args)
     if args.command == "batch":

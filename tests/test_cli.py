@@ -21,10 +21,11 @@ def test_batch_and_stream_from_an_archive(spark, sf001, scratch, capsys):
     assert read_landed(spark, f"{scratch}/b").count() == read_landed(spark, f"{scratch}/s").count()
 
 
-def test_report(spark, sf001, capsys):
-    assert main(["report", "duplicate_record_report", "--tables", sf001], spark) == 0
-    rows = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
-    assert rows and all(r["copies"] > 1 for r in rows)
+def test_report(spark, sf001, scratch, capsys):
+    assert main(["report", "duplicate_record_report", "--tables", sf001, "--output", scratch], spark) == 0
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1])["output"] == scratch
+    rows = spark.read.parquet(scratch).collect()
+    assert rows and all(r.copies > 1 for r in rows)
 
 
 def test_open_ended_stream_stops_on_sigterm(spark, sf001, scratch, capsys):
