@@ -84,8 +84,16 @@ def offset_bucket(col: str, width: int):
     return F.expr(f"`{col}` div {int(width)}")
 
 
+def _width_for(n_ranges: int, exploded: dict[int, int]) -> int:
+    budget = 3 * n_ranges + 10_000
+    for w in BUCKET_WIDTHS:
+        if exploded.get(w, 0) <= budget:
+            return w
+    return BUCKET_WIDTHS[-1]
+
+
 def choose_bucket_width(ranges: DataFrame, start: str = "start_offset", end: str = "end_offset") -> int:
-    """The narrowest candidate width at which ranges touch about two buckets each on average.
+    """The narrowest candidate width at which ranges touch about three buckets each on average.
 
     Narrow buckets keep few ranges per join key when ranges are short and
     dense (micro-batches), so a record is checked against a handful of ranges
@@ -98,11 +106,14 @@ def choose_bucket_width(ranges: DataFrame, start: str = "start_offset", end: str
         F.count(F.lit(1)).alias("n"),
         *[F.sum(F.ceil(span / F.lit(w)) + F.lit(1)).alias(f"w{w}") for w in BUCKET_WIDTHS],
     ).collect()[0]
-    budget = 3 * (stats["n"] or 0) + 10_000
-    for w in BUCKET_WIDTHS:
-        if (stats[f"w{w}"] or 0) <= budget:
-            return w
-    return BUCKET_WIDTHS[-1]
+    return _width_for(stats["n"] or 0, {w: stats[f"w{w}"] or 0 for w in BUCKET_WIDTHS})
+
+
+def _width_from_rows(rows: list, start: str, end: str) -> int:
+    """``choose_bucket_width`` over ranges already fetched to the driver."""
+    spans = [r[end] - r[start] for r in rows if r[start] is not None and r[end] is not None and r[end] > r[start]]
+    exploded = {w: sum(-(-span // w) + 1 for span in spans) for w in BUCKET_WIDTHS}
+    return _width_for(len(spans), exploded)
 
 
 def _bucketed_ranges(ranges: DataFrame, start: str, end: str, width: int) -> DataFrame:
@@ -133,18 +144,27 @@ def records_in_ranges(
     strategy to Spark.  With ``how="left_semi"`` each record row is kept once
     if any range holds it, and only the record columns are returned.
     """
-    if bucket_width is None:
-        bucket_width = choose_bucket_width(ranges, start, end)
-    if bucket_width <= 0:
-        raise ValueError("bucket_width must be positive")
-    bucketed = _bucketed_ranges(
-        ranges.withColumnRenamed("topic", "_r_topic").withColumnRenamed("partition", "_r_partition"),
-        start,
-        end,
-        bucket_width,
-    )
-    if broadcast_rows is not None:
-        bucketed = bounded_broadcast(bucketed, broadcast_rows)
+    renamed = ranges.withColumnRenamed("topic", "_r_topic").withColumnRenamed("partition", "_r_partition")
+    local = collect_bounded(renamed, DEFAULT_LOCAL_ROWS) if broadcast_rows is not None else None
+    if local is not None:
+        # Small range table: fetched once, width chosen and buckets built from that copy.
+        if bucket_width is None:
+            bucket_width = _width_from_rows(local, start, end)
+        if bucket_width <= 0:
+            raise ValueError("bucket_width must be positive")
+        base = renamed.sparkSession.createDataFrame(local, renamed.schema)
+        bucketed = _bucketed_ranges(base, start, end, bucket_width)
+        exploded = sum(-(-(r[end] - r[start]) // bucket_width) + 1 for r in local if r[start] is not None and r[end] is not None and r[end] > r[start])
+        if exploded <= broadcast_rows:
+            bucketed = F.broadcast(bucketed)
+    else:
+        if bucket_width is None:
+            bucket_width = choose_bucket_width(ranges, start, end)
+        if bucket_width <= 0:
+            raise ValueError("bucket_width must be positive")
+        bucketed = _bucketed_ranges(renamed, start, end, bucket_width)
+        if broadcast_rows is not None:
+            bucketed = bounded_broadcast(bucketed, broadcast_rows)
     keyed = records.withColumn(_BUCKET, offset_bucket("offset", bucket_width))
     cond = (
         (keyed["topic"] == bucketed["_r_topic"])
