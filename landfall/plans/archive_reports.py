@@ -25,7 +25,12 @@ QUANTILE_ACCURACY = 10_000
 
 
 def partition_ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic partition: records, repeats, tombstones, NULL keys, bytes, offset range, holes, share."""
+    """Per topic partition: records, repeats, tombstones, NULL keys, bytes, offset range, holes, share.
+
+    The first look at an archive before landing it: how big each partition
+    is, how much of it was redelivered or deleted, how much retention or
+    compaction removed, and how evenly the topic is spread.
+    """
     facts = record_facts(
         load(spark, tables_dir, "topic_records"),
         tomb=F.col("value").isNull(),
@@ -115,7 +120,11 @@ FROM nb WHERE "offset" > prev + 1
 
 
 def duplicate_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records the archive holds more than once, with their number of copies."""
+    """Records the archive holds more than once, with their number of copies.
+
+    Landing drops the copies; this lists them, to trace redelivery back to the
+    producer or archiver that caused it.
+    """
     counts = load(spark, tables_dir, "topic_records").groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("copies"))
     return counts.where(F.col("copies") > 1)
 

@@ -68,7 +68,12 @@ def config_violations(jobs: DataFrame, topics: DataFrame) -> DataFrame:
 
 
 def ingest_config_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every (job, rule) pair where a configured ingest job breaks a rule."""
+    """Every (job, rule) pair where a configured ingest job breaks a rule.
+
+    Run before any job starts, so a bad setting (no checkpoint, a shared
+    checkpoint or output, a start at 'latest', a wait or cap of zero, a topic
+    that does not exist) is reported instead of losing or duplicating data.
+    """
     return config_violations(load(spark, tables_dir, "ingest_jobs"), load(spark, tables_dir, "topic_records").select("topic"))
 
 
