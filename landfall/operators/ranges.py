@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Offsets per join bucket: bounds the records of any one join group.
 DEFAULT_BUCKET_WIDTH = 1 << 16
@@ -48,6 +49,22 @@ def collect_bounded(df: DataFrame, max_rows: int) -> list | None:
     return rows if len(rows) <= max_rows else None
 
 
+def _fetch(df: DataFrame, max_rows: int) -> tuple[list, DataFrame] | None:
+    """Rows of ``df`` (at most ``max_rows``) and a DataFrame rebuilt from them, or None if more.
+
+    Timestamps travel as epoch microseconds, so the copy does not depend on
+    the Python process's time zone (local times are ambiguous around clock
+    changes).
+    """
+    stamps = {f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)}
+    encoded = df.select(*[F.unix_micros(F.col(c)).alias(c) if c in stamps else F.col(c) for c in df.columns])
+    rows = collect_bounded(encoded, max_rows)
+    if rows is None:
+        return None
+    local = df.sparkSession.createDataFrame(rows, encoded.schema)
+    return rows, local.select(*[F.timestamp_micros(F.col(c)).alias(c) if c in stamps else F.col(c) for c in df.columns])
+
+
 def localize(df: DataFrame, max_rows: int = DEFAULT_LOCAL_ROWS) -> DataFrame:
     """``df`` as a small in-plan table if it has at most ``max_rows`` rows, else ``df`` unchanged.
 
@@ -57,10 +74,8 @@ def localize(df: DataFrame, max_rows: int = DEFAULT_LOCAL_ROWS) -> DataFrame:
     ``max_rows + 1`` rows are fetched, so the check stays cheap when the
     answer is no.
     """
-    rows = collect_bounded(df, max_rows)
-    if rows is None:
-        return df
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    fetched = _fetch(df, max_rows)
+    return df if fetched is None else fetched[1]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -71,9 +86,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     the DataFrame is returned unmarked and joins fall back to a shuffle.
     """
     local_limit = min(max_rows, DEFAULT_LOCAL_ROWS)
-    rows = collect_bounded(df, local_limit)
-    if rows is not None:
-        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    fetched = _fetch(df, local_limit)
+    if fetched is not None:
+        return F.broadcast(fetched[1])
     if max_rows > local_limit and df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
@@ -145,14 +160,14 @@ def records_in_ranges(
     if any range holds it, and only the record columns are returned.
     """
     renamed = ranges.withColumnRenamed("topic", "_r_topic").withColumnRenamed("partition", "_r_partition")
-    local = collect_bounded(renamed, DEFAULT_LOCAL_ROWS) if broadcast_rows is not None else None
-    if local is not None:
+    fetched = _fetch(renamed, DEFAULT_LOCAL_ROWS) if broadcast_rows is not None else None
+    if fetched is not None:
         # Small range table: fetched once, width chosen and buckets built from that copy.
+        local, base = fetched
         if bucket_width is None:
             bucket_width = _width_from_rows(local, start, end)
         if bucket_width <= 0:
             raise ValueError("bucket_width must be positive")
-        base = renamed.sparkSession.createDataFrame(local, renamed.schema)
         bucketed = _bucketed_ranges(base, start, end, bucket_width)
         exploded = sum(-(-(r[end] - r[start]) // bucket_width) + 1 for r in local if r[start] is not None and r[end] is not None and r[end] > r[start])
         if exploded <= broadcast_rows:

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from landfall.operators import asof, ranges
 from landfall.operators.records import distinct_records
@@ -116,3 +117,26 @@ def test_bounded_broadcast_respects_the_limit(spark):
     small = ranges.collect_bounded(df, 10)
     assert small is not None and len(small) == 10
     assert ranges.collect_bounded(df, 9) is None
+
+
+def test_localized_timestamps_survive_a_clock_change(spark):
+    """Instants in the repeated hour of a daylight-saving change keep their exact value."""
+    import os
+    import time as _time
+
+    old_tz = os.environ.get("TZ")
+    os.environ["TZ"] = "America/New_York"
+    _time.tzset()
+    try:
+        df = spark.sql(
+            "SELECT timestamp_micros(1636263000000000 + id * 900000000) AS ts, id FROM range(12)"
+        )  # 2021-11-07 05:30 UTC onwards, across the New York fall-back hour
+        want = [r.m for r in df.select(F.unix_micros("ts").alias("m")).orderBy("id").collect()]
+        got = [r.m for r in ranges.localize(df).select(F.unix_micros("ts").alias("m"), "id").orderBy("id").collect()]
+        assert got == want
+    finally:
+        if old_tz is None:
+            del os.environ["TZ"]
+        else:
+            os.environ["TZ"] = old_tz
+        _time.tzset()
