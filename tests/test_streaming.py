@@ -165,14 +165,18 @@ def test_short_wait_then_restart_completes(spark, scratch):
     assert read_landed(spark, out).count() == len(rows)
 
 
-def test_failure_reaches_the_caller_and_nothing_stays_active(spark, scratch):
+@pytest.mark.parametrize("runner", ["time_bounded", "open_ended"])
+def test_failure_reaches_the_caller_and_nothing_stays_active(spark, scratch, runner):
     src = f"{scratch}/src"
     envelopes(spark, [(0, 1, b"x")]).write.parquet(src)
     with open(os.path.join(src.replace("file:", ""), "part-broken.parquet"), "wb") as fh:
         fh.write(b"not parquet at all")  # a corrupt input file, made up for this test
     stream = stream_jobs.start_topic_stream(spark, TopicArchive(src, "t"), f"{scratch}/out", f"{scratch}/ckpt")
     with pytest.raises(StreamingQueryException):
-        run_time_bounded(stream, 60.0)
+        if runner == "time_bounded":
+            run_time_bounded(stream, 60.0)
+        else:
+            run_until_stopped(stream)
     assert stream.query.id not in active_ids(spark)
 
 
