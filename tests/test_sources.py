@@ -68,3 +68,44 @@ def test_partitioned_archive_prunes_folders_and_reads_the_same(spark, sf001, scr
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(topic" in plan and "(topic" in plan
     assert_same(df, sf001, batch_jobs.SNAPSHOT_RECORDS_SQL)
+
+
+class _RecordingReader:
+    """Stands in for Spark's reader to capture what a Kafka read asks for."""
+
+    def __init__(self, spark, calls):
+        self.spark, self.calls = spark, calls
+
+    def format(self, name):
+        self.calls["format"] = name
+        return self
+
+    def options(self, **opts):
+        self.calls.setdefault("options", {}).update(opts)
+        return self
+
+    def load(self):
+        from landfall.sources.envelope import ENVELOPE_SCHEMA
+
+        return self.spark.createDataFrame([], ENVELOPE_SCHEMA)
+
+
+class _SessionWithRecordingReader:
+    def __init__(self, spark, calls):
+        self.read = _RecordingReader(spark, calls)
+        self.readStream = _RecordingReader(spark, calls)
+
+
+def test_kafka_reads_ask_for_the_connector_with_earliest_offsets(spark):
+    from landfall.sources.envelope import ENVELOPE_COLUMNS
+    from landfall.sources.kafka import read_kafka, stream_kafka
+
+    calls: dict = {}
+    fake = _SessionWithRecordingReader(spark, calls)
+    df = read_kafka(fake, KafkaTopic("b:9092", "events"))
+    assert calls["format"] == "kafka"
+    assert calls["options"]["startingOffsets"] == "earliest" and calls["options"]["endingOffsets"] == "latest"
+    assert tuple(df.columns) == ENVELOPE_COLUMNS
+    calls.clear()
+    stream_kafka(fake, KafkaTopic("b:9092", "events", max_offsets_per_trigger=10))
+    assert calls["options"]["maxOffsetsPerTrigger"] == "10" and "endingOffsets" not in calls["options"]
