@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from landfall.sources.envelope import RECORD_KEY
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
+def distinct_records(df: DataFrame, *, bucketed_by_key: bool = False) -> DataFrame:
     """Keep one row per record (topic, partition, offset).
 
     Copies of a record are equal in every column, so a table is deduplicated

@@ -1,17 +1,27 @@
 """Topic sources: Kafka through Spark's connector, or a Parquet archive of envelopes."""
 
-from landfall.sources.archive import TopicArchive, read_archive, stream_archive, write_archive
+from landfall.sources.archive import (
+    BucketedArchive,
+    TopicArchive,
+    read_archive,
+    read_bucketed_archive,
+    stream_archive,
+    write_archive,
+    write_bucketed_archive,
+)
 from landfall.sources.envelope import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, select_envelope
 from landfall.sources.kafka import KafkaTopic, kafka_reader_options, read_kafka, stream_kafka
 from landfall.sources.topic import read_topic, stream_topic
 
 __all__ = [
+    "BucketedArchive",
     "ENVELOPE_COLUMNS",
     "ENVELOPE_SCHEMA",
     "KafkaTopic",
     "TopicArchive",
     "kafka_reader_options",
     "read_archive",
+    "read_bucketed_archive",
     "read_kafka",
     "read_topic",
     "select_envelope",
@@ -19,4 +29,5 @@ __all__ = [
     "stream_kafka",
     "stream_topic",
     "write_archive",
+    "write_bucketed_archive",
 ]

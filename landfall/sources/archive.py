@@ -98,3 +98,51 @@ def write_archive(
             raise ValueError("max_records_per_file must be positive")
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     writer.parquet(path)
+
+
+@dataclass(frozen=True)
+class BucketedArchive:
+    """An archive kept as a catalog table bucketed and sorted by record key.
+
+    Copies of a record always land in the same bucket, so dropping them needs
+    no shuffle: each bucket is deduplicated where it is read.  ``path`` is the
+    table's folder, which streams read with the file source.
+    """
+
+    table: str
+    path: str
+    topic: str
+    may_repeat: bool = True
+
+
+# Buckets of a bucketed archive: a few per core of the cluster that reads it.
+DEFAULT_ARCHIVE_BUCKETS = 256
+
+
+def write_bucketed_archive(
+    records: DataFrame,
+    table: str,
+    path: str,
+    *,
+    buckets: int = DEFAULT_ARCHIVE_BUCKETS,
+) -> None:
+    """Save envelopes as a catalog table bucketed and sorted by (topic, partition, offset).
+
+    Writing shuffles once by record key; every later landing of the archive
+    then drops copies bucket by bucket without a shuffle.  Refuses an
+    existing table or folder.
+    """
+    (
+        records.select(*ENVELOPE_SCHEMA.fieldNames())
+        .write.mode("errorifexists")
+        .bucketBy(int(buckets), "topic", "partition", "offset")
+        .sortBy("topic", "partition", "offset")
+        .option("path", path)
+        .saveAsTable(table)
+    )
+
+
+def read_bucketed_archive(spark: SparkSession, archive: BucketedArchive) -> DataFrame:
+    """The archive table's records of one topic, with the table's bucketing kept for the reader."""
+    df = spark.table(archive.table)
+    return select_envelope(df.where(F.col("topic") == F.lit(archive.topic)))

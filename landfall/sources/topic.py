@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators.ranges import filter_to_ranges
 from landfall.operators.records import distinct_records
-from landfall.sources.archive import TopicArchive, read_archive, stream_archive
+from landfall.sources.archive import BucketedArchive, TopicArchive, read_archive, read_bucketed_archive, stream_archive
 from landfall.sources.kafka import KafkaTopic, read_kafka, stream_kafka
 
-TopicSource = Union[KafkaTopic, TopicArchive]
+TopicSource = Union[KafkaTopic, TopicArchive, BucketedArchive]
 
 
 def read_topic(spark: SparkSession, source: TopicSource, *, ranges: DataFrame | None = None) -> DataFrame:
@@ -28,11 +28,12 @@ def read_topic(spark: SparkSession, source: TopicSource, *, ranges: DataFrame |
         if ranges is not None:
             raise ValueError("Kafka reads take their bounds from starting_offsets and ending_offsets")
         return read_kafka(spark, source)
-    records = read_archive(spark, source)
+    bucketed = isinstance(source, BucketedArchive)
+    records = read_bucketed_archive(spark, source) if bucketed else read_archive(spark, source)
     if ranges is not None:
         records = filter_to_ranges(records, ranges)
     if source.may_repeat:
-        records = distinct_records(records)
+        records = distinct_records(records, bucketed_by_key=bucketed)
     return records
 
 
@@ -40,5 +41,7 @@ def stream_topic(spark: SparkSession, source: TopicSource, *, max_files_per_trig
     """The topic as an unbounded table of envelopes, one row per record."""
     if isinstance(source, KafkaTopic):
         return stream_kafka(spark, source)
+    if isinstance(source, BucketedArchive):
+        source = TopicArchive(source.path, source.topic, may_repeat=source.may_repeat)
     records = stream_archive(spark, source, max_files_per_trigger=max_files_per_trigger)
     return distinct_records(records) if source.may_repeat else records

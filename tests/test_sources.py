@@ -109,3 +109,40 @@ def test_kafka_reads_ask_for_the_connector_with_earliest_offsets(spark):
     calls.clear()
     stream_kafka(fake, KafkaTopic("b:9092", "events", max_offsets_per_trigger=10))
     assert calls["options"]["maxOffsetsPerTrigger"] == "10" and "endingOffsets" not in calls["options"]
+
+
+def test_bucketed_archive_lands_without_a_shuffle(spark, sf001, scratch):
+    import uuid
+
+    from landfall.operators.records import decode_payload
+    from landfall.plans import batch_jobs
+    from landfall.plans.tables import load
+    from landfall.sources.archive import BucketedArchive, write_bucketed_archive
+    from landfall.sources.topic import read_topic
+    from tests.oracle import assert_same
+
+    table = f"archive_{uuid.uuid4().hex[:8]}"
+    write_bucketed_archive(load(spark, sf001, "topic_records"), table, scratch, buckets=8)
+    source = BucketedArchive(table, scratch, "device-telemetry")
+    _, ranges = batch_jobs.topic_snapshot(spark, sf001, "device-telemetry")
+    landed = decode_payload(read_topic(spark, source, ranges=ranges))
+    assert "Exchange" not in landed._jdf.queryExecution().executedPlan().toString()
+    assert_same(read_topic(spark, source, ranges=ranges), sf001, batch_jobs.SNAPSHOT_RECORDS_SQL)
+    assert_same(decode_payload(read_topic(spark, source)), sf001, batch_jobs.DECODED_PAYLOADS_SQL)
+
+
+def test_bucketed_archive_streams_from_its_folder(spark, sf001, scratch):
+    import uuid
+
+    from landfall.plans import batch_jobs, stream_jobs
+    from landfall.plans.tables import load
+    from landfall.sinks.csv import read_landed
+    from landfall.sources.archive import BucketedArchive, write_bucketed_archive
+    from landfall.streaming.ingest import drain_available
+    from tests.oracle import assert_same
+
+    table = f"archive_{uuid.uuid4().hex[:8]}"
+    write_bucketed_archive(load(spark, sf001, "topic_records"), table, f"{scratch}/table", buckets=4)
+    source = BucketedArchive(table, f"{scratch}/table", "device-telemetry")
+    drain_available(stream_jobs.start_topic_stream(spark, source, f"{scratch}/out", f"{scratch}/ckpt", available_now=True))
+    assert_same(read_landed(spark, f"{scratch}/out"), sf001, batch_jobs.LANDED_PAYLOADS_SQL)
