@@ -23,7 +23,7 @@ from pyspark.sql import SparkSession
 from landfall.plans import archive_reports, job_config, progress_reports
 from landfall.plans.batch_jobs import ingest_batch
 from landfall.plans.stream_jobs import capped_source, ingest_stream, start_topic_stream
-from landfall.sources.archive import TopicArchive
+from landfall.sources.archive import BucketedArchive, TopicArchive
 from landfall.sources.kafka import KafkaTopic
 from landfall.streaming.ingest import run_until_stopped
 
@@ -49,7 +49,9 @@ REPORTS = {
 
 def _source(args: argparse.Namespace):
     if args.kafka:
-        return KafkaTopic(args.kafka, args.topic, max_offsets_per_trigger=None)
+        return KafkaTopic(args.kafka, args.topic)
+    if args.table:
+        return BucketedArchive(args.table, args.archive, args.topic, may_repeat=not args.unique)
     return TopicArchive(args.archive, args.topic, may_repeat=not args.unique)
 
 
@@ -79,6 +81,7 @@ def parser() -> argparse.ArgumentParser:
         where = c.add_mutually_exclusive_group(required=True)
         where.add_argument("--kafka", help="bootstrap servers of a Kafka cluster")
         where.add_argument("--archive", help="Parquet archive of record envelopes")
+        c.add_argument("--table", help="catalog table of a bucketed archive whose folder is --archive")
         c.add_argument("--unique", action="store_true", help="the archive never repeats a record")
         c.add_argument("--topic", required=True)
         c.add_argument("--output", required=True, help="new folder for the CSV files")

@@ -51,4 +51,10 @@ def claim_output(spark: SparkSession, output: str, checkpoint: str) -> None:
         raise OutputInUseError(f"{output} holds a batch job's output; use a folder of its own")
     if committed_batches(spark, output) and not checkpoint_commits(spark, checkpoint):
         raise OutputInUseError(f"{output} holds committed batches of another checkpoint; refusing new checkpoint {wanted}")
-    fs.write_text(spark, owner_path, wanted + "\n")
+    try:
+        fs.write_text(spark, owner_path, wanted + "\n")
+    except Exception:
+        # Another start claimed the folder at the same moment; only its owner may go on.
+        owner = fs.read_text(spark, owner_path)
+        if owner is None or owner.strip() != wanted:
+            raise OutputInUseError(f"{output} was claimed by checkpoint {owner and owner.strip()}, not {wanted}") from None
