@@ -42,6 +42,7 @@ REPORTS = {
     "data_loss_check": progress_reports.data_loss_check,
     "consumer_lag": progress_reports.consumer_lag,
     "progress_batch_metrics": progress_reports.progress_batch_metrics,
+    "checkpoint_commit_latency": progress_reports.checkpoint_commit_latency,
     "ingest_config_check": job_config.ingest_config_check,
     "reused_output_guard": job_config.reused_output_guard,
 }
