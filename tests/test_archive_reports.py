@@ -82,3 +82,15 @@ def test_topic_hourly_volume(spark, scale):
 
     folder = tables(scale)
     assert_same(ar.topic_hourly_volume(spark, folder), folder, ar.TOPIC_HOURLY_VOLUME_SQL)
+
+
+@pytest.mark.parametrize("as_of", ["2026-03-08 00:00:00", "2026-03-03 07:59:47.5", "2020-01-01 00:00:00"])
+def test_retained_snapshot_at_a_given_time(spark, sf001, as_of):
+    import datetime as dt
+
+    from landfall.plans.duckdb_text import RECORDS_CTE, snapshot_cte
+
+    sql = ar.RETAINED_SNAPSHOT_AS_OF_SQL.replace(snapshot_cte(), snapshot_cte(f"TIMESTAMPTZ '{as_of}+00'"))
+    assert RECORDS_CTE in sql and f"TIMESTAMPTZ '{as_of}+00'" in sql
+    aware = dt.datetime.fromisoformat(as_of).replace(tzinfo=dt.timezone.utc)
+    assert_same(ar.retained_snapshot_as_of(spark, sf001, as_of=aware), sf001, sql)
