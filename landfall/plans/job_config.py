@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.ranges import bounded_broadcast
+from landfall.operators.ranges import bounded_broadcast, localize
 from landfall.operators.snapshot import snapshot_ranges
 from landfall.plans.batch_jobs import ingest_batch
 from landfall.plans.duckdb_text import RECORDS_CTE, landed_text_sql, snapshot_cte
@@ -176,7 +176,8 @@ def run_configured_ingest(
     directory).  Returns (job_name, value) per landed payload.
     """
     jobs = load(spark, tables_dir, "ingest_jobs")
-    refused = refused_jobs(spark, tables_dir)
+    # Job settings are a small table: the refusals are computed once and reused.
+    refused = localize(refused_jobs(spark, tables_dir))
     reasons = refused.groupBy("job_name").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
     for row in reasons.collect():
         log.warning("refused ingest job %s: %s", row.job_name, ", ".join(row.rules))
