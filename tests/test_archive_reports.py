@@ -94,3 +94,18 @@ def test_retained_snapshot_at_a_given_time(spark, sf001, as_of):
     assert RECORDS_CTE in sql and f"TIMESTAMPTZ '{as_of}+00'" in sql
     aware = dt.datetime.fromisoformat(as_of).replace(tzinfo=dt.timezone.utc)
     assert_same(ar.retained_snapshot_as_of(spark, sf001, as_of=aware), sf001, sql)
+
+
+@pytest.mark.parametrize(
+    "job,columns",
+    [
+        (ar.duplicate_record_report, "struct<topic:string,partition:int,offset:bigint>"),
+        (ar.offset_gap_report, "struct<topic:string,partition:int,offset:bigint>"),
+        (ar.key_skew_report, "struct<key:binary,topic:string,partition:int,offset:bigint>"),
+    ],
+    ids=["duplicates", "gaps", "key_skew"],
+)
+def test_reports_read_only_the_columns_they_need(spark, sf001, job, columns):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert f"ReadSchema: {columns}" in plan
+    assert "value:binary" not in plan.split("ReadSchema: ")[1].split("\n")[0]
