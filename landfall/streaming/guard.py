@@ -27,9 +27,14 @@ def committed_batches(spark: SparkSession, output: str) -> list[str]:
     return [n for n in fs.list_names(spark, f"{output}/{SINK_LOG}") if not n.startswith(".")]
 
 
-def checkpoint_commits(spark: SparkSession, checkpoint: str) -> list[str]:
-    """Commit markers in a streaming checkpoint (empty for a new one)."""
-    return [n for n in fs.list_names(spark, f"{checkpoint}/commits") if not n.startswith(".")]
+def checkpoint_batches(spark: SparkSession, checkpoint: str) -> list[str]:
+    """Planned or committed batch entries in a streaming checkpoint (empty for a new one).
+
+    A checkpoint whose last commit marker was lost still has its offsets log,
+    so it counts as existing and may resume (replaying that batch).
+    """
+    names = fs.list_names(spark, f"{checkpoint}/offsets") + fs.list_names(spark, f"{checkpoint}/commits")
+    return [n for n in names if not n.startswith(".")]
 
 
 def claim_output(spark: SparkSession, output: str, checkpoint: str) -> None:
@@ -42,15 +47,16 @@ def claim_output(spark: SparkSession, output: str, checkpoint: str) -> None:
     owner_path = f"{output}/{OWNER_FILE}"
     wanted = fs.qualify(spark, checkpoint)
     owner = fs.read_text(spark, owner_path)
-    if owner is not None:
-        if owner.strip() != wanted:
-            raise OutputInUseError(f"{output} is written by checkpoint {owner.strip()}, not {wanted}")
-        return
+    if owner is not None and owner.strip() != wanted:
+        raise OutputInUseError(f"{output} is written by checkpoint {owner.strip()}, not {wanted}")
     names = fs.list_names(spark, output)
     if "_SUCCESS" in names:
         raise OutputInUseError(f"{output} holds a batch job's output; use a folder of its own")
-    if committed_batches(spark, output) and not checkpoint_commits(spark, checkpoint):
-        raise OutputInUseError(f"{output} holds committed batches of another checkpoint; refusing new checkpoint {wanted}")
+    if committed_batches(spark, output) and not checkpoint_batches(spark, checkpoint):
+        # Also when the owner matches: a checkpoint recreated at the same path starts over at batch 0.
+        raise OutputInUseError(f"{output} holds committed batches but checkpoint {wanted} has none; refusing to start over")
+    if owner is not None:
+        return
     try:
         fs.write_text(spark, owner_path, wanted + "\n")
     except Exception:

@@ -250,3 +250,16 @@ def test_archive_folder_named_like_a_file_streams_its_files(spark, sf001, scratc
         stream_jobs.start_topic_stream(spark, TopicArchive(folder, "device-telemetry"), f"{scratch}/out", f"{scratch}/ckpt", available_now=True)
     )
     assert_same(read_landed(spark, f"{scratch}/out"), sf001, batch_jobs.LANDED_PAYLOADS_SQL)
+
+
+def test_recreated_checkpoint_on_used_output_is_refused(spark, scratch):
+    from landfall import fs
+    from landfall.streaming.guard import OWNER_FILE, claim_output
+
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    # A sink log entry and an owner record made up for this test: the output has a committed
+    # batch and names ckpt as its owner, but ckpt itself holds no commits (as if recreated).
+    fs.write_text(spark, f"{out}/_spark_metadata/0", "v1\n")
+    fs.write_text(spark, f"{out}/{OWNER_FILE}", fs.qualify(spark, ckpt) + "\n")
+    with pytest.raises(OutputInUseError):
+        claim_output(spark, out, ckpt)
