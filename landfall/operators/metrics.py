@@ -7,6 +7,7 @@ the action (or micro-batch) ends.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -40,9 +41,13 @@ class IngestReport:
         return asdict(self)
 
 
-def observe_batch(records: DataFrame, name: str = "ingest") -> tuple[DataFrame, Observation]:
-    """Attach the ingest metrics to a batch plan; read them after its action."""
-    observation = Observation(name)
+def observe_batch(records: DataFrame, name: str | None = None) -> tuple[DataFrame, Observation]:
+    """Attach the ingest metrics to a batch plan; read them after its action.
+
+    Each call gets its own observation name, so runs submitted side by side
+    never read each other's metrics.
+    """
+    observation = Observation(name or f"ingest_{uuid.uuid4().hex[:12]}")
     return records.observe(observation, *ingest_metric_columns()), observation
 
 

@@ -78,3 +78,18 @@ def test_digest_comparison_agrees_with_exact(spark, sf001):
     exact = compare_multisets(batch, stream).collect()[0]
     hashed = compare_multisets(batch, stream, digest=True).collect()[0]
     assert exact == hashed and exact.only_in_stream > 0
+
+
+def test_side_by_side_batch_runs_keep_their_own_metrics(spark, sf001, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from landfall.plans.batch_jobs import ingest_batch
+    from landfall.plans.tables import archive
+    from tests.oracle import duckdb_rows
+
+    topics = ["device-telemetry", "order-updates", "support-notes", "audit-trail"]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        reports = list(pool.map(lambda t: ingest_batch(spark, archive(sf001, t), f"{scratch}/{t}"), topics))
+    _, rows = duckdb_rows(sf001, "SELECT topic, count(*) FROM (SELECT DISTINCT * FROM topic_records) GROUP BY topic")
+    want = dict(rows)
+    assert {t: r.records for t, r in zip(topics, reports)} == want
