@@ -88,18 +88,28 @@ def offset_gap_report(
 
     Neighbouring offsets are found inside offset buckets of ``bucket_width``
     (a window per bucket, never per whole partition), and across buckets from
-    a per-bucket min/max summary whose size is the offset span over the width.
+    the buckets' bounds, a summary whose size is the offset span over the width.
     """
     offsets = load(spark, tables_dir, "topic_records").select(
         "topic", "partition", "offset", offset_bucket("offset", bucket_width).alias("bucket")
     )
-    in_bucket = Window.partitionBy("topic", "partition", "bucket").orderBy("offset")
-    inner = (
-        offsets.withColumn("prev", F.lag("offset").over(in_bucket))
-        .where(F.col("offset") > F.col("prev") + 1)
-        .select("topic", "partition", (F.col("prev") + 1).alias("gap_start"), F.col("offset").alias("gap_end"))
+    bucket = ["topic", "partition", "bucket"]
+    in_order = Window.partitionBy(*bucket).orderBy("offset")
+    whole = Window.partitionBy(*bucket)
+    # One shuffle on the bucket key feeds both the neighbours inside a bucket and
+    # the bucket's bounds; the second use reads the same shuffle output.
+    marked = offsets.select(
+        *bucket,
+        "offset",
+        F.lag("offset").over(in_order).alias("prev"),
+        F.row_number().over(in_order).alias("rn"),
+        F.min("offset").over(whole).alias("lo"),
+        F.max("offset").over(whole).alias("hi"),
     )
-    bounds = offsets.groupBy("topic", "partition", "bucket").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    inner = marked.where(F.col("offset") > F.col("prev") + 1).select(
+        "topic", "partition", (F.col("prev") + 1).alias("gap_start"), F.col("offset").alias("gap_end")
+    )
+    bounds = marked.where(F.col("rn") == 1).select(*bucket, "lo", "hi")
     across = Window.partitionBy("topic", "partition").orderBy("bucket")
     cross = (
         bounds.withColumn("prev_hi", F.lag("hi").over(across))
