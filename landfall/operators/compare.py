@@ -26,6 +26,15 @@ def compare_multisets(left: DataFrame, right: DataFrame, column: str = "value",
     tagged = left.select(key(left).alias("v"), F.lit(1).alias("l"), F.lit(0).alias("r")).unionByName(
         right.select(key(right).alias("v"), F.lit(0).alias("l"), F.lit(1).alias("r"))
     )
+    return compare_tagged(tagged)
+
+
+def compare_tagged(tagged: DataFrame) -> DataFrame:
+    """The comparison row for rows tagged ``v`` (value), ``l`` and ``r`` (1 if the row is on that side).
+
+    Lets a caller that reads both sides in one pass (one scan, one range
+    join) compare them without splitting the data into two plans.
+    """
     per_value = tagged.groupBy("v").agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
     totals = per_value.agg(
         F.sum("l").alias("batch_rows"),

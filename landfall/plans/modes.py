@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.payload import landed_text
-from landfall.operators.compare import compare_multisets
+from landfall.operators.compare import compare_multisets, compare_tagged
 from landfall.operators.metrics import IngestReport
 from landfall.operators.ranges import records_in_ranges
 from landfall.operators.snapshot import snapshot_ranges
@@ -155,11 +155,17 @@ def compare_batch_stream(
         "topic", "partition", "offset", "value"
     )
     snap = snapshot_ranges(load(spark, tables_dir, "partition_offsets"), as_of).join(topics, "topic")
-    batch = records_in_ranges(records, snap).select("topic", "partition", "offset", "value").distinct()
-    ranges = progress.select("batch_id", "topic", "partition", "start_offset", "end_offset")
-    stream = records_in_ranges(records, ranges).select("batch_id", "topic", "partition", "offset", "value").distinct()
-    return compare_multisets(
-        batch.select(landed_text("value").alias("value")), stream.select(landed_text("value").alias("value"))
+    # Both sides as one range table, so the archive is scanned and range-joined once.
+    sides = snap.select(
+        F.lit(1).alias("side"), F.lit(None).cast("bigint").alias("batch_id"), "topic", "partition", "start_offset", "end_offset"
+    ).unionByName(progress.select(F.lit(2).alias("side"), "batch_id", "topic", "partition", "start_offset", "end_offset"))
+    paired = records_in_ranges(records, sides).select("side", "batch_id", "topic", "partition", "offset", "value").distinct()
+    return compare_tagged(
+        paired.select(
+            landed_text("value").alias("v"),
+            (F.col("side") == 1).cast("int").alias("l"),
+            (F.col("side") == 2).cast("int").alias("r"),
+        )
     )
 
 
