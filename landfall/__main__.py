@@ -20,9 +20,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from landfall.operators.snapshot import snapshot_ranges
 from landfall.plans import archive_reports, job_config, progress_reports
 from landfall.plans.batch_jobs import ingest_batch
 from landfall.plans.stream_jobs import capped_source, ingest_stream, start_topic_stream
+from landfall.sinks.csv import DEFAULT_MAX_RECORDS_PER_FILE
 from landfall.sources.archive import BucketedArchive, TopicArchive
 from landfall.sources.kafka import KafkaTopic
 from landfall.streaming.ingest import run_until_stopped
@@ -87,6 +89,10 @@ def parser() -> argparse.ArgumentParser:
         c.add_argument("--topic", required=True)
         c.add_argument("--output", required=True, help="new folder for the CSV files")
         c.add_argument("--keep-whitespace", action="store_true")
+        if name == "batch":
+            c.add_argument("--offsets", help="broker offset snapshots (Parquet) bounding an archive read")
+            c.add_argument("--as-of", help="snapshot time for --offsets (default: now)")
+            c.add_argument("--max-records-per-file", type=int, default=DEFAULT_MAX_RECORDS_PER_FILE)
         if name == "stream":
             c.add_argument("--checkpoint", required=True)
             mode = c.add_mutually_exclusive_group()
@@ -110,7 +116,17 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         return 0
     source = _source(args)
     if args.command == "batch":
-        report = ingest_batch(spark, source, args.output, keep_whitespace=args.keep_whitespace)
+        ranges = None
+        if args.offsets:
+            ranges = snapshot_ranges(spark.read.parquet(args.offsets), args.as_of, topic=args.topic)
+        report = ingest_batch(
+            spark,
+            source,
+            args.output,
+            ranges=ranges,
+            keep_whitespace=args.keep_whitespace,
+            max_records_per_file=args.max_records_per_file,
+        )
     elif args.open_ended:
         report = _run_open_ended(spark, source, args)
     else:

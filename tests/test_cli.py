@@ -50,3 +50,15 @@ def test_open_ended_stream_stops_on_sigterm(spark, sf001, scratch, capsys):
     report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert report["records"] > 0
     assert not spark.streams.active
+
+
+def test_batch_snapshot_bounded_by_offsets(spark, sf001, scratch, capsys):
+    from landfall.plans import batch_jobs
+    from tests.oracle import assert_same
+
+    args = [
+        "batch", "--archive", f"{sf001}/topic_records.parquet", "--topic", "device-telemetry",
+        "--output", scratch, "--offsets", f"{sf001}/partition_offsets.parquet",
+    ]
+    assert main(args, spark) == 0
+    assert_same(read_landed(spark, scratch), sf001, batch_jobs.LANDED_SNAPSHOT_SQL)
