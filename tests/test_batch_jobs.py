@@ -78,3 +78,12 @@ def test_landing_without_copies_is_one_stage_without_shuffle(spark, sf001):
 def test_dedupe_is_a_hash_aggregate_not_a_sort(spark, sf001):
     plan = batch_jobs.payload_decode(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_topic_without_records_lands_an_empty_folder(spark, sf001, scratch):
+    from landfall.plans.tables import archive
+    from landfall.sinks.csv import read_landed
+
+    report = batch_jobs.ingest_batch(spark, archive(sf001, "no-such-topic"), scratch)
+    assert (report.records, report.tombstones, report.payload_bytes) == (0, 0, 0)
+    assert read_landed(spark, scratch).count() == 0
