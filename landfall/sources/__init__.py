@@ -10,7 +10,7 @@ from landfall.sources.archive import (
     write_bucketed_archive,
 )
 from landfall.sources.envelope import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, select_envelope
-from landfall.sources.kafka import KafkaTopic, kafka_reader_options, read_kafka, stream_kafka
+from landfall.sources.kafka import KafkaTopic, kafka_offsets_json, kafka_reader_options, read_kafka, stream_kafka
 from landfall.sources.topic import read_topic, stream_topic
 
 __all__ = [
@@ -19,6 +19,7 @@ __all__ = [
     "ENVELOPE_SCHEMA",
     "KafkaTopic",
     "TopicArchive",
+    "kafka_offsets_json",
     "kafka_reader_options",
     "read_archive",
     "read_bucketed_archive",

@@ -8,6 +8,7 @@ deduplication is needed on this path and the batch job stays shuffle-free.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -72,3 +73,28 @@ def stream_kafka(spark: SparkSession, source: KafkaTopic) -> DataFrame:
     """The topic as an unbounded table of envelopes."""
     reader = spark.readStream.format("kafka").options(**kafka_reader_options(source, streaming=True))
     return select_envelope(reader.load())
+
+
+# Most partitions an offsets map may name; Kafka clusters stay far below this per topic.
+MAX_OFFSET_MAP_PARTITIONS = 100_000
+
+
+def kafka_offsets_json(offsets: DataFrame, column: str = "offset") -> str:
+    """A ``startingOffsets`` / ``endingOffsets`` map for the connector from (topic, partition, ``column``) rows.
+
+    For example the committed end offsets of a stream (from its progress log)
+    pin a batch read to exactly what the stream has landed, so batch and
+    stream can be compared on a live topic.  The table has one row per
+    partition, checked against ``MAX_OFFSET_MAP_PARTITIONS`` before it is fetched.
+    """
+    rows = offsets.select("topic", "partition", column).limit(MAX_OFFSET_MAP_PARTITIONS + 1).collect()
+    if len(rows) > MAX_OFFSET_MAP_PARTITIONS:
+        raise ValueError("too many partitions for an offsets map")
+    mapping: dict[str, dict[str, int]] = {}
+    for row in rows:
+        partitions = mapping.setdefault(row["topic"], {})
+        key = str(int(row["partition"]))
+        if key in partitions and partitions[key] != int(row[column]):
+            raise ValueError(f"two offsets for {row['topic']} partition {key}")
+        partitions[key] = int(row[column])
+    return json.dumps(mapping, sort_keys=True)

@@ -146,3 +146,27 @@ def test_bucketed_archive_streams_from_its_folder(spark, sf001, scratch):
     source = BucketedArchive(table, f"{scratch}/table", "device-telemetry")
     drain_available(stream_jobs.start_topic_stream(spark, source, f"{scratch}/out", f"{scratch}/ckpt", available_now=True))
     assert_same(read_landed(spark, f"{scratch}/out"), sf001, batch_jobs.LANDED_PAYLOADS_SQL)
+
+
+def test_offsets_map_from_a_progress_log(spark, sf001):
+    import json
+
+    from landfall.plans.progress_reports import committed_end_offsets
+    from landfall.sources.kafka import kafka_offsets_json
+
+    mapping = json.loads(kafka_offsets_json(committed_end_offsets(spark, sf001, checkpoint="/checkpoints/orders_to_csv")))
+    assert list(mapping) == ["order-updates"]
+    assert sorted(mapping["order-updates"]) == ["0", "1", "2", "3"]
+    assert all(isinstance(v, int) and v > 0 for v in mapping["order-updates"].values())
+    opts = kafka_reader_options(
+        KafkaTopic("b:1", "order-updates", ending_offsets=json.dumps(mapping)), streaming=False
+    )
+    assert json.loads(opts["endingOffsets"]) == mapping
+
+
+def test_offsets_map_refuses_conflicting_rows(spark):
+    from landfall.sources.kafka import kafka_offsets_json
+
+    df = spark.createDataFrame([("t", 0, 5), ("t", 0, 6)], "topic string, partition int, offset bigint")
+    with pytest.raises(ValueError):
+        kafka_offsets_json(df)
