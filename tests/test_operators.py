@@ -140,3 +140,23 @@ def test_localized_timestamps_survive_a_clock_change(spark):
         else:
             os.environ["TZ"] = old_tz
         _time.tzset()
+
+
+def test_compare_multisets_equals_counter_arithmetic(spark):
+    from collections import Counter
+
+    from landfall.operators.compare import compare_multisets
+
+    rnd = random.Random(11)
+    values = [None, "", "a", "b", "a,b", "x" * 50]
+    for _ in range(5):
+        left = [rnd.choice(values) for _ in range(rnd.randrange(0, 40))]
+        right = [rnd.choice(values) for _ in range(rnd.randrange(0, 40))]
+        ldf = spark.createDataFrame([(v,) for v in left], "value string")
+        rdf = spark.createDataFrame([(v,) for v in right], "value string")
+        row = compare_multisets(ldf, rdf).collect()[0]
+        lc, rc = Counter(left), Counter(right)
+        assert (row.batch_rows, row.stream_rows) == (len(left), len(right))
+        assert row.only_in_batch == sum((lc - rc).values())
+        assert row.only_in_stream == sum((rc - lc).values())
+        assert compare_multisets(ldf, rdf, digest=True).collect()[0] == row
