@@ -61,6 +61,8 @@ def ingest_stream(
     keep_whitespace: bool = False,
     query_name: str | None = None,
     staging_dir: str | None = None,
+    expired: DataFrame | None = None,
+    accept_loss: bool = False,
 ) -> IngestReport:
     """Land a topic as a checkpointed CSV stream and return what this run read.
 
@@ -70,7 +72,16 @@ def ingest_stream(
     always stopped before this returns and a failure is raised.  An archive
     source capped with ``max_records_per_batch`` is first staged into
     ``staging_dir`` (default: next to the checkpoint).
+
+    ``expired`` lists partitions whose resume point has already expired (for
+    example ``progress_reports.resume_below_retention``); if it has rows the
+    stream is not started unless ``accept_loss`` is set, as Kafka's
+    ``failOnDataLoss`` does for its own offsets.
     """
+    if expired is not None:
+        from landfall.plans.progress_reports import require_no_data_loss
+
+        require_no_data_loss(expired, accept_loss=accept_loss)
     staged = staging_dir or f"{checkpoint.rstrip('/')}-staged"
     capped, files = capped_source(spark, source, max_records_per_batch, staged)
     stream = start_topic_stream(
