@@ -28,12 +28,14 @@ def read_topic(spark: SparkSession, source: TopicSource, *, ranges: DataFrame |
         if ranges is not None:
             raise ValueError("Kafka reads take their bounds from starting_offsets and ending_offsets")
         return read_kafka(spark, source)
-    bucketed = isinstance(source, BucketedArchive)
-    records = read_bucketed_archive(spark, source) if bucketed else read_archive(spark, source)
+    if isinstance(source, BucketedArchive):
+        records = read_bucketed_archive(spark, source)
+    else:
+        records = read_archive(spark, source)
     if ranges is not None:
         records = filter_to_ranges(records, ranges)
     if source.may_repeat:
-        records = distinct_records(records, bucketed_by_key=bucketed)
+        records = distinct_records(records)
     return records
 
 
