@@ -19,12 +19,10 @@ def compare_multisets(left: DataFrame, right: DataFrame, column: str = "value",
     would have to share a SHA-256 digest to be miscounted.
     """
 
-    def key(df: DataFrame):
-        value = F.col(column)
-        return F.sha2(value.cast("binary"), 256) if digest else value
-
-    tagged = left.select(key(left).alias("v"), F.lit(1).alias("l"), F.lit(0).alias("r")).unionByName(
-        right.select(key(right).alias("v"), F.lit(0).alias("l"), F.lit(1).alias("r"))
+    value = F.col(column)
+    key = F.sha2(value.cast("binary"), 256) if digest else value
+    tagged = left.select(key.alias("v"), F.lit(1).alias("l"), F.lit(0).alias("r")).unionByName(
+        right.select(key.alias("v"), F.lit(0).alias("l"), F.lit(1).alias("r"))
     )
     return compare_tagged(tagged)
 
