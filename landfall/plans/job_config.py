@@ -172,8 +172,10 @@ def run_configured_ingest(
     Batch jobs land their topic's snapshot at ``as_of`` (default now); stream
     jobs drain every record of their topic and are stopped before this
     returns.  Output and checkpoint folders are the configured ones, placed
-    under ``root`` (default: a new folder under the session's checkpoint
-    directory).  Returns (job_name, value) per landed payload.
+    under ``root``: by default a new folder under the session's checkpoint
+    directory, so trial runs touch nothing else; ``root="/"`` uses the
+    configured folders as they are.  Returns (job_name, value) per landed
+    payload.
     """
     jobs = load(spark, tables_dir, "ingest_jobs")
     # Job settings are a small table: the refusals are computed once and reused.
@@ -199,7 +201,6 @@ def run_configured_ingest(
                 _under(root, job.checkpoint_dir),
                 drain=True,
                 max_records_per_batch=job.max_records_per_batch,
-                staging_dir=_under(root, f"_staged/{job.job_name}"),
             )
         log.info("ingest job %s landed into %s: %s", job.job_name, output, report)
         return read_landed(spark, output).select(F.lit(job.job_name).alias("job_name"), "value")
