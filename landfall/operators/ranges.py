@@ -26,8 +26,10 @@ from pyspark.sql import types as T
 # Offsets per join bucket: bounds the records of any one join group.
 DEFAULT_BUCKET_WIDTH = 1 << 16
 
-# Candidate bucket widths when the width is chosen from the ranges themselves.
-BUCKET_WIDTHS = tuple(1 << k for k in range(8, 17, 2))
+# Candidate bucket widths when the width is chosen from the ranges themselves:
+# 256 to 1,048,576 offsets, so a join group never holds more than about a
+# million offsets of one partition.
+BUCKET_WIDTHS = tuple(1 << k for k in range(8, 21, 2))
 
 # Largest number of bucketed range rows sent whole to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
