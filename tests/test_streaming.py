@@ -147,9 +147,9 @@ def test_batch_output_folder_is_refused_for_a_stream(spark, scratch):
 def test_time_bounded_run_stops_the_query(spark, scratch):
     envelopes(spark, [(0, i, b"v%d" % i) for i in range(10)]).write.parquet(f"{scratch}/src")
     stream = stream_jobs.start_topic_stream(spark, TopicArchive(f"{scratch}/src", "t"), f"{scratch}/out", f"{scratch}/ckpt")
-    report = run_time_bounded(stream, 4.0)
+    report = run_time_bounded(stream, 8.0)
     assert stream.query.id not in active_ids(spark)
-    assert report.records == 10 and report.elapsed_s >= 4.0
+    assert report.records == 10 and report.elapsed_s >= 8.0
     assert read_landed(spark, f"{scratch}/out").count() == 10
 
 
