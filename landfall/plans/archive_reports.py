@@ -90,8 +90,13 @@ def offset_gap_report(
     (a window per bucket, never per whole partition), and across buckets from
     the buckets' bounds, a summary whose size is the offset span over the width.
     """
-    offsets = load(spark, tables_dir, "topic_records").select(
-        "topic", "partition", "offset", offset_bucket("offset", bucket_width).alias("bucket")
+    # Copies are collapsed first (map-side partial aggregation), so even a record
+    # copied into a third of all rows reaches the bucket window as one row.
+    offsets = (
+        load(spark, tables_dir, "topic_records")
+        .select("topic", "partition", "offset")
+        .distinct()
+        .withColumn("bucket", offset_bucket("offset", bucket_width))
     )
     bucket = ["topic", "partition", "bucket"]
     in_order = Window.partitionBy(*bucket).orderBy("offset")
@@ -291,21 +296,32 @@ def timestamp_lateness_report(
     shortfall in seconds.  Log-append partitions should show none; create-time
     partitions show how far event time runs behind log order, which bounds any
     event-time watermark.  The running maximum is taken per offset bucket and
-    combined with a prefix maximum over the small per-bucket summary.
+    combined with a prefix maximum over the buckets' maxima; both come from
+    one shuffle on the bucket key, after copies are collapsed.
     """
+    # Copies are collapsed first, map-side where possible, so even a record
+    # copied into a third of all rows reaches the bucket window as one row.
     records = load(spark, tables_dir, "topic_records").select(
         "topic", "partition", "offset", "timestamp", "timestampType"
     ).distinct()
     keyed = records.withColumn("bucket", offset_bucket("offset", bucket_width))
-    before_in_bucket = Window.partitionBy("topic", "partition", "bucket").orderBy("offset").rowsBetween(
-        Window.unboundedPreceding, -1
+    bucket = ["topic", "partition", "bucket"]
+    in_order = Window.partitionBy(*bucket).orderBy("offset")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    marked = keyed.select(
+        *bucket,
+        "offset",
+        "timestamp",
+        "timestampType",
+        F.max("timestamp").over(before).alias("in_bucket_max"),
+        F.row_number().over(in_order).alias("rn"),
+        F.max("timestamp").over(Window.partitionBy(*bucket)).alias("bucket_max"),
     )
-    per_bucket = keyed.groupBy("topic", "partition", "bucket").agg(F.max("timestamp").alias("bucket_max"))
     earlier_buckets = Window.partitionBy("topic", "partition").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select("topic", "partition", "bucket", F.max("bucket_max").over(earlier_buckets).alias("carry_max"))
-    running = keyed.withColumn("in_bucket_max", F.max("timestamp").over(before_in_bucket)).join(
-        carry, ["topic", "partition", "bucket"]
+    carry = marked.where(F.col("rn") == 1).select(
+        *bucket, F.max("bucket_max").over(earlier_buckets).alias("carry_max")
     )
+    running = marked.join(carry, bucket)
     prior = F.greatest(F.col("in_bucket_max"), F.col("carry_max"))
     lateness = F.unix_micros(prior) - F.unix_micros(F.col("timestamp"))
     return (
