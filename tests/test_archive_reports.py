@@ -109,3 +109,14 @@ def test_reports_read_only_the_columns_they_need(spark, sf001, job, columns):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert f"ReadSchema: {columns}" in plan
     assert "value:binary" not in plan.split("ReadSchema: ")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("job", [ar.offset_gap_report, ar.timestamp_lateness_report], ids=["gaps", "lateness"])
+def test_copies_collapse_before_the_bucket_window(spark, sf001, job):
+    """An aggregation sits under every window, so repeated rows never reach a window task together."""
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    windows = [i for i, line in enumerate(lines) if "Window [" in line]
+    aggregates = [i for i, line in enumerate(lines) if "HashAggregate" in line]
+    assert windows and aggregates
+    assert all(any(a > w for a in aggregates) for w in windows)
