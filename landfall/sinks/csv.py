@@ -30,8 +30,12 @@ def csv_writer_options(
     max_records_per_file: int | None = DEFAULT_MAX_RECORDS_PER_FILE,
     options: Mapping[str, str] | None = None,
 ) -> dict[str, str]:
-    """Writer options shared by the batch and the streaming CSV sink (None: no file size bound)."""
-    opts: dict[str, str] = {}
+    """Writer options shared by the batch and the streaming CSV sink (None: no file size bound).
+
+    Header, encoding and compression are stated explicitly so the files stay
+    headerless, UTF-8 and uncompressed whatever the defaults around them.
+    """
+    opts: dict[str, str] = {"header": "false", "encoding": "UTF-8", "compression": "none"}
     if keep_whitespace:
         opts["ignoreLeadingWhiteSpace"] = "false"
         opts["ignoreTrailingWhiteSpace"] = "false"
