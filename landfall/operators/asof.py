@@ -61,8 +61,10 @@ def asof_latest(
     carry = buckets.select(*by, "_b", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
 
     # Step 3: within a bucket, right rows sort before left rows of the same time.
-    stacked = r.select(*by, "_b", "_time", F.lit(0).alias("_side"), "_r", F.lit(None).cast(lft.schema["_l"].dataType).alias("_l")).unionByName(
-        lft.select(*by, "_b", "_time", F.lit(1).alias("_side"), F.lit(None).cast(r.schema["_r"].dataType).alias("_r"), "_l")
+    no_left = F.lit(None).cast(lft.schema["_l"].dataType).alias("_l")
+    no_right = F.lit(None).cast(r.schema["_r"].dataType).alias("_r")
+    stacked = r.select(*by, "_b", "_time", F.lit(0).alias("_side"), "_r", no_left).unionByName(
+        lft.select(*by, "_b", "_time", F.lit(1).alias("_side"), no_right, "_l")
     )
     within = Window.partitionBy(*by, "_b").orderBy("_time", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     matched = stacked.withColumn("_match", F.last("_r", ignorenulls=True).over(within)).where(F.col("_side") == 1)

@@ -171,7 +171,8 @@ def records_in_ranges(
         if bucket_width <= 0:
             raise ValueError("bucket_width must be positive")
         bucketed = _bucketed_ranges(base, start, end, bucket_width)
-        exploded = sum(-(-(r[end] - r[start]) // bucket_width) + 1 for r in local if r[start] is not None and r[end] is not None and r[end] > r[start])
+        spans = [r[end] - r[start] for r in local if r[start] is not None and r[end] is not None and r[end] > r[start]]
+        exploded = sum(-(-span // bucket_width) + 1 for span in spans)
         if exploded <= broadcast_rows:
             bucketed = F.broadcast(bucketed)
     else:

@@ -150,7 +150,12 @@ def compare_batch_stream(
     progress = load(spark, tables_dir, "stream_progress").where(
         (F.col("checkpoint_dir") == F.lit(checkpoint)) & F.col("committed_at").isNotNull()
     )
-    topics = load(spark, tables_dir, "stream_progress").where(F.col("checkpoint_dir") == F.lit(checkpoint)).select("topic").distinct()
+    topics = (
+        load(spark, tables_dir, "stream_progress")
+        .where(F.col("checkpoint_dir") == F.lit(checkpoint))
+        .select("topic")
+        .distinct()
+    )
     records = load(spark, tables_dir, "topic_records").where(F.col("value").isNotNull()).select(
         "topic", "partition", "offset", "value"
     )
