@@ -20,11 +20,17 @@ from landfall.plans.duckdb_text import RECORDS_CTE, landed_text_sql, payload_tex
 from landfall.plans.tables import load
 from landfall.sources.envelope import RECORD_KEY
 
+def _records(spark: SparkSession, tables_dir: str, records: DataFrame | None) -> DataFrame:
+    """The archive to report on: ``records`` if given (any envelope table, such as
+    a bucketed archive table), else the folder's topic_records."""
+    return load(spark, tables_dir, "topic_records") if records is None else records
+
+
 # Relative rank error of the payload size quantiles (1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 
 
-def partition_ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def partition_ingest_metrics(spark: SparkSession, tables_dir: str, *, records: DataFrame | None = None) -> DataFrame:
     """Per topic partition: records, repeats, tombstones, NULL keys, bytes, offset range, holes, share.
 
     The first look at an archive before landing it: how big each partition
@@ -32,7 +38,7 @@ def partition_ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     compaction removed, and how evenly the topic is spread.
     """
     facts = record_facts(
-        load(spark, tables_dir, "topic_records"),
+        _records(spark, tables_dir, records),
         tomb=F.col("value").isNull(),
         null_key=F.col("key").isNull(),
         nbytes=payload_length("value"),
@@ -82,7 +88,7 @@ FROM per_partition
 
 
 def offset_gap_report(
-    spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH
+    spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH, records: DataFrame | None = None
 ) -> DataFrame:
     """Every run of missing offsets between the lowest and highest archived offset of a partition.
 
@@ -93,7 +99,7 @@ def offset_gap_report(
     # Copies are collapsed first (map-side partial aggregation), so even a record
     # copied into a third of all rows reaches the bucket window as one row.
     offsets = (
-        load(spark, tables_dir, "topic_records")
+        _records(spark, tables_dir, records)
         .select("topic", "partition", "offset")
         .distinct()
         .withColumn("bucket", offset_bucket("offset", bucket_width))
@@ -134,13 +140,13 @@ FROM nb WHERE "offset" > prev + 1
 """
 
 
-def duplicate_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def duplicate_record_report(spark: SparkSession, tables_dir: str, *, records: DataFrame | None = None) -> DataFrame:
     """Records the archive holds more than once, with their number of copies.
 
     Landing drops the copies; this lists them, to trace redelivery back to the
     producer or archiver that caused it.
     """
-    counts = load(spark, tables_dir, "topic_records").groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("copies"))
+    counts = _records(spark, tables_dir, records).groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("copies"))
     return counts.where(F.col("copies") > 1)
 
 
@@ -150,13 +156,13 @@ FROM topic_records GROUP BY topic, "partition", "offset" HAVING count(*) > 1
 """
 
 
-def csv_roundtrip_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def csv_roundtrip_loss_report(spark: SparkSession, tables_dir: str, *, records: DataFrame | None = None) -> DataFrame:
     """Quarantine list: records whose payload default CSV landing drops or changes, with the kind of loss.
 
     The loss kind is computed map-side on every row and only lossy rows are
     deduplicated, so the shuffle is a small fraction of the archive.
     """
-    lossy = load(spark, tables_dir, "topic_records").select(*RECORD_KEY, landing_loss("value").alias("loss"))
+    lossy = _records(spark, tables_dir, records).select(*RECORD_KEY, landing_loss("value").alias("loss"))
     return lossy.where(F.col("loss").isNotNull()).distinct()
 
 
@@ -177,7 +183,7 @@ WHERE value IS NULL OR landed IS NULL OR try(decode(value)) IS NULL OR landed <>
 
 
 def payload_size_quantiles(
-    spark: SparkSession, tables_dir: str, *, accuracy: int = QUANTILE_ACCURACY
+    spark: SparkSession, tables_dir: str, *, accuracy: int = QUANTILE_ACCURACY, records: DataFrame | None = None
 ) -> DataFrame:
     """Per topic: payload count, approximate p50/p90/p99 of payload bytes, and the exact maximum.
 
@@ -186,7 +192,7 @@ def payload_size_quantiles(
     Each quantile is an actual payload length within ``1 / accuracy`` of its rank.
     """
     facts = record_facts(
-        load(spark, tables_dir, "topic_records").where(F.col("value").isNotNull()),
+        _records(spark, tables_dir, records).where(F.col("value").isNotNull()),
         nbytes=F.octet_length("value").cast("bigint"),
     )
     q = F.percentile_approx("nbytes", [0.5, 0.9, 0.99], accuracy)
@@ -205,12 +211,16 @@ def payload_size_quantiles(
 
 
 def retained_snapshot_as_of(
-    spark: SparkSession, tables_dir: str, *, as_of: dt.datetime | str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    as_of: dt.datetime | str | None = None,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Per partition: the offset range a batch read at ``as_of`` would cover, with its record counts."""
     snap = localize(latest_offsets(load(spark, tables_dir, "partition_offsets"), as_of))
     counts = range_record_counts(
-        load(spark, tables_dir, "topic_records"),
+        _records(spark, tables_dir, records),
         snap,
         ["topic", "partition"],
         start="log_start_offset",
@@ -243,7 +253,9 @@ GROUP BY ALL
 TOP_KEY_SALTS = 1024
 
 
-def key_skew_report(spark: SparkSession, tables_dir: str, *, top: int = 10) -> DataFrame:
+def key_skew_report(
+    spark: SparkSession, tables_dir: str, *, top: int = 10, records: DataFrame | None = None
+) -> DataFrame:
     """Per topic, the ``top`` keys holding the most records, with their share of the topic.
 
     A hot key shows where one producer will pile records into one topic
@@ -254,7 +266,7 @@ def key_skew_report(spark: SparkSession, tables_dir: str, *, top: int = 10) -> D
     and then over at most ``TOP_KEY_SALTS * top`` rows per topic, so no task
     sorts all keys of a topic.
     """
-    records = load(spark, tables_dir, "topic_records").select("topic", "partition", "offset", "key").distinct()
+    records = _records(spark, tables_dir, records).select("topic", "partition", "offset", "key").distinct()
     counts = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     order = [F.col("records").desc(), F.col("key").asc_nulls_last()]
     salted = counts.withColumn("_salt", F.pmod(F.xxhash64("key"), F.lit(TOP_KEY_SALTS)))
@@ -287,7 +299,7 @@ FROM ranked JOIN t ON t.topic = ranked.topic WHERE rk <= 10
 
 
 def timestamp_lateness_report(
-    spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH
+    spark: SparkSession, tables_dir: str, *, bucket_width: int = DEFAULT_BUCKET_WIDTH, records: DataFrame | None = None
 ) -> DataFrame:
     """Per topic partition: records whose timestamp is earlier than a record at a lower offset.
 
@@ -301,7 +313,7 @@ def timestamp_lateness_report(
     """
     # Copies are collapsed first, map-side where possible, so even a record
     # copied into a third of all rows reaches the bucket window as one row.
-    records = load(spark, tables_dir, "topic_records").select(
+    records = _records(spark, tables_dir, records).select(
         "topic", "partition", "offset", "timestamp", "timestampType"
     ).distinct()
     keyed = records.withColumn("bucket", offset_bucket("offset", bucket_width))
@@ -350,7 +362,7 @@ FROM l GROUP BY topic, "partition"
 _HOUR_MICROS = 3_600_000_000
 
 
-def topic_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_hourly_volume(spark: SparkSession, tables_dir: str, *, records: DataFrame | None = None) -> DataFrame:
     """Per topic and UTC hour of record timestamp: records, tombstones and payload bytes.
 
     The arrival profile sizes stream triggers and per-batch caps: the busiest
@@ -360,7 +372,7 @@ def topic_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     micros = F.unix_micros("timestamp")
     facts = record_facts(
-        load(spark, tables_dir, "topic_records"),
+        _records(spark, tables_dir, records),
         hour=F.timestamp_micros(micros - F.pmod(micros, F.lit(_HOUR_MICROS))),
         tomb=F.col("value").isNull(),
         nbytes=payload_length("value"),

@@ -120,3 +120,19 @@ def test_copies_collapse_before_the_bucket_window(spark, sf001, job):
     aggregates = [i for i, line in enumerate(lines) if "HashAggregate" in line]
     assert windows and aggregates
     assert all(any(a > w for a in aggregates) for w in windows)
+
+
+def test_reports_run_on_a_bucketed_archive_without_the_key_shuffle(spark, sf001, scratch):
+    import uuid
+
+    from landfall.plans.tables import load
+    from landfall.sources.archive import write_bucketed_archive
+
+    table = f"archive_{uuid.uuid4().hex[:8]}"
+    write_bucketed_archive(load(spark, sf001, "topic_records"), table, scratch, buckets=8)
+    records = spark.table(table)
+    dup = ar.duplicate_record_report(spark, sf001, records=records)
+    assert "Exchange" not in dup._jdf.queryExecution().executedPlan().toString()
+    assert_same(dup, sf001, ar.DUPLICATE_RECORD_REPORT_SQL)
+    assert_same(ar.partition_ingest_metrics(spark, sf001, records=records), sf001, ar.PARTITION_INGEST_METRICS_SQL)
+    assert_same(ar.offset_gap_report(spark, sf001, records=records), sf001, ar.OFFSET_GAP_REPORT_SQL)
