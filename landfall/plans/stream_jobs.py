@@ -114,7 +114,7 @@ def stage_capped_archive(
     """
     if not fs.exists(spark, staging_dir):
         write_archive(read_archive(spark, source), staging_dir, max_records_per_file=max_records_per_batch)
-    return TopicArchive(staging_dir, source.topic, may_repeat=source.may_repeat)
+    return TopicArchive(staging_dir, source.topic, may_repeat=source.may_repeat, records_per_file=max_records_per_batch)
 
 
 def capped_source(
@@ -129,6 +129,10 @@ def capped_source(
         from dataclasses import replace
 
         return replace(source, max_offsets_per_trigger=max_records_per_batch), None
+    per_file = getattr(source, "records_per_file", None)
+    if per_file is not None and 0 < per_file <= max_records_per_batch:
+        # Files already hold a known number of records: take as many whole files as fit.
+        return source, max_records_per_batch // per_file
     return stage_capped_archive(spark, source, staging_dir, max_records_per_batch), 1
 
 

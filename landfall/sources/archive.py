@@ -27,11 +27,15 @@ class TopicArchive:
     topic: the topic to read; matched exactly (case and white space count).
     may_repeat: the archive can hold copies of a record, so readers deduplicate
         on (topic, partition, offset).
+    records_per_file: a known bound on records per file (as written by
+        ``write_archive(max_records_per_file=...)``), which lets a stream cap
+        its micro-batches by counting files instead of re-staging the archive.
     """
 
     path: str
     topic: str
     may_repeat: bool = True
+    records_per_file: int | None = None
 
     def folder_and_pattern(self) -> tuple[str, str | None]:
         """Folder to list and file-name pattern to keep, judged from the name alone.

@@ -263,3 +263,19 @@ def test_recreated_checkpoint_on_used_output_is_refused(spark, scratch):
     fs.write_text(spark, f"{out}/{OWNER_FILE}", fs.qualify(spark, ckpt) + "\n")
     with pytest.raises(OutputInUseError):
         claim_output(spark, out, ckpt)
+
+
+def test_archive_with_bounded_files_caps_batches_without_restaging(spark, sf001, scratch):
+    from landfall.plans.tables import load
+    from landfall.sources.archive import write_archive
+
+    write_archive(load(spark, sf001, "topic_records"), f"{scratch}/arch", max_records_per_file=300)
+    source = TopicArchive(f"{scratch}/arch", "device-telemetry", records_per_file=300)
+    capped, files = stream_jobs.capped_source(spark, source, 1000, f"{scratch}/never-staged")
+    assert capped is source and files == 3
+    stream = stream_jobs.start_topic_stream(
+        spark, capped, f"{scratch}/out", f"{scratch}/ckpt", available_now=True, max_files_per_trigger=files
+    )
+    drain_available(stream)
+    assert max(m["records"] for m in stream.batches.values()) <= 1000
+    assert_same(read_landed(spark, f"{scratch}/out"), sf001, batch_jobs.LANDED_PAYLOADS_SQL)
