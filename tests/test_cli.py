@@ -62,3 +62,17 @@ def test_batch_snapshot_bounded_by_offsets(spark, sf001, scratch, capsys):
     ]
     assert main(args, spark) == 0
     assert_same(read_landed(spark, scratch), sf001, batch_jobs.LANDED_SNAPSHOT_SQL)
+
+
+def test_batch_from_a_bucketed_archive_table(spark, sf001, scratch, capsys):
+    import uuid
+
+    from landfall.plans.tables import load
+    from landfall.sources.archive import write_bucketed_archive
+
+    table = f"archive_{uuid.uuid4().hex[:8]}"
+    write_bucketed_archive(load(spark, sf001, "topic_records"), table, f"{scratch}/table", buckets=4)
+    args = ["batch", "--table", table, "--archive", f"{scratch}/table", "--topic", "audit-trail", "--output", f"{scratch}/out"]
+    assert main(args, spark) == 0
+    report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert report["records"] > 0 and report["tombstones"] > 0
