@@ -1,4 +1,4 @@
-"""Command line: land a topic as CSV in batch or streaming mode, or print a report.
+"""Command line: land a topic as CSV in batch or streaming mode, or write a report.
 
 Examples (run with ``spark-submit``; add the Kafka connector package for Kafka)::
 
