@@ -160,3 +160,16 @@ def test_compare_multisets_equals_counter_arithmetic(spark):
         assert row.only_in_batch == sum((lc - rc).values())
         assert row.only_in_stream == sum((rc - lc).values())
         assert compare_multisets(ldf, rdf, digest=True).collect()[0] == row
+
+
+def test_broadcast_beyond_the_local_copy_is_still_size_checked(spark):
+    df = spark.range(6000)
+
+    def hinted(d):
+        return "broadcast" in d._jdf.queryExecution().analyzed().toString().lower()
+
+    assert hinted(ranges.bounded_broadcast(df, 10_000))  # above the local copy, proven by a count
+    assert not hinted(ranges.bounded_broadcast(df, 5_999))
+    assert ranges.localize(df, 10) is df
+    local = ranges.localize(spark.range(10), 10)
+    assert "LocalRelation" in local._jdf.queryExecution().analyzed().toString()
