@@ -68,7 +68,7 @@ def _fetch(df: DataFrame, max_rows: int) -> tuple[list, DataFrame] | None:
 
 
 def localize(df: DataFrame, max_rows: int = DEFAULT_LOCAL_ROWS) -> DataFrame:
-    """``df`` as a small in-plan table if it has at most ``max_rows`` rows, else ``df`` unchanged.
+    """``df`` rebuilt from a fetched copy if it has at most ``max_rows`` rows, else ``df`` unchanged.
 
     For small tables derived from metadata (snapshots, progress summaries) that
     a plan uses more than once: they are computed once, and later stages read

@@ -163,6 +163,8 @@ def test_compare_multisets_equals_counter_arithmetic(spark):
 
 
 def test_broadcast_beyond_the_local_copy_is_still_size_checked(spark):
+    import os
+
     df = spark.range(6000)
 
     def hinted(d):
@@ -171,5 +173,8 @@ def test_broadcast_beyond_the_local_copy_is_still_size_checked(spark):
     assert hinted(ranges.bounded_broadcast(df, 10_000))  # above the local copy, proven by a count
     assert not hinted(ranges.bounded_broadcast(df, 5_999))
     assert ranges.localize(df, 10) is df
-    local = ranges.localize(spark.range(10), 10)
-    assert "LocalRelation" in local._jdf.queryExecution().analyzed().toString()
+    source = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "ingest_jobs.parquet"))
+    local = ranges.localize(source, 100)
+    plan = local._jdf.queryExecution().analyzed().toString()
+    assert "parquet" not in plan.lower()  # rebuilt from the fetched rows, not read again
+    assert local.count() == source.count()
