@@ -28,6 +28,8 @@ class KafkaTopic:
     max_offsets_per_trigger: cap on offsets per micro-batch (streams only).
     min_partitions: split large offset ranges over more Spark tasks.
     options: further reader options passed through unchanged.
+    pattern: ``topic`` is a Java regular expression; every matching topic is
+        read (``subscribePattern``), including topics created later by a stream.
     """
 
     bootstrap_servers: str
@@ -38,13 +40,14 @@ class KafkaTopic:
     max_offsets_per_trigger: int | None = None
     min_partitions: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    pattern: bool = False
 
 
 def kafka_reader_options(source: KafkaTopic, *, streaming: bool) -> dict[str, str]:
     """The reader options for a batch or a streaming read of the topic."""
     opts = {
         "kafka.bootstrap.servers": source.bootstrap_servers,
-        "subscribe": source.topic,
+        ("subscribePattern" if source.pattern else "subscribe"): source.topic,
         "startingOffsets": source.starting_offsets,
         "failOnDataLoss": "true" if source.fail_on_data_loss else "false",
     }

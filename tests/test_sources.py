@@ -170,3 +170,8 @@ def test_offsets_map_refuses_conflicting_rows(spark):
     df = spark.createDataFrame([("t", 0, 5), ("t", 0, 6)], "topic string, partition int, offset bigint")
     with pytest.raises(ValueError):
         kafka_offsets_json(df)
+
+
+def test_topic_patterns_subscribe_by_pattern():
+    opts = kafka_reader_options(KafkaTopic("b:1", "orders-.*", pattern=True), streaming=True)
+    assert opts["subscribePattern"] == "orders-.*" and "subscribe" not in opts
