@@ -73,6 +73,11 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def table_or_load(spark: SparkSession, tables_dir: str, name: str, given: DataFrame | None) -> DataFrame:
+    """``given`` when the caller passes a DataFrame (for example a live table), else the folder's table."""
+    return load(spark, tables_dir, name) if given is None else given
+
+
 def archive(tables_dir: str, topic: str) -> TopicArchive:
     """The folder's topic_records table as an archive source for ``topic``."""
     return TopicArchive(table_path(tables_dir, "topic_records"), topic, may_repeat=True)
