@@ -17,7 +17,7 @@ from landfall.operators.ranges import DEFAULT_BUCKET_WIDTH, localize, offset_buc
 from landfall.operators.records import record_facts
 from landfall.operators.snapshot import latest_offsets
 from landfall.plans.duckdb_text import RECORDS_CTE, landed_text_sql, payload_text_sql, snapshot_cte
-from landfall.plans.tables import load
+from landfall.plans.tables import load, table_or_load
 from landfall.sources.envelope import RECORD_KEY
 
 def _records(spark: SparkSession, tables_dir: str, records: DataFrame | None) -> DataFrame:
@@ -216,9 +216,10 @@ def retained_snapshot_as_of(
     *,
     as_of: dt.datetime | str | None = None,
     records: DataFrame | None = None,
+    offsets: DataFrame | None = None,
 ) -> DataFrame:
     """Per partition: the offset range a batch read at ``as_of`` would cover, with its record counts."""
-    snap = localize(latest_offsets(load(spark, tables_dir, "partition_offsets"), as_of))
+    snap = localize(latest_offsets(table_or_load(spark, tables_dir, "partition_offsets", offsets), as_of))
     counts = range_record_counts(
         _records(spark, tables_dir, records),
         snap,
