@@ -297,8 +297,10 @@ def learn_tagger(docs: DataFrame) -> SecretTagger:
             for text in batch.column(0):
                 found = [(rows, tags, any(tags)) for rows, tags in _windows(text.as_py()) if rows]
                 if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*found, strict=True)], ["features", "tags", "secret"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*found, strict=True), kinds, strict=True)], ["features", "tags", "secret"])
 
+    numbers = pa.list_(pa.int32())
+    kinds = pa.list_(numbers), numbers, pa.bool_()
     chosen = F.broadcast(docs.select("doc_id").filter("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS).distinct())
     windows = map_batches(docs.join(chosen, "doc_id").select(text_of().alias("text")), run, "features array<array<int>>, tags array<int>, secret boolean")
     order = F.xxhash64("features", "tags")
