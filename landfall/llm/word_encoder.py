@@ -8,6 +8,7 @@ distinct part is encoded once and kept.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
@@ -76,6 +77,8 @@ class WordEncoder(Generic[T]):
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> Tokenizer:
+    # Each Spark task has a core of its own; more threads only compete for it.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Tokenizer.from_file(path)
 
 
