@@ -23,7 +23,8 @@ from pyspark.sql import SparkSession
 from landfall.operators.snapshot import snapshot_ranges
 from landfall.plans import archive_reports, job_config, progress_reports
 from landfall.plans.batch_jobs import ingest_batch
-from landfall.plans.stream_jobs import capped_source, ingest_stream, start_topic_stream
+from landfall.plans.stream_jobs import ingest_stream, start_capped_stream
+from landfall.session import show_reports
 from landfall.sinks.csv import DEFAULT_MAX_RECORDS_PER_FILE
 from landfall.sources.archive import BucketedArchive, TopicArchive
 from landfall.sources.kafka import KafkaTopic
@@ -60,9 +61,8 @@ def _source(args: argparse.Namespace):
 
 def _run_open_ended(spark: SparkSession, source, args: argparse.Namespace):
     """Run until SIGTERM or SIGINT asks for a stop, then stop the query cleanly."""
-    capped, files = capped_source(spark, source, args.max_records_per_batch, f"{args.checkpoint.rstrip('/')}-staged")
-    stream = start_topic_stream(
-        spark, capped, args.output, args.checkpoint, max_files_per_trigger=files, keep_whitespace=args.keep_whitespace
+    stream = start_capped_stream(
+        spark, source, args.output, args.checkpoint, args.max_records_per_batch, keep_whitespace=args.keep_whitespace
     )
 
     def request_stop(signum, frame) -> None:
@@ -109,6 +109,7 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = parser().parse_args(argv)
+    show_reports()
     spark = spark or SparkSession.builder.appName(f"landfall-{args.command}").getOrCreate()
     if args.command == "report":
         REPORTS[args.name](spark, args.tables).write.mode("errorifexists").parquet(args.output)

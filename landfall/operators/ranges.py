@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall.session import stored
+
 # Offsets per join bucket: bounds the records of any one join group.
 DEFAULT_BUCKET_WIDTH = 1 << 16
 
@@ -171,11 +173,16 @@ def records_in_ranges(
         if bucket_width <= 0:
             raise ValueError("bucket_width must be positive")
         bucketed = _bucketed_ranges(base, start, end, bucket_width)
+        bounds = [{"low": r[start], "high": r[end]} for r in local]
         spans = [r[end] - r[start] for r in local if r[start] is not None and r[end] is not None and r[end] > r[start]]
         exploded = sum(-(-span // bucket_width) + 1 for span in spans)
         if exploded <= broadcast_rows:
             bucketed = F.broadcast(bucketed)
     else:
+        if broadcast_rows is not None:
+            # Written once; the checks and the join below read that copy.
+            ranges = renamed = stored(renamed, "ranges")
+        bounds = [renamed.agg(F.min(start).alias("low"), F.max(end).alias("high")).first()]
         if bucket_width is None:
             bucket_width = choose_bucket_width(ranges, start, end)
         if bucket_width <= 0:
@@ -183,6 +190,10 @@ def records_in_ranges(
         bucketed = _bucketed_ranges(renamed, start, end, bucket_width)
         if broadcast_rows is not None:
             bucketed = bounded_broadcast(bucketed, broadcast_rows)
+    # The lowest and highest offset of all ranges reach the scan, which then skips row groups.
+    low = min((r["low"] for r in bounds if r["low"] is not None), default=0)
+    high = max((r["high"] for r in bounds if r["high"] is not None), default=0)
+    records = records.where((F.col("offset") >= low) & (F.col("offset") < high))
     keyed = records.withColumn(_BUCKET, offset_bucket("offset", bucket_width))
     cond = (
         (keyed["topic"] == bucketed["_r_topic"])

@@ -18,9 +18,10 @@ from landfall.operators.records import decode_payload
 from landfall.plans.tables import DEFAULT_BATCH_CAP, DEFAULT_TOPIC, DEFAULT_WAIT_S, archive
 from landfall.session import fresh_folder
 from landfall.sinks.csv import csv_writer_options, read_landed
-from landfall.sources.archive import TopicArchive, read_archive, write_archive
+from landfall.sources.archive import BucketedArchive, TopicArchive, stream_archive
 from landfall.sources.kafka import KafkaTopic
 from landfall.sources.topic import TopicSource, stream_topic
+from landfall.streaming.guard import checkpoint_batches
 from landfall.streaming.ingest import (
     IngestStream,
     drain_available,
@@ -30,6 +31,9 @@ from landfall.streaming.ingest import (
     start_stream_sink,
 )
 
+# Staged files that one capped micro-batch takes at most.
+FILES_PER_BATCH = 16
+
 
 def start_topic_stream(
     spark: SparkSession,
@@ -39,11 +43,12 @@ def start_topic_stream(
     *,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     keep_whitespace: bool = False,
     query_name: str | None = None,
 ) -> IngestStream:
     """Start the checkpointed topic-to-CSV stream; the caller decides how long it runs."""
-    records = stream_topic(spark, source, max_files_per_trigger=max_files_per_trigger)
+    records = stream_topic(spark, source, max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger)
     return start_ingest_stream(
         records, output, checkpoint, available_now=available_now, keep_whitespace=keep_whitespace, query_name=query_name
     )
@@ -82,15 +87,14 @@ def ingest_stream(
         from landfall.plans.progress_reports import require_no_data_loss
 
         require_no_data_loss(expired, accept_loss=accept_loss)
-    staged = staging_dir or f"{checkpoint.rstrip('/')}-staged"
-    capped, files = capped_source(spark, source, max_records_per_batch, staged)
-    stream = start_topic_stream(
+    stream = start_capped_stream(
         spark,
-        capped,
+        source,
         output,
         checkpoint,
+        max_records_per_batch,
+        staging_dir=staging_dir,
         available_now=drain,
-        max_files_per_trigger=files,
         keep_whitespace=keep_whitespace,
         query_name=query_name,
     )
@@ -101,20 +105,73 @@ def ingest_stream(
     return run_time_bounded(stream, wait_s)
 
 
-def stage_capped_archive(
-    spark: SparkSession, source: TopicArchive, staging_dir: str, max_records_per_batch: int
-) -> TopicArchive:
-    """Lay the topic's archived records out as files of at most ``max_records_per_batch`` records.
+def start_staging(
+    spark: SparkSession, source: TopicArchive, staging_dir: str, records_per_file: int, *, available_now: bool
+) -> IngestStream:
+    """Stream the topic's archived records into files of at most ``records_per_file`` records.
 
-    Streaming the staged folder with one file per trigger then never puts more
-    than that many offsets in a micro-batch, the archive counterpart of
-    Kafka's ``maxOffsetsPerTrigger``.  The write is a single map-only stage.
-    Staging copies the archive as it is now; a restart that finds the staged
-    folder reuses it, so its checkpoint keeps matching the files it read.
+    The staging folder has a checkpoint of its own, so an interrupted run resumes
+    and files archived later are staged by the next run.
     """
-    if not fs.exists(spark, staging_dir):
-        write_archive(read_archive(spark, source), staging_dir, max_records_per_file=max_records_per_batch)
-    return TopicArchive(staging_dir, source.topic, may_repeat=source.may_repeat, records_per_file=max_records_per_batch)
+    return start_stream_sink(
+        stream_archive(spark, source),
+        staging_dir,
+        f"{staging_dir.rstrip('/')}-checkpoint",
+        fmt="parquet",
+        options={"maxRecordsPerFile": str(records_per_file)},
+        available_now=available_now,
+    )
+
+
+def start_capped_stream(
+    spark: SparkSession,
+    source: TopicSource,
+    output: str,
+    checkpoint: str,
+    max_records_per_batch: int | None,
+    *,
+    staging_dir: str | None = None,
+    available_now: bool = False,
+    keep_whitespace: bool = False,
+    query_name: str | None = None,
+) -> IngestStream:
+    """Start the topic-to-CSV stream with at most so many offsets per micro-batch (None: no cap).
+
+    An archive of files of unknown size is staged first (default: next to the
+    checkpoint), and goes on being staged while the stream runs.  A checkpoint
+    keeps to its first choice between a staged and a direct read.
+    """
+    staged = staging_dir or f"{checkpoint.rstrip('/')}-staged"
+    if isinstance(source, TopicArchive) and checkpoint_batches(spark, checkpoint):
+        if fs.exists(spark, staged) != (max_records_per_batch is not None and not _known_cap(source, max_records_per_batch)):
+            raise ValueError(
+                f"checkpoint {checkpoint} was started {'with' if fs.exists(spark, staged) else 'without'} a cap on records "
+                "per micro-batch that needs staging; go on like that or use a new checkpoint and output"
+            )
+    capped, files = capped_source(spark, source, max_records_per_batch, staged)
+    stream = start_topic_stream(
+        spark,
+        capped,
+        output,
+        checkpoint,
+        available_now=available_now,
+        max_files_per_trigger=files,
+        keep_whitespace=keep_whitespace,
+        query_name=query_name,
+    )
+    if not available_now and isinstance(capped, TopicArchive) and capped.path == staged:
+        try:
+            stream.feeds.append(start_staging(spark, source, staged, capped.records_per_file, available_now=False).query)
+        except BaseException:
+            stream.stop()
+            raise
+    return stream
+
+
+def _known_cap(source: TopicSource, max_records_per_batch: int) -> bool:
+    """Whether whole files of the source are known to fit a micro-batch."""
+    per_file = getattr(source, "records_per_file", None)
+    return per_file is not None and 0 < per_file <= max_records_per_batch
 
 
 def capped_source(
@@ -129,11 +186,16 @@ def capped_source(
         from dataclasses import replace
 
         return replace(source, max_offsets_per_trigger=max_records_per_batch), None
-    per_file = getattr(source, "records_per_file", None)
-    if per_file is not None and 0 < per_file <= max_records_per_batch:
+    if _known_cap(source, max_records_per_batch):
         # Files already hold a known number of records: take as many whole files as fit.
-        return source, max_records_per_batch // per_file
-    return stage_capped_archive(spark, source, staging_dir, max_records_per_batch), 1
+        return source, max_records_per_batch // source.records_per_file
+    # Several files to a micro-batch give it as many tasks.
+    per_file = -(-max_records_per_batch // FILES_PER_BATCH)
+    if isinstance(source, BucketedArchive):
+        source = TopicArchive(source.path, source.topic, may_repeat=source.may_repeat)
+    drain_available(start_staging(spark, source, staging_dir, per_file, available_now=True))
+    staged = TopicArchive(staging_dir, source.topic, may_repeat=source.may_repeat, records_per_file=per_file)
+    return staged, max_records_per_batch // per_file
 
 
 def _folders(spark: SparkSession, label: str, output: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -240,6 +302,5 @@ def stream_bounded_batches(
     """
     root = fresh_folder(spark, "stream-bounded")
     output, checkpoint = output or f"{root}/output", checkpoint or f"{root}/checkpoint"
-    source, files = capped_source(spark, archive(tables_dir, topic), max_records_per_batch, f"{root}/staged")
-    drain_available(start_topic_stream(spark, source, output, checkpoint, available_now=True, max_files_per_trigger=files))
+    drain_available(start_capped_stream(spark, archive(tables_dir, topic), output, checkpoint, max_records_per_batch, available_now=True))
     return read_landed(spark, output)

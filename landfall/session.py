@@ -6,10 +6,19 @@ which on a cluster is a shared folder every executor and the driver can reach.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def show_reports() -> None:
+    """Print what the ``landfall`` logger says about finished runs, once, to standard error."""
+    log = logging.getLogger("landfall")
+    log.setLevel(logging.INFO)
+    if not log.handlers:
+        log.addHandler(logging.StreamHandler())
 
 
 def work_root(spark: SparkSession) -> str:
@@ -35,3 +44,13 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder path under ``work_root`` for one run."""
     return f"{work_root(spark)}/landfall/{label}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder under ``work_root`` and read back.
+
+    The result no longer depends on lost executors or on recomputing its inputs.
+    """
+    folder = fresh_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

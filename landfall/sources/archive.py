@@ -19,6 +19,10 @@ from landfall import fs
 from landfall.sources.envelope import ENVELOPE_SCHEMA, select_envelope
 
 
+# Spark's file source skips files this much older than the newest one it has seen (7 days by default).
+MAX_FILE_AGE = "36500d"
+
+
 @dataclass(frozen=True)
 class TopicArchive:
     """Where a topic's archived envelopes live.
@@ -60,20 +64,24 @@ def stream_archive(
     archive: TopicArchive,
     *,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """The archive's topic as an unbounded table: files present now and files added later.
 
-    Each micro-batch takes new files of the folder; ``max_files_per_trigger``
-    bounds how many.  Copies are kept; see ``landfall.operators.records``.
+    Each micro-batch takes new files of the folder; ``max_files_per_trigger`` or
+    ``max_bytes_per_trigger`` bounds how many.  Files count as new however old
+    their modification time is, so restored or moved ones are read too.  Copies are kept; see ``landfall.operators.records``.
     """
     folder, pattern = archive.folder_and_pattern()
     if pattern is not None and fs.is_dir(spark, archive.path):
         folder, pattern = archive.path, None
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if pattern is not None:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     df = reader.parquet(folder)
     return select_envelope(df.where(F.col("topic") == F.lit(archive.topic)))
 
@@ -119,8 +127,8 @@ class BucketedArchive:
     may_repeat: bool = True
 
 
-# Buckets of a bucketed archive: a few per core of the cluster that reads it.
-DEFAULT_ARCHIVE_BUCKETS = 256
+# Records in a bucket of a bucketed archive, about what one task reads well.
+RECORDS_PER_BUCKET = 500_000
 
 
 def write_bucketed_archive(
@@ -128,18 +136,21 @@ def write_bucketed_archive(
     table: str,
     path: str,
     *,
-    buckets: int = DEFAULT_ARCHIVE_BUCKETS,
+    buckets: int | None = None,
 ) -> None:
     """Save envelopes as a catalog table bucketed and sorted by (topic, partition, offset).
 
-    Writing shuffles once by record key; every later landing of the archive
+    Writing shuffles once by record key, into one file for each bucket; without
+    ``buckets`` their number follows from the number of records.  Every later landing of the archive
     then drops copies bucket by bucket without a shuffle.  Refuses an
     existing table or folder.
     """
+    buckets = int(buckets or records.count() // RECORDS_PER_BUCKET + 1)
     (
         records.select(*ENVELOPE_SCHEMA.fieldNames())
+        .repartition(buckets, "topic", "partition", "offset")
         .write.mode("errorifexists")
-        .bucketBy(int(buckets), "topic", "partition", "offset")
+        .bucketBy(buckets, "topic", "partition", "offset")
         .sortBy("topic", "partition", "offset")
         .option("path", path)
         .saveAsTable(table)

@@ -18,18 +18,22 @@ import threading
 import time
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.payload import payload_text
-from landfall.operators.metrics import IngestReport, metrics_from, observe_stream
+from landfall.operators.metrics import METRIC_NAMES, IngestReport, metrics_from, observe_stream
 from landfall.sinks.csv import DEFAULT_MAX_RECORDS_PER_FILE, csv_writer_options
 from landfall.streaming.guard import claim_output
 
 # How often blocking waits wake up to collect progress reports.
 POLL_SECONDS = 1.0
 
+# Micro-batches whose own metrics are kept; the totals count all of them.
+KEPT_BATCHES = 1_000
+
 
 class IngestStream:
     """A running streaming ingest query and the metrics of its micro-batches."""
@@ -41,6 +45,9 @@ class IngestStream:
         self.started = time.monotonic()
         self.ended: float | None = None
         self._batches: dict[int, dict[str, int]] = {}
+        self._totals = dict.fromkeys(METRIC_NAMES, 0)
+        # Queries that feed this one and end with it.
+        self.feeds: list[StreamingQuery] = []
         self._stop_requested = threading.Event()
 
     def request_stop(self) -> None:
@@ -57,12 +64,25 @@ class IngestStream:
             observed = getattr(progress, "observedMetrics", None) or {}
             row = observed.get(self.metrics_name)
             if row is not None:
-                values = row.asDict() if hasattr(row, "asDict") else dict(row)
-                self._batches[int(progress.batchId)] = metrics_from(values)
+                batch = int(progress.batchId)
+                if self._batches and batch <= max(self._batches):
+                    continue
+                values = metrics_from(row.asDict() if hasattr(row, "asDict") else dict(row))
+                for name, value in values.items():
+                    self._totals[name] += value
+                self._batches[batch] = values
+                if len(self._batches) > KEPT_BATCHES:
+                    del self._batches[min(self._batches)]
 
     def process_available(self) -> None:
         """Block until everything available now has been processed."""
-        self.query.processAllAvailable()
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            # Spark keeps a limited number of progress reports, so they are collected meanwhile.
+            done = pool.submit(self.query.processAllAvailable)
+            while not done.done():
+                self.collect_progress()
+                wait([done], timeout=POLL_SECONDS)
+            done.result()
         self.collect_progress()
 
     def wait(self, timeout_s: float | None) -> bool:
@@ -72,6 +92,9 @@ class IngestStream:
         """
         deadline = None if timeout_s is None else time.monotonic() + timeout_s
         while True:
+            for feed in self.feeds:
+                if feed.exception() is not None:
+                    raise feed.exception()
             if self._stop_requested.is_set():
                 self.collect_progress()
                 return False
@@ -88,6 +111,8 @@ class IngestStream:
         """Stop the query (idempotent) and record the end time."""
         try:
             self.query.stop()
+            for feed in self.feeds:
+                feed.stop()
         finally:
             if self.ended is None:
                 self.ended = time.monotonic()
@@ -95,16 +120,13 @@ class IngestStream:
 
     @property
     def batches(self) -> dict[int, dict[str, int]]:
+        """Metrics of the latest micro-batches, at most ``KEPT_BATCHES``."""
         return dict(self._batches)
 
     def report(self) -> IngestReport:
         """Totals over the micro-batches this run processed."""
-        totals = {"records": 0, "tombstones": 0, "payload_bytes": 0}
-        for values in self._batches.values():
-            for name in totals:
-                totals[name] += values[name]
         end = self.ended if self.ended is not None else time.monotonic()
-        return IngestReport(self.mode, elapsed_s=end - self.started, **totals)
+        return IngestReport(self.mode, elapsed_s=end - self.started, **self._totals)
 
     def __enter__(self) -> IngestStream:
         return self
