@@ -187,17 +187,17 @@ def payload_size_quantiles(
 ) -> DataFrame:
     """Per topic: payload count, approximate p50/p90/p99 of payload bytes, and the exact maximum.
 
-    Quantiles come from mergeable sketches (``percentile_approx``) built in
+    A topic of tombstones only has no payloads and NULL sizes.  Quantiles come from mergeable sketches (``percentile_approx``) built in
     every task and merged, so a topic of any size needs no single-task sort.
     Each quantile is an actual payload length within ``1 / accuracy`` of its rank.
     """
     facts = record_facts(
-        _records(spark, tables_dir, records).where(F.col("value").isNotNull()),
+        _records(spark, tables_dir, records),
         nbytes=F.octet_length("value").cast("bigint"),
     )
     q = F.percentile_approx("nbytes", [0.5, 0.9, 0.99], accuracy)
     return facts.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("records"),
+        F.count("nbytes").alias("records"),
         q.alias("q"),
         F.max("nbytes").alias("max_bytes"),
     ).select(
