@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.plans.tables import load
-from landfall.session import fresh_folder
+from landfall.session import stored
+
+__all__ = ["documents", "join_groups", "load", "map_batches", "stored", "text_of"]
 
 #: A group with more than this share of all rows is joined by broadcast; at most
 #: its inverse, 1000, such groups can exist, whatever the data.
@@ -42,16 +44,6 @@ def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
     return df.mapInArrow(run, schema)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to a new folder in the session's shared checkpoint directory and read back.
-
-    The result no longer depends on lost executors or on recomputing its inputs.
-    """
-    folder = fresh_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
     """``rows`` joined with the one row per ``key`` of ``groups``, without a hot task.
 

@@ -151,7 +151,7 @@ class SecretTagger(NamedTuple):
         for n, row in enumerate(rows):
             came, scores = [], []
             for tag in range(3):
-                before = [best[p] + (step[p][tag] if n else 0.0) for p in range(3)]
+                before = [best[p] + step[p][tag] for p in range(3)] if n else [best[tag]]
                 top = before.index(max(before))
                 came.append(top)
                 scores.append(before[top] + sum(emit[f][tag] for f in row))
