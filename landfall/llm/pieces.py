@@ -26,7 +26,7 @@ from landfall.llm.word_encoder import by_bytes
 MODEL_FILE = "piece_bpe_32k.model"
 
 #: Parts of texts that each worker keeps encoded.
-MOST_PARTS = 1_000_000
+MOST_PARTS = 400_000
 
 #: What the normaliser writes for a space.
 SPACE = "▁"

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 T = TypeVar("T")
 
 #: Parts kept by each worker, and UTF-8 bytes encoded in one call.
-MOST_PARTS = 1_000_000
+MOST_PARTS = 400_000
 BATCH_BYTES = 1 << 20
 
 _SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
