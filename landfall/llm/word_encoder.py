@@ -15,14 +15,22 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import Generic, TypeVar
 
+import tiktoken
 from tokenizers import Tokenizer
 
 T = TypeVar("T")
 
-#: Parts kept by each worker, and UTF-8 bytes encoded in one call.
+#: Parts kept by each worker, and characters of texts encoded together.
 MOST_PARTS = 400_000
 BATCH_BYTES = 1 << 20
 
+#: Longest part, in characters, that is encoded as a word; longer ones, and those that
+#: may hold a special token, go through the tokenizer itself.
+SHORT_PART = 100
+
+#: How byte-level BPE splits a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -40,19 +48,36 @@ def by_bytes(parts: Iterable[str], most: int = BATCH_BYTES) -> Iterator[list[str
         yield batch
 
 
+def _same_merges(tokenizer: Tokenizer) -> tiktoken.Encoding:
+    """The tokenizer's own vocabulary in a library that encodes single words three times as fast.
+
+    Byte-level vocabularies write a byte that is no visible character as one from 256
+    on; their ids follow the order of merges, so they serve as ranks.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = (byte for byte in range(256) if byte not in visible)
+    byte_of = {chr(byte): byte for byte in visible} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
+    special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+    ranks = {bytes(byte_of[c] for c in token): n for token, n in tokenizer.get_vocab().items() if token not in special}
+    return tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class WordEncoder(Generic[T]):
     """What ``value`` makes of the token ids of every part of a text."""
 
     def __init__(self, tokenizer: Tokenizer, value: Callable[[list[int]], T]) -> None:
         self._tokenizer, self._value = tokenizer, value
+        self._short = _same_merges(tokenizer)
         self._first: dict[str, T] = {}
         # Parts after the first, without the space before them; None where the cut at that space is not safe.
         self._later: dict[str, T | None] = {"": None}
 
     def _encode(self, parts: Iterable[str]) -> Iterator[T]:
-        for batch in by_bytes(parts):
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                yield self._value(encoding.ids)
+        for part in parts:
+            if len(part) <= SHORT_PART and "<" not in part:
+                yield self._value(self._short.encode_ordinary(part))
+            else:
+                yield self._value(self._tokenizer.encode(part, add_special_tokens=False).ids)
 
     def _learn(self, known: dict, parts: set[str], before: str) -> None:
         new = list(parts - known.keys())
