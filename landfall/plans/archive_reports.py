@@ -393,3 +393,24 @@ SELECT topic, hour_start, count(*) AS records, count(*) FILTER (WHERE value IS N
        CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS payload_bytes
 FROM h GROUP BY topic, hour_start
 """
+
+
+def latest_state_snapshot(spark: SparkSession, tables_dir: str, *, records: DataFrame | None = None) -> DataFrame:
+    """The current state of change topics: each key's latest record in its partition, deleted keys left out.
+
+    The highest offset decides.  Every task first reduces its own rows to one
+    per key, so a hot key does not burden the shuffle.
+    """
+    keyed = table_or_load(spark, tables_dir, "topic_records", records).where(F.col("key").isNotNull())
+    latest = keyed.groupBy("topic", "partition", "key").agg(
+        F.max_by(F.struct("offset", "timestamp", "value"), "offset").alias("latest")
+    )
+    return latest.where(F.col("latest.value").isNotNull()).select("topic", "partition", "key", "latest.*")
+
+
+LATEST_STATE_SNAPSHOT_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS recency
+           FROM topic_records WHERE key IS NOT NULL)
+SELECT topic, "partition", key, "offset", timezone('UTC', "timestamp") AS "timestamp", value
+FROM r WHERE recency = 1 AND value IS NOT NULL
+"""

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.operators.metrics import IngestReport
 from landfall.operators.ranges import bounded_broadcast, localize
 from landfall.operators.snapshot import snapshot_ranges
 from landfall.plans.batch_jobs import ingest_batch
@@ -160,23 +161,10 @@ def _under(root: str, path: str) -> str:
     return f"{root.rstrip('/')}/{path.lstrip('/')}"
 
 
-def run_configured_ingest(
-    spark: SparkSession,
-    tables_dir: str,
-    *,
-    as_of: dt.datetime | str | None = None,
-    root: str | None = None,
-) -> DataFrame:
-    """Validate all configured jobs, refuse the invalid ones, run the rest, return what they landed.
-
-    Batch jobs land their topic's snapshot at ``as_of`` (default now); stream
-    jobs drain every record of their topic and are stopped before this
-    returns.  Output and checkpoint folders are the configured ones, placed
-    under ``root``: by default a new folder under the session's checkpoint
-    directory, so trial runs touch nothing else; ``root="/"`` uses the
-    configured folders as they are.  Returns (job_name, value) per landed
-    payload.
-    """
+def _run_valid_jobs(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime | str | None, root: str | None
+) -> list[tuple[str, str, IngestReport]]:
+    """Run every job that breaks no rule; returns each one's name, output folder and report."""
     jobs = load(spark, tables_dir, "ingest_jobs")
     # Job settings are a small table: the refusals are computed once and reused.
     refused = localize(refused_jobs(spark, tables_dir))
@@ -187,7 +175,8 @@ def run_configured_ingest(
     runnable = jobs.join(refused.select("job_name"), "job_name", "left_anti").orderBy("job_name").collect()
     root = root or fresh_folder(spark, "configured-ingest")
 
-    def run_job(job) -> DataFrame:
+    def run_job(job) -> tuple[str, str, IngestReport]:
+        started = dt.datetime.now(dt.timezone.utc)
         output = _under(root, job.output_dir)
         source = archive(tables_dir, job.topic)
         if job.mode == "batch":
@@ -202,24 +191,64 @@ def run_configured_ingest(
                 drain=True,
                 max_records_per_batch=job.max_records_per_batch,
             )
-        log.info("ingest job %s landed into %s: %s", job.job_name, output, report)
-        return read_landed(spark, output).select(F.lit(job.job_name).alias("job_name"), "value")
+        log.info("ingest job %s started at %s, landed into %s: %s", job.job_name, started.isoformat(), output, report)
+        return job.job_name, output, report
 
     # Jobs are independent Spark jobs writing to separate folders; they run side by side.
     # Every future is awaited, so no stream is left running, and the first failure is raised.
-    landed: list[DataFrame] = []
-    if runnable:
-        with ThreadPoolExecutor(max_workers=min(len(runnable), MAX_CONCURRENT_JOBS)) as pool:
-            futures = [pool.submit(run_job, job) for job in runnable]
-            landed = [f.result() for f in futures]
-    if not landed:
-        return spark.createDataFrame([], "job_name string, value string")
-    result = landed[0]
-    for df in landed[1:]:
-        result = result.unionByName(df)
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(run_job, job) for job in runnable]
+        return [f.result() for f in futures]
+
+
+def run_configured_ingest(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    as_of: dt.datetime | str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Validate all configured jobs, refuse the invalid ones, run the rest, return what they landed.
+
+    Batch jobs land their topic's snapshot at ``as_of`` (default now); stream
+    jobs drain every record of their topic and are stopped before this
+    returns.  Output and checkpoint folders are the configured ones, placed
+    under ``root``: by default a new folder under the session's checkpoint
+    directory, so trial runs touch nothing else; ``root="/"`` uses the
+    configured folders as they are.  Returns (job_name, value) per landed
+    payload.
+    """
+    result = spark.createDataFrame([], "job_name string, value string")
+    for name, output, _ in _run_valid_jobs(spark, tables_dir, as_of, root):
+        result = result.unionByName(read_landed(spark, output).select(F.lit(name).alias("job_name"), "value"))
     return result
 
 
+def ingest_run_report(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    as_of: dt.datetime | str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Run the configured jobs as ``run_configured_ingest`` does and report on every one of them.
+
+    Refused jobs have ``ran`` false and no counts.  Start and elapsed time of
+    each job are logged.
+    """
+    rows = [
+        (name, True, report.records, report.tombstones, read_landed(spark, output).count(), report.payload_bytes)
+        for name, output, report in _run_valid_jobs(spark, tables_dir, as_of, root)
+    ]
+    ran = spark.createDataFrame(
+        rows, "job_name string, ran boolean, records long, tombstones long, landed_rows long, payload_bytes long"
+    )
+    jobs = load(spark, tables_dir, "ingest_jobs").select("job_name", "mode")
+    return jobs.join(F.broadcast(ran), "job_name", "left").select(
+        "job_name", "mode", F.coalesce("ran", F.lit(False)).alias("ran"), "records", "tombstones", "landed_rows", "payload_bytes"
+    )
+
+
 # What the runnable jobs land: batch jobs their topic's run-time snapshot, stream jobs every record.
 CONFIGURED_INGEST_LANDED_SQL = f"""
 WITH {RECORDS_CTE}, {snapshot_cte()}, {_CONFIG_RULES_CTE}, {_FOREIGN_CTE},
@@ -231,3 +260,22 @@ LEFT JOIN snap s ON s.topic = r.topic AND s."partition" = r."partition"
 WHERE r.value IS NOT NULL AND (ok.mode = 'stream'
    OR (r."offset" >= s.log_start_offset AND r."offset" < s.end_offset))
 """
+
+# Counts of the same jobs; a refused job has none.
+INGEST_RUN_REPORT_SQL = f"""
+WITH {RECORDS_CTE}, {snapshot_cte()}, {_CONFIG_RULES_CTE}, {_FOREIGN_CTE},
+ok AS (SELECT * FROM ingest_jobs WHERE job_name NOT IN (SELECT job_name FROM rules)
+                                  AND job_name NOT IN (SELECT job_name FROM foreign_ckpt)),
+c AS (SELECT ok.job_name, count(*) AS records, count(*) FILTER (WHERE r.value IS NULL) AS tombstones,
+             count(r.value) AS landed_rows, CAST(coalesce(sum(octet_length(r.value)), 0) AS BIGINT) AS payload_bytes
+      FROM ok JOIN records r ON r.topic = ok.topic
+      LEFT JOIN snap s ON s.topic = r.topic AND s."partition" = r."partition"
+      WHERE ok.mode = 'stream' OR (r."offset" >= s.log_start_offset AND r."offset" < s.end_offset)
+      GROUP BY ok.job_name)
+SELECT j.job_name, j.mode, ok.job_name IS NOT NULL AS ran,
+       CASE WHEN ok.job_name IS NOT NULL THEN coalesce(c.records, 0) END AS records,
+       CASE WHEN ok.job_name IS NOT NULL THEN coalesce(c.tombstones, 0) END AS tombstones,
+       CASE WHEN ok.job_name IS NOT NULL THEN coalesce(c.landed_rows, 0) END AS landed_rows,
+       CASE WHEN ok.job_name IS NOT NULL THEN coalesce(c.payload_bytes, 0) END AS payload_bytes
+FROM ingest_jobs j LEFT JOIN ok ON ok.job_name = j.job_name LEFT JOIN c ON c.job_name = j.job_name
+"""

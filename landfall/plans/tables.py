@@ -58,6 +58,16 @@ TABLE_SCHEMAS = {
             T.StructField("max_records_per_batch", T.LongType()),
         ]
     ),
+    "landed_files": T.StructType(
+        [
+            T.StructField("output_dir", T.StringType()),
+            T.StructField("file_name", T.StringType()),
+            T.StructField("committed", T.BooleanType()),
+            T.StructField("records", T.LongType()),
+            T.StructField("bytes", T.LongType()),
+            T.StructField("written_at", T.TimestampType()),
+        ]
+    ),
 }
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import fs
-from landfall.sources.envelope import ENVELOPE_SCHEMA, select_envelope
+from landfall.sources.envelope import ENVELOPE_SCHEMA, RECORD_KEY, select_envelope
 
 
 # Spark's file source skips files this much older than the newest one it has seen (7 days by default).
@@ -112,6 +112,25 @@ def write_archive(
     writer.parquet(path)
 
 
+def grow_archive(records: DataFrame, path: str) -> DataFrame:
+    """Add to the archive at ``path`` the records it does not hold yet, each once, and read it back.
+
+    The archive takes all topics and is created by the first run.  Runs may
+    overlap in what they are given, so a run that failed is simply repeated.
+    Only one run at a time may write an archive.
+    """
+    spark = records.sparkSession
+    new = records.select(*ENVELOPE_SCHEMA.fieldNames()).distinct()
+    if fs.exists(spark, path):
+        # Old records are compared by their key alone, within the offsets that arrived.
+        held = spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*RECORD_KEY)
+        bounds = records.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
+        new = new.join(held.where(F.col("offset").between(bounds.low, bounds.high)), list(RECORD_KEY), "left_anti")
+        new = new.select(*ENVELOPE_SCHEMA.fieldNames())
+    new.write.mode("append").parquet(path)
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+
+
 @dataclass(frozen=True)
 class BucketedArchive:
     """An archive kept as a catalog table bucketed and sorted by record key.

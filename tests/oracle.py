@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("topic_records", "partition_offsets", "stream_progress", "ingest_jobs")
+TABLES = ("topic_records", "partition_offsets", "stream_progress", "ingest_jobs", "landed_files")
 
 
 # DuckDB result types and the Spark types they stand for.
