@@ -19,7 +19,7 @@ filter instead, which Parquet can use to skip row groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,9 @@ BUCKET_WIDTHS = tuple(1 << k for k in range(8, 21, 2))
 # Largest number of bucketed range rows sent whole to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Largest size of a table sent whole to every task, by the lengths of its values.
+BROADCAST_BYTES = 64 << 20
+
 # Small tables up to this many rows are fetched once and used from that copy;
 # beyond it, rebuilding rows in Python costs more than recomputing the table.
 DEFAULT_LOCAL_ROWS = 5_000
@@ -82,19 +85,27 @@ def localize(df: DataFrame, max_rows: int = DEFAULT_LOCAL_ROWS) -> DataFrame:
     return df if fetched is None else fetched[1]
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: text and binary values by length, 16 for each column besides."""
+    sized = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    return sum((F.coalesce(F.octet_length(F.col(c)), F.lit(0)) for c in sized), F.lit(16 * len(df.columns)))
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows and ``BROADCAST_BYTES`` bytes.
 
     Up to ``DEFAULT_LOCAL_ROWS`` rows the fetched copy is broadcast; above that
-    a row count (of at most ``max_rows + 1`` rows) decides; beyond the limit
+    the rows and bytes (of at most ``max_rows + 1`` rows) decide; beyond the limit
     the DataFrame is returned unmarked and joins fall back to a shuffle.
     """
     local_limit = min(max_rows, DEFAULT_LOCAL_ROWS)
     fetched = _fetch(df, local_limit)
     if fetched is not None:
         return F.broadcast(fetched[1])
-    if max_rows > local_limit and df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    if max_rows > local_limit:
+        size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(df)).alias("bytes")).first()
+        if size["rows"] <= max_rows and (size["bytes"] or 0) <= BROADCAST_BYTES:
+            return F.broadcast(df)
     return df
 
 

@@ -210,3 +210,13 @@ def test_file_layout(spark, scratch):
         ("/o", 2, 21, 190, 10.5, 95.0, 11, 100, 1, 90),
         ("/o/", 1, 0, 0, 0.0, 0.0, 0, 0, 0, 0),
     }
+
+
+def test_broadcasts_are_bounded_by_bytes(spark, monkeypatch):
+    from landfall.operators import ranges
+
+    wide = spark.range(6_000).selectExpr("id", "repeat('x', 100) AS folder")
+    hinted = lambda: "broadcast" in ranges.bounded_broadcast(wide)._jdf.queryExecution().logical().toString().lower()
+    assert hinted()
+    monkeypatch.setattr(ranges, "BROADCAST_BYTES", 600_000)
+    assert not hinted()
