@@ -10,10 +10,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,29 +41,40 @@ class PieceEncoder:
 
     def __init__(self, path: str) -> None:
         self.model = SentencePieceProcessor(model_file=path)
-        # By part: its pieces (id, start, end), their number, and its bytes with the space after it.
-        self._parts: dict[str, tuple[bytes, int, int]] = {}
+        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        # Normalised characters in each piece; 0 if it spells a part of one.
+        self._widths = np.array([0 if self.model.is_byte(i) or self.model.is_unknown(i) else len(piece) for i, piece in enumerate(pieces)])
         # A text may be cut at a space if the normaliser keeps every space as it is
         # and no piece has one after another character.
-        pieces = (self.model.id_to_piece(i) for i in range(self.model.get_piece_size()))
-        self._widths = [0 if self.model.is_byte(i) or self.model.is_unknown(i) else len(self.model.id_to_piece(i)) for i in range(self.model.get_piece_size())]
         self._cuts = self.model.normalize("a  b ") == f"{SPACE}a{SPACE}{SPACE}b{SPACE}" and not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces)
-
-    def align(self, texts: list[str]) -> Iterator[tuple[list[int], list[int], list[int]]]:
-        """Ids, start bytes and end bytes of the pieces of each text."""
-        normals = self.model.normalize(texts, with_offsets=True)
-        for text, ids, (normal, origin) in zip(texts, self.model.encode(texts, num_threads=1), normals, strict=True):
-            if not text.isascii():
-                # Bytes before each original character, and so before each normalised one.
-                sizes = [0, *accumulate(len(c.encode()) for c in text)]
-                origin = [sizes[o] for o in origin]
-            widths = [self._widths[i] for i in ids]
-            if 0 in widths:
-                yield ids, *self._spelled(ids, widths, normal, origin)
-            else:
-                places = [0, *accumulate(widths)]
-                at = [origin[place] for place in places] if ids else [0]
-                yield ids, at[:-1], at[1:]
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start without parts: numbers by part, then by number its bytes, number of pieces and place of the first of them."""
+        self._parts: dict[str, int] = {}
+        self._sizes, self._counts, self._firsts = (np.zeros(0, np.int64) for _ in range(3))
+        self._pieces = np.zeros((3, 0), np.int32)
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids, start bytes and end bytes (as rows) of the pieces of all texts, and the number of pieces of each."""
+        normals, origins = zip(*self.model.normalize(texts, with_offsets=True), strict=True)
+        encoded = self.model.encode(texts, num_threads=1)
+        counts = np.fromiter(map(len, encoded), np.int64, len(texts))
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32, counts.sum())
+        # Bytes before each original character, and so before each normalised one and the end of its text.
+        before = _starts(_byte_sizes("".join(texts)))
+        chars = _starts(np.fromiter(map(len, texts), np.int64, len(texts)))[:-1]
+        lengths = np.fromiter(map(len, origins), np.int64, len(texts))
+        at = before[np.fromiter(chain.from_iterable(origins), np.int64, lengths.sum()) + np.repeat(chars, lengths)] - np.repeat(before[chars], lengths)
+        # Where each piece begins among the normalised characters.
+        widths, own, first = self._widths[ids], _starts(lengths)[:-1], _starts(counts)
+        passed = _starts(widths)
+        place = passed[:-1] + np.repeat(own - passed[first[:-1]], counts)
+        found = np.stack([ids, at[place], at[place + widths]]).astype(np.int32)
+        for n in np.unique(np.repeat(np.arange(len(texts)), counts)[widths == 0]):
+            span = slice(first[n], first[n + 1])
+            found[1:, span] = self._spelled(encoded[n], widths[span].tolist(), normals[n], at[own[n] : own[n] + lengths[n]].tolist())
+        return found, counts
 
     def _spelled(self, ids: list[int], widths: list[int], normal: str, at: list[int]) -> tuple[list[int], list[int]]:
         """Spans where some characters are spelled in bytes: each byte has its whole character's span."""
@@ -79,18 +89,23 @@ class PieceEncoder:
         return starts, ends
 
     def _learn(self, parts: list[str]) -> None:
-        for part, pieces in zip(parts, self.align(parts), strict=True):
-            flat = array("i", chain.from_iterable(zip(*pieces, strict=True)))
-            self._parts[part] = flat.tobytes(), len(pieces[0]), len(part.encode()) + 1
+        pieces, counts = self.align(parts)
+        self._parts.update(zip(parts, range(len(self._parts), len(self._parts) + len(parts)), strict=True))
+        self._sizes = np.append(self._sizes, np.fromiter((len(part.encode()) for part in parts), np.int64, len(parts)))
+        self._firsts = np.append(self._firsts, self._pieces.shape[1] + _starts(counts)[:-1])
+        self._counts = np.append(self._counts, counts)
+        self._pieces = np.append(self._pieces, pieces, axis=1)
 
     def encode(self, texts: list[str]) -> Iterator[Pieces]:
         """Pieces of whole texts, without begin and end ids."""
         if len(self._parts) > MOST_PARTS:
-            self._parts.clear()
+            self._forget()
         cut = [self._cut(text) for text in texts]
-        self._learn(list({part for parts in cut for part in parts} - self._parts.keys()))
+        new = list({part for parts in cut for part in parts} - self._parts.keys())
+        if new:
+            self._learn(new)
         for parts in cut:
-            yield self._join([self._parts[part] for part in parts])
+            yield self._join(np.fromiter(map(self._parts.__getitem__, parts), np.int64, len(parts)))
 
     def _cut(self, text: str) -> list[str]:
         """Parts that are encoded alone; the space at a cut is the one that the normaliser puts before the next part."""
@@ -99,18 +114,29 @@ class PieceEncoder:
         plain = "  " not in text and SPACE not in text and text[0] != " " and text[-1] != " "
         return text.split(" ") if plain else _SPACE_CUT.split(text)
 
-    @staticmethod
-    def _join(found: list[tuple[bytes, int, int]]) -> Pieces:
-        pieces, counts, sizes = zip(*found, strict=True)
-        ids, starts, ends = np.frombuffer(b"".join(pieces), np.int32).reshape(-1, 3).T
-        counts, sizes = np.array(counts), np.array(sizes)
-        before = np.repeat(np.cumsum(sizes) - sizes, counts)
+    def _join(self, parts: np.ndarray) -> Pieces:
+        """The pieces of known parts, one after the other with a space between them."""
+        counts = self._counts[parts]
+        first = _starts(counts)
+        ids, starts, ends = self._pieces[:, np.arange(first[-1]) + np.repeat(self._firsts[parts] - first[:-1], counts)]
+        before = np.repeat(_starts(self._sizes[parts] + 1)[:-1], counts)
         starts, ends = starts + before, ends + before
         # The first piece of every later part also covers the space before it.
-        starts[(np.cumsum(counts) - counts)[1:]] -= 1
+        starts[first[1:-1]] -= 1
         return ids, starts, ends
 
 
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    """Where each of several neighbours of these sizes begins, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes)])
+
+
+def _byte_sizes(text: str) -> np.ndarray:
+    """UTF-8 bytes of each character."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)
+
+
 @lru_cache(maxsize=2)
 def piece_encoder(path: str) -> PieceEncoder:
     """The encoder of the model file at ``path``; one per Python worker."""
