@@ -22,6 +22,9 @@ from landfall.sources.envelope import ENVELOPE_SCHEMA, RECORD_KEY, select_envelo
 # Spark's file source skips files this much older than the newest one it has seen (7 days by default).
 MAX_FILE_AGE = "36500d"
 
+# Archive files that one micro-batch takes unless the caller sets a bound: 1 TiB.
+BATCH_BYTES = 1 << 40
+
 
 @dataclass(frozen=True)
 class TopicArchive:
@@ -68,9 +71,11 @@ def stream_archive(
 ) -> DataFrame:
     """The archive's topic as an unbounded table: files present now and files added later.
 
-    Each micro-batch takes new files of the folder; ``max_files_per_trigger`` or
-    ``max_bytes_per_trigger`` bounds how many.  Files count as new however old
-    their modification time is, so restored or moved ones are read too.  Copies are kept; see ``landfall.operators.records``.
+    Each micro-batch takes new files of the folder, at most ``max_files_per_trigger``
+    files or else ``max_bytes_per_trigger`` bytes (default ``BATCH_BYTES``), so the
+    first run over a large archive commits its work piece by piece.  Files count as
+    new however old their modification time is, so restored or moved ones are read
+    too.  Copies are kept; see ``landfall.operators.records``.
     """
     folder, pattern = archive.folder_and_pattern()
     if pattern is not None and fs.is_dir(spark, archive.path):
@@ -80,6 +85,8 @@ def stream_archive(
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    elif max_bytes_per_trigger is None:
+        max_bytes_per_trigger = BATCH_BYTES
     if max_bytes_per_trigger is not None:
         reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     df = reader.parquet(folder)

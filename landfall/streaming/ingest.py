@@ -17,10 +17,11 @@ from __future__ import annotations
 import threading
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.payload import payload_text
@@ -34,6 +35,28 @@ POLL_SECONDS = 1.0
 # Micro-batches whose own metrics are kept; the totals count all of them.
 KEPT_BATCHES = 1_000
 
+# Dropping copies from a stream keeps one state entry per record.  This store
+# keeps them on disk; Spark's default one holds them all in executor memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on disk, unless the session names a store of its own.
+
+    A query takes the session's settings when it starts, and a checkpoint keeps
+    the store it began with.
+    """
+    if spark.conf.get(STATE_STORE, None) is not None:
+        yield
+        return
+    spark.conf.set(STATE_STORE, DISK_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
+
 
 class IngestStream:
     """A running streaming ingest query and the metrics of its micro-batches."""
@@ -165,7 +188,8 @@ def start_stream_sink(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return IngestStream(writer.start(output), name)
+    with state_on_disk(spark):
+        return IngestStream(writer.start(output), name)
 
 
 def start_ingest_stream(

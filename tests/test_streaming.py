@@ -15,7 +15,7 @@ from landfall.sinks.csv import read_landed, write_csv
 from landfall.sources.archive import TopicArchive
 from landfall.sources.envelope import ENVELOPE_SCHEMA
 from landfall.streaming.guard import OutputInUseError
-from landfall.streaming.ingest import drain_available, run_time_bounded, run_until_stopped
+from landfall.streaming.ingest import STATE_STORE, drain_available, run_time_bounded, run_until_stopped
 from tests.oracle import assert_same
 
 TS = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -279,3 +279,16 @@ def test_archive_with_bounded_files_caps_batches_without_restaging(spark, sf001,
     drain_available(stream)
     assert max(m["records"] for m in stream.batches.values()) <= 1000
     assert_same(read_landed(spark, f"{scratch}/out"), sf001, batch_jobs.LANDED_PAYLOADS_SQL)
+
+
+def test_copies_are_dropped_across_batches_bounded_by_bytes_with_state_on_disk(spark, scratch):
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    for start in (0, 4, 8):
+        envelopes(spark, [(0, i, b"b%d" % i) for i in range(start, start + 6)]).coalesce(1).write.mode("append").parquet(src)
+    stream = stream_jobs.start_topic_stream(spark, TopicArchive(src, "t"), out, ckpt, available_now=True, max_bytes_per_trigger=1)
+    report = drain_available(stream)
+    assert report.records == 14 and len(stream.batches) >= 3
+    assert sorted(r.value for r in read_landed(spark, out).collect()) == sorted(f"b{i}" for i in range(14))
+    kept = {os.path.splitext(name)[1] for _, _, names in os.walk(f"{ckpt.removeprefix('file:')}/state/0") for name in names if not name.startswith(".")}
+    assert kept & {".zip", ".changelog"} and ".delta" not in kept
+    assert spark.conf.get(STATE_STORE, None) is None
