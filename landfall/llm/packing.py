@@ -28,8 +28,8 @@ SEQUENCE_TOKENS = 2048
 #: Token that ends every document.
 END_ID = 1
 
-#: Documents packed together; each group leaves a few short sequences at its end.
-DOCUMENTS_PER_GROUP = 20_000
+#: Pieces packed together; each group leaves a few short sequences at its end.
+PIECES_PER_GROUP = 120_000
 
 PIECE_FIELDS = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
@@ -72,10 +72,11 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS)
     """
     if capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
-    groups = docs.count() // DOCUMENTS_PER_GROUP + 1
-    pieces = cut_pieces(docs, tokenizer_path, capacity).withColumn("group", F.pmod(F.xxhash64("doc_id", "doc_tokens"), F.lit(groups)))
+    # A number drawn for each piece and written with it deals long documents and repeated rows out to all groups.
+    pieces = stored(cut_pieces(docs, tokenizer_path, capacity).withColumn("draw", F.rand(0)), "pieces")
+    groups = pieces.count() // PIECES_PER_GROUP + 1
     alike = Window.partitionBy("group", "length")
-    ranked = stored(pieces, "pieces").select(
+    ranked = pieces.withColumn("group", F.floor(F.col("draw") * groups)).select(
         "*",
         (F.row_number().over(alike.orderBy("doc_id", "start", "ids_crc32", "doc_tokens")) - 1).alias("rank"),
         F.count("*").over(alike).alias("pieces"),
