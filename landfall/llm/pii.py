@@ -17,15 +17,18 @@ from landfall.llm.common import documents, text_of
 #: Lowest score of a reported span.
 LEAST_SCORE = 0.6
 
-#: Characters before a match in which its context words count.
+#: Characters on either side of a match in which its context words count.
 CONTEXT_CHARS = 60
 
+#: What lies between matches on consecutive lines.
+NEXT_LINE = r"^[^\n]*+\n[^\n]*+\z"
+
 #: Elements added up at once by ``_running_sums``.
 SUM_BLOCK = 256
 
 
 class Kind(NamedTuple):
-    """A kind of personal data. ``score`` holds without, ``near`` with a context word before the match."""
+    """A kind of personal data. ``score`` holds without, ``near`` with a context word near the match or its list."""
 
     name: str
     pattern: str
@@ -82,7 +85,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[ -]?[0-9])++", _card),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15)),
     Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban, 0.7, 1.0, r"(?i)iban|account|konto|cuenta|compte"),
-    Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"), 0.3, 0.9, r"(?i)\bssn\b|social security"),
+    Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"), 0.3, 0.9, r"(?i)\bssns?\b|social security"),
 )
 
 #: Kinds that are always reported.
@@ -105,6 +108,24 @@ def _running_sums(values: Column) -> Column:
     return let(blocks, sums)
 
 
+def _in_context(gaps: Column, words: str) -> Column:
+    """For each match between ``gaps``, whether a context word stands beside it or beside another one of its list.
+
+    Matches at most ``CONTEXT_CHARS`` apart or on consecutive lines form a list, so
+    that one heading counts for all of its numbers.
+    """
+
+    def sides(gap: Column, i: Column) -> Column:
+        left, right = (F.when(side(gap, F.lit(CONTEXT_CHARS)).rlike(words), "y").otherwise("n") for side in (F.left, F.right))
+        inner = (i > 0) & (i < F.size(gaps) - 1)
+        joins = inner & ((F.char_length(gap) <= CONTEXT_CHARS) | gap.rlike(NEXT_LINE))
+        return F.when(joins, F.greatest(left, right)).otherwise(F.concat_ws(" ", left, right))
+
+    # One letter for each gap beside a match: a list of n matches has n + 1.
+    lists = F.split(F.array_join(F.transform(gaps, sides), ""), " ")
+    return F.flatten(F.transform(lists, lambda found: F.array_repeat(F.contains(found, F.lit("y")), F.length(found) - 1)))
+
+
 def _spans(text: Column, kind: Kind, order: int) -> Column:
     """Confirmed matches of one kind as (start, kind_order, end, score)."""
 
@@ -112,15 +133,15 @@ def _spans(text: Column, kind: Kind, order: int) -> Column:
         def between(gaps: Column) -> Column:
             steps = F.transform(matches, lambda m, i: F.char_length(gaps[i]) + F.when(i > 0, F.char_length(matches[F.greatest(i - 1, F.lit(0))])).otherwise(0))
 
-            def spans(starts: Column) -> Column:
+            def spans(starts: Column, near: Column) -> Column:
                 def span(match: Column, i: Column) -> Column:
-                    near = F.right(gaps[i], F.lit(CONTEXT_CHARS)).rlike(kind.words) if kind.words else F.lit(True)
-                    score = F.when(~kind.valid(match), 0.0).when(near, kind.near).otherwise(kind.score)
+                    score = F.when(~kind.valid(match), 0.0).when(near[i], kind.near).otherwise(kind.score)
                     return F.struct(starts[i].alias("start"), F.lit(order).alias("kind"), (starts[i] + F.char_length(match)).alias("end"), score.alias("score"))
 
                 return F.filter(F.transform(matches, span), lambda s: s["score"] >= LEAST_SCORE)
 
-            return let(steps, lambda found: let(_running_sums(found), spans))
+            context = _in_context(gaps, kind.words) if kind.words else F.transform(matches, lambda _: F.lit(True))
+            return let(steps, lambda found: let(_running_sums(found), lambda starts: let(context, lambda near: spans(starts, near))))
 
         none = F.array().cast("array<struct<start:int,kind:int,end:int,score:double>>")
         return F.when(F.size(matches) == 0, none).otherwise(let(F.split(text, kind.pattern, -1), between))

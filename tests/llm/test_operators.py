@@ -117,6 +117,21 @@ def test_checksums_and_context_decide_on_personal_data(spark):
     assert found == [("email", "a@b.org"), ("iban", "DE89 3704 0044 0532 0130 00"), ("ssn", "123-45-6789")]
 
 
+def personal(spark, texts: list[str]) -> list[list[str]]:
+    rows = pii.find_pii(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    return [[texts[row.doc_id][s.start : s.end] for s in row.spans] for row in sorted(rows)]
+
+
+def test_one_context_word_counts_for_a_whole_list(spark):
+    # All numbers are made up.
+    numbers = [f"{i}-45-6789" for i in range(123, 153)]
+    people = "".join(f"\n{'some name and street ' * 4}| {number}" for number in numbers)
+    texts = ["SSN: " + ", ".join(numbers), f"{numbers[0]} (SSN)", ", ".join(numbers) + " are SSNs", f"name | ssn\n{numbers[0]}{people}"]
+    assert personal(spark, texts) == [numbers, numbers[:1], numbers, [numbers[0], *numbers]]
+    far = "x" * 80
+    assert personal(spark, [f"{numbers[0]} {far} ssn {far} {numbers[1]}", f"{numbers[0]}, {numbers[1]}", f"{numbers[0]} {far} {numbers[1]} ssn"]) == [[], [], numbers[1:2]]
+
+
 def test_tagger_finds_secrets_that_no_pattern_does():
     draw = random.Random(1)
     secret = lambda: "".join(draw.choice("0123456789abcdefghijkLMNOPQ") for _ in range(30))  # made up
