@@ -28,7 +28,12 @@ SUM_BLOCK = 256
 
 
 class Kind(NamedTuple):
-    """A kind of personal data. ``score`` holds without, ``near`` with a context word near the match or its list."""
+    """A kind of personal data. ``score`` holds without, ``near`` with a context word near the match or its list.
+
+    With ``head``, a match is group 1 of the pattern, and only its first ``head``
+    characters are used up, so that the next match may start inside it.  ``part`` gives
+    the part of a match that is reported.
+    """
 
     name: str
     pattern: str
@@ -36,6 +41,8 @@ class Kind(NamedTuple):
     score: float = 1.0
     near: float = 1.0
     words: str = ""
+    head: int = 0
+    part: Callable[[Column], Column] = lambda match: match
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -76,6 +83,16 @@ def _iban(match: Column) -> Column:
     return let(F.replace(match, F.lit(" "), F.lit("")), lambda code: F.length(code).between(15, 34) & mod97(code))
 
 
+def _account(match: Column) -> Column:
+    """The longest valid account number that a match starts with, as words may follow it; else its first four characters."""
+
+    def longest(groups: Column) -> Column:
+        starts = F.transform(F.sequence(F.size(groups), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(groups, F.lit(1), n), " "))
+        return F.coalesce(F.get(F.filter(starts, _iban), F.lit(0)), F.left(match, F.lit(4)))
+
+    return let(F.split(match, " "), longest)
+
+
 # A match may start where the last one ended or where no character of its first part
 # stands before it: elsewhere it would have started earlier.  This keeps long runs
 # linear, as possessive quantifiers do.
@@ -84,7 +101,7 @@ KINDS = (
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", lambda m: m.rlike(r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])?(?:\.|$)){4}$")),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", _card),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15)),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban, 0.7, 1.0, r"(?i)iban|account|konto|cuenta|compte"),
+    Kind("iban", r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b))[A-Z0-9]{4}", _iban, 0.7, 1.0, r"(?i)iban|account|konto|cuenta|compte", 4, _account),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"), 0.3, 0.9, r"(?i)\bssns?\b|social security"),
 )
 
@@ -131,7 +148,10 @@ def _spans(text: Column, kind: Kind, order: int) -> Column:
 
     def place(matches: Column) -> Column:
         def between(gaps: Column) -> Column:
-            steps = F.transform(matches, lambda m, i: F.char_length(gaps[i]) + F.when(i > 0, F.char_length(matches[F.greatest(i - 1, F.lit(0))])).otherwise(0))
+            last = lambda i: F.char_length(matches[F.greatest(i - 1, F.lit(0))])
+            steps = F.transform(matches, lambda m, i: F.char_length(gaps[i]) + F.when(i > 0, F.lit(kind.head) if kind.head else last(i)).otherwise(0))
+            # A gap after a match that was not used up begins with the rest of it.
+            beside = F.transform(gaps, lambda gap, i: F.when(i > 0, F.substring(gap, last(i) - kind.head + 1, F.char_length(gap))).otherwise(gap)) if kind.head else gaps
 
             def spans(starts: Column, near: Column) -> Column:
                 def span(match: Column, i: Column) -> Column:
@@ -140,13 +160,14 @@ def _spans(text: Column, kind: Kind, order: int) -> Column:
 
                 return F.filter(F.transform(matches, span), lambda s: s["score"] >= LEAST_SCORE)
 
-            context = _in_context(gaps, kind.words) if kind.words else F.transform(matches, lambda _: F.lit(True))
+            context = let(beside, lambda gaps: _in_context(gaps, kind.words)) if kind.words else F.transform(matches, lambda _: F.lit(True))
             return let(steps, lambda found: let(_running_sums(found), lambda starts: let(context, lambda near: spans(starts, near))))
 
         none = F.array().cast("array<struct<start:int,kind:int,end:int,score:double>>")
         return F.when(F.size(matches) == 0, none).otherwise(let(F.split(text, kind.pattern, -1), between))
 
-    return let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), place)
+    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.head else 0))
+    return let(F.transform(found, kind.part), place)
 
 
 def find_pii(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:

@@ -132,6 +132,16 @@ def test_one_context_word_counts_for_a_whole_list(spark):
     assert personal(spark, [f"{numbers[0]} {far} ssn {far} {numbers[1]}", f"{numbers[0]}, {numbers[1]}", f"{numbers[0]} {far} {numbers[1]} ssn"]) == [[], [], numbers[1:2]]
 
 
+def test_account_numbers_end_before_the_words_after_them(spark):
+    # Published example numbers.
+    es, at, gb, be = "ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "GB82 WEST 1234 5698 7654 32", "BE68539007547034"
+    texts = [f"IBAN {es} BIC CAIXESBB", f"IBAN {at} BIC X", f"{es} {gb} {at} {be} {es}", f"REF AB12 {es} {be} EUR", f"AB12 3456 7890 {be[:-1]}5 BIC"]
+    assert personal(spark, texts) == [[es], [at], [es, gb, at, be, es], [es, be], []]
+    # The word counts after the number, though other words were tried as part of it.
+    scores = pii.find_pii(spark.createDataFrame([(1, f"{es} BIC X account"), (2, f"{es} IBAN"), (3, es), (4, f"AB12 3456 7890 IBAN {es}")], "doc_id int, text string")).collect()
+    assert [[s.score for s in row.spans] for row in sorted(scores)] == [[1.0], [1.0], [0.7], [1.0]]
+
+
 def test_tagger_finds_secrets_that_no_pattern_does():
     draw = random.Random(1)
     secret = lambda: "".join(draw.choice("0123456789abcdefghijkLMNOPQ") for _ in range(30))  # made up
