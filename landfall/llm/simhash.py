@@ -128,11 +128,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bi
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: the one with the smallest doc_id.
 
-    Rows that repeat the doc_id of a dropped row go with it; a group without any doc_id stays.
+    Rows without a doc_id come last, and a hash of the whole row decides between equal
+    ids.  Both together tell rows apart; of rows alike in every column one stays.
     """
-    marked = near_duplicates(docs, shingle_words, most_bits)
-    dropped = marked.filter(F.coalesce(F.col("doc_id") != F.col("component_id"), F.lit(False))).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("*").alias("row"))
+    marked = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words, most_bits)
+    counted = marked.groupBy(F.col("doc_id").alias("key"), (F.col("doc_id") == F.col("component_id")).alias("stays")).count()
+    several = stored(counted.filter("NOT stays OR count > 1").select("key", "stays"), "near-copies")
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    alike = rows.join(several.filter("stays"), "key", "left_semi").groupBy("key").agg(F.first("row").alias("row"))
+    return rows.join(several, "key", "left_anti").select("row.*").unionByName(alike.select("row.*"))
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

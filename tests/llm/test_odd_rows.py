@@ -66,6 +66,13 @@ def test_one_row_stays_for_each_text(docs):
     assert sorted((str(i), t and t[:12]) for i, t in kept) == sorted([("2", None), ("None", "no id"), ("4", LONG[:12]), ("5", "one  two thr"), ("6", "password: hu")])
 
 
+def test_one_row_stays_for_each_group_of_near_duplicates(spark):
+    near, other, third = "one two three four", "some other words here", "and a third text"
+    rows = [(1, near), (2, near), (2, other), (None, near), (None, third), (None, third), (3, "clean text of its own"), (3, "another one, as clean"), (4, None), (4, None)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], rows[2], rows[4], *rows[6:9]]))
+
+
 def test_packing_odd_rows(docs):
     packed = packing.pack(docs, BPE)
     assert packed.agg(F.sum("length")).first()[0] == token_counts.count_tokens(docs, BPE).agg(F.sum("n_tokens")).first()[0] + len(ROWS)
