@@ -122,35 +122,47 @@ def fingerprint(cells: Column) -> Column:
 
 
 def with_next(docs: DataFrame) -> DataFrame:
-    """doc_id and text of every row with ``next_text``, that of the next row by doc_id (after the last: the first).
+    """doc_id and text of every row, dealt out to ranges in which ``in_order`` finds the next row (after the last: the first).
 
-    Rows are ordered within ranges of doc_id.  The first rows of a range also visit
-    the range before it, as ``visitor``, so that its last row finds its neighbour.
+    Rows are ordered within ranges of doc_id, those without one after them within
+    ranges of ``mixed``, a hash of their text.  The first rows of a range also visit the
+    range before it, as ``visitor``, so that its last row finds its neighbour.
     """
-    rows = docs.select("doc_id", text_of().alias("text"))
+    # Percentiles are computed as doubles, which hold 53 bits exactly.
+    mixed = F.when(F.col("doc_id").isNull(), F.shiftright(F.xxhash64("text"), 11))
+    rows = docs.select("doc_id", text_of().alias("text")).select("*", mixed.alias("mixed"))
     ranges = min(MOST_RANGES, docs.count() // RANGE_ROWS + 1)
     steps = [i / ranges for i in range(1, ranges)]
-    cuts = F.percentile_approx("doc_id", steps, 10 * MOST_RANGES) if steps else F.array().cast("array<bigint>")
+    cuts = lambda column: F.percentile_approx(column, steps, 10 * MOST_RANGES) if steps else F.array().cast("array<bigint>")
     # One value for each range reaches the driver.
-    found = rows.agg(F.min("doc_id").alias("first"), cuts.alias("cuts")).first()
-    first, starts = found["first"], sorted(set(found["cuts"] or []) - {found["first"]})
-    bounds = F.lit(starts) if starts else F.array().cast("array<bigint>")
-    halves = F.sequence(F.lit(len(starts).bit_length()), F.lit(0), F.lit(-1))
-
-    def closer(low: Column, bit: Column) -> Column:
-        high = low + F.pow(F.lit(2), bit).cast("int")
-        return F.when((high <= len(starts)) & (F.get(bounds, high - 1) <= F.col("doc_id")), high).otherwise(low)
-
-    home = F.coalesce(F.aggregate(halves, F.lit(0), closer), F.lit(0))
-    visits = F.when(F.col("doc_id").eqNullSafe(F.lit(first)), F.lit(len(starts))).when(F.array_contains(bounds, F.col("doc_id")), home - 1)
+    both = ("doc_id", "mixed")
+    found = rows.agg(*(F.struct(F.min(column).alias("first"), cuts(column).alias("cuts")).alias(column) for column in both)).first()
+    starts = [sorted({found[column]["first"], *(found[column]["cuts"] or [])} - {None}) for column in both]
+    last = len(starts[0]) + len(starts[1]) - 1
+
+    def range_of(column: str, starts: list, before: int) -> tuple[Column, Column]:
+        """The range of a row, after ``before`` others, and the one it visits."""
+        value, bounds = F.col(column), F.lit(starts) if starts else F.array().cast("array<bigint>")
+        halves = F.sequence(F.lit(len(starts).bit_length()), F.lit(0), F.lit(-1))
+
+        def closer(low: Column, bit: Column) -> Column:
+            high = low + F.pow(F.lit(2), bit).cast("int")
+            return F.when((high <= len(starts)) & (F.get(bounds, high - 1) <= value), high).otherwise(low)
+
+        home = F.aggregate(halves, F.lit(0), closer) + (before - 1)
+        # The first range of all follows the last one.
+        return home, F.when(F.array_contains(bounds, value), F.when(home == 0, F.lit(last)).otherwise(home - 1))
+
+    named, unnamed = range_of("doc_id", starts[0], 0), range_of("mixed", starts[1], len(starts[0]))
+    home, visits = (F.when(F.col("doc_id").isNotNull(), one).otherwise(other) for one, other in zip(named, unnamed, strict=True))
     stay = F.struct(home.alias("range"), F.lit(False).alias("visitor"))
     dealt = rows.select("*", F.explode(F.filter(F.array(stay, F.struct(visits.alias("range"), F.lit(True).alias("visitor"))), lambda s: s["range"].isNotNull())).alias("at"))
-    return dealt.select("doc_id", "text", "at.range", "at.visitor")
+    return dealt.select("doc_id", "text", "mixed", "at.range", "at.visitor")
 
 
 def in_order() -> Window:
     """Rows of a range by doc_id, visitors last."""
-    return Window.partitionBy("range").orderBy("visitor", F.col("doc_id").asc_nulls_last(), "text")
+    return Window.partitionBy("range").orderBy("visitor", F.col("doc_id").asc_nulls_last(), "mixed", "text")
 
 
 def compare_versions(docs: DataFrame) -> DataFrame:
@@ -159,14 +171,14 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited and near_next, the likeness to the edited and to the next text.  A NULL
     text counts as empty; rows with equal doc_id follow each other by text, rows without
-    one come last; a single row is its own next.
+    one come last, by a hash of their text; a single row is its own next.
     """
     order = in_order()
     sketched = lambda text: let(digests(text), lambda items: F.struct(items.alias("items"), sketch(items).alias("cells")))
     rows = with_next(docs).select("*", F.lead("text").over(order).alias("next_text"), F.char_length("text").cast("long").alias("n_chars"))
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
     edited = F.concat(F.left("text", F.col("n_chars").cast("int") - quarter), F.left("next_text", quarter))
-    rows = rows.select("doc_id", "text", "range", "visitor", "n_chars", edited.alias("edited"), sketched(F.col("text")).alias("own"))
+    rows = rows.select("doc_id", "text", "mixed", "range", "visitor", "n_chars", edited.alias("edited"), sketched(F.col("text")).alias("own"))
     rows = rows.select("*", F.lead("own").over(order).alias("next")).filter(~F.col("visitor"))
     rows = rows.select("*", sketched(F.col("edited")).alias("new"))
     return rows.select(

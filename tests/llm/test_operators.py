@@ -7,10 +7,12 @@ import random
 import re
 import zlib
 from array import array
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -109,6 +111,25 @@ def test_sketches_recover_what_versions_have_apart(spark):
             assert near == pytest.approx(len(a & b) / len(a | b))
 
 
+@pytest.mark.parametrize("named", [40, 0])
+def test_next_text_does_not_depend_on_the_number_of_ranges(spark, monkeypatch, named):
+    rows = [(i if i < named else None, f"text {i}") for i in range(70)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = []
+    for range_rows in (1000, 7):
+        monkeypatch.setattr(fingerprints, "RANGE_ROWS", range_rows)
+        dealt = fingerprints.with_next(docs).select("*", F.lead("text").over(fingerprints.in_order()).alias("after")).filter("NOT visitor").collect()
+        assert len(dealt) == len(rows)
+        assert range_rows == 1000 or max(Counter(row.range for row in dealt).values()) < 20
+        found.append({row.text: row.after for row in dealt})
+    after, text, seen = found[0], "text 0", []
+    for _ in rows:
+        seen.append(text)
+        text = after[text]
+    assert found[0] == found[1] and text == "text 0" and len(set(seen)) == len(rows)
+    assert seen[:named] == [text for _, text in rows[:named]]
+
+
 def test_checksums_and_context_decide_on_personal_data(spark):
     # Numbers and addresses are made up; the card and account numbers are published test numbers.
     text = "😀 a@b.org 4111 1111 1111 1111 4111 1111 1111 1112, DE89 3704 0044 0532 0130 00; ssn 123-45-6789 " + "x" * 80 + " 123-45-6789"
