@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.llm import exact_copies, fingerprints, packing, pieces, pii, quality, secrets, shards, simhash, token_counts
+from landfall.llm import exact_copies, fingerprints, host_rules, packing, periodic_runs, pieces, pii, quality, secrets, shards, simhash, token_counts
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 BPE, PIECES = os.path.join(TOKENIZERS, token_counts.TOKENIZER_FILE), os.path.join(TOKENIZERS, pieces.MODEL_FILE)
@@ -40,6 +40,8 @@ PER_ROW = {
     "shards": lambda d: shards.assign_shards(d, [1.0, 2.0]),
     "pii": pii.find_pii,
     "simhash": simhash.near_duplicates,
+    "judged": host_rules.judge,
+    "runs": periodic_runs.describe_runs,
 }
 
 
