@@ -10,6 +10,8 @@ it before returning, then reads the landed folder back.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall import fs
@@ -105,22 +107,46 @@ def ingest_stream(
     return run_time_bounded(stream, wait_s)
 
 
-def start_staging(
-    spark: SparkSession, source: TopicArchive, staging_dir: str, records_per_file: int, *, available_now: bool
-) -> IngestStream:
-    """Stream the topic's archived records into files of at most ``records_per_file`` records.
+def start_staging(spark: SparkSession, source: TopicArchive, lane: Lane, *, available_now: bool) -> IngestStream:
+    """Stream the topic's archived records into the lane's files of bounded length.
 
-    The staging folder has a checkpoint of its own, so an interrupted run resumes
-    and files archived later are staged by the next run.
+    Each lane has a checkpoint of its own, so an interrupted run resumes and files archived
+    later are staged by the next run.  Files appear once complete; a micro-batch staged
+    twice after an interruption leaves copies, which the landing stream drops.
     """
-    return start_stream_sink(
-        stream_archive(spark, source),
-        staging_dir,
-        f"{staging_dir.rstrip('/')}-checkpoint",
-        fmt="parquet",
-        options={"maxRecordsPerFile": str(records_per_file)},
-        available_now=available_now,
-    )
+
+    def write(rows: DataFrame, _: int) -> None:
+        rows.write.mode("append").option("maxRecordsPerFile", lane.records_per_file).parquet(lane.folder)
+
+    writer = stream_archive(spark, source).writeStream.foreachBatch(write).option("checkpointLocation", lane.checkpoint)
+    return IngestStream((writer.trigger(availableNow=True) if available_now else writer).start(), "staging")
+
+
+@dataclass(frozen=True)
+class Lane:
+    """A folder of staged records, whose name says how many each of its files holds at most."""
+
+    staging_dir: str
+    number: int
+    records_per_file: int
+
+    @property
+    def folder(self) -> str:
+        return f"{self.staging_dir}/lane-{self.number:04d}-{self.records_per_file}"
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.staging_dir}/checkpoint-{self.number:04d}"
+
+    def archive(self, source: TopicArchive) -> TopicArchive:
+        """The lane as a source; a pattern for a path lets a stream replay files it planned elsewhere."""
+        return TopicArchive(f"{self.staging_dir}/lane-{self.number:04d}-*", source.topic, records_per_file=self.records_per_file)
+
+
+def latest_lane(spark: SparkSession, staging_dir: str) -> Lane | None:
+    """The lane that runs with this staging folder read last, if any was staged."""
+    found = [name.split("-") for name in fs.list_names(spark, staging_dir) if name.startswith("lane-")]
+    return max((Lane(staging_dir, int(name[1]), int(name[2])) for name in found), key=lambda lane: lane.number, default=None)
 
 
 def start_capped_stream(
@@ -137,21 +163,36 @@ def start_capped_stream(
 ) -> IngestStream:
     """Start the topic-to-CSV stream with at most so many offsets per micro-batch (None: no cap).
 
-    An archive of files of unknown size is staged first (default: next to the
-    checkpoint), and goes on being staged while the stream runs.  A checkpoint
-    keeps to its first choice between a staged and a direct read.
+    Every run may have another cap, or none.  An archive whose files may hold more is staged
+    first (default: next to the checkpoint) into files of bounded length, and goes on
+    being staged while the stream runs.  Later runs keep reading that lane as long as its
+    files fit their cap; a much lower one starts a new lane.  The state that drops
+    copies also drops what was landed before a stream changed lanes, so only a
+    stream without it, from an archive without copies, cannot begin to be staged.
     """
-    staged = staging_dir or f"{checkpoint.rstrip('/')}-staged"
-    if isinstance(source, TopicArchive) and checkpoint_batches(spark, checkpoint):
-        if fs.exists(spark, staged) != (max_records_per_batch is not None and not _known_cap(source, max_records_per_batch)):
+    if max_records_per_batch is not None and max_records_per_batch <= 0:
+        raise ValueError("max_records_per_batch must be positive")
+    lane, files = None, None
+    if isinstance(source, KafkaTopic):
+        source = replace(source, max_offsets_per_trigger=max_records_per_batch) if max_records_per_batch else source
+    else:
+        if isinstance(source, BucketedArchive):
+            source = TopicArchive(source.path, source.topic, may_repeat=source.may_repeat)
+        lane = lane_for(spark, source, max_records_per_batch, (staging_dir or f"{checkpoint}-staged").rstrip("/"))
+        if lane and checkpoint_batches(spark, checkpoint) and not fs.exists(spark, f"{checkpoint}/state"):
             raise ValueError(
-                f"checkpoint {checkpoint} was started {'with' if fs.exists(spark, staged) else 'without'} a cap on records "
-                "per micro-batch that needs staging; go on like that or use a new checkpoint and output"
+                f"checkpoint {checkpoint} was started on an archive without copies and keeps no list of landed records, so its "
+                f"micro-batches can only be capped by whole files; use a cap of at least {source.records_per_file or 'a file'} records"
             )
-    capped, files = capped_source(spark, source, max_records_per_batch, staged)
+    read = source
+    if lane:
+        drain_available(start_staging(spark, source, lane, available_now=True))
+        read = lane.archive(source)
+    if max_records_per_batch is not None and isinstance(read, TopicArchive):
+        files = max_records_per_batch // read.records_per_file
     stream = start_topic_stream(
         spark,
-        capped,
+        read,
         output,
         checkpoint,
         available_now=available_now,
@@ -159,43 +200,24 @@ def start_capped_stream(
         keep_whitespace=keep_whitespace,
         query_name=query_name,
     )
-    if not available_now and isinstance(capped, TopicArchive) and capped.path == staged:
+    if lane and not available_now:
         try:
-            stream.feeds.append(start_staging(spark, source, staged, capped.records_per_file, available_now=False).query)
+            stream.feeds.append(start_staging(spark, source, lane, available_now=False).query)
         except BaseException:
             stream.stop()
             raise
     return stream
 
 
-def _known_cap(source: TopicSource, max_records_per_batch: int) -> bool:
-    """Whether whole files of the source are known to fit a micro-batch."""
-    per_file = getattr(source, "records_per_file", None)
-    return per_file is not None and 0 < per_file <= max_records_per_batch
-
-
-def capped_source(
-    spark: SparkSession, source: TopicSource, max_records_per_batch: int | None, staging_dir: str
-) -> tuple[TopicSource, int | None]:
-    """A source whose micro-batches hold at most ``max_records_per_batch`` offsets, and its files per trigger."""
-    if max_records_per_batch is None:
-        return source, None
-    if max_records_per_batch <= 0:
-        raise ValueError("max_records_per_batch must be positive")
-    if isinstance(source, KafkaTopic):
-        from dataclasses import replace
-
-        return replace(source, max_offsets_per_trigger=max_records_per_batch), None
-    if _known_cap(source, max_records_per_batch):
-        # Files already hold a known number of records: take as many whole files as fit.
-        return source, max_records_per_batch // source.records_per_file
+def lane_for(spark: SparkSession, source: TopicArchive, max_records_per_batch: int | None, staging_dir: str) -> Lane | None:
+    """The lane a run with this cap reads, or None if it reads the archive itself."""
+    lane = latest_lane(spark, staging_dir)
+    if max_records_per_batch is None or (lane and lane.records_per_file <= max_records_per_batch):
+        return lane
+    if lane is None and source.records_per_file and source.records_per_file <= max_records_per_batch:
+        return None
     # Several files to a micro-batch give it as many tasks.
-    per_file = -(-max_records_per_batch // FILES_PER_BATCH)
-    if isinstance(source, BucketedArchive):
-        source = TopicArchive(source.path, source.topic, may_repeat=source.may_repeat)
-    drain_available(start_staging(spark, source, staging_dir, per_file, available_now=True))
-    staged = TopicArchive(staging_dir, source.topic, may_repeat=source.may_repeat, records_per_file=per_file)
-    return staged, max_records_per_batch // per_file
+    return Lane(staging_dir, lane.number + 1 if lane else 1, -(-max_records_per_batch // FILES_PER_BATCH))
 
 
 def _folders(spark: SparkSession, label: str, output: str | None, checkpoint: str | None) -> tuple[str, str]:

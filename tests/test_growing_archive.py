@@ -31,8 +31,66 @@ def test_capped_stream_lands_records_archived_after_a_run(spark, scratch):
     add(spark, source.path, 5, 8)
     assert run().records == 3
     assert landed(spark, f"{scratch}/out") == [f"v{i}" for i in range(8)]
-    with pytest.raises(ValueError, match="with a cap"):
-        stream_jobs.ingest_stream(spark, source, f"{scratch}/out", f"{scratch}/ckpt", drain=True)
+
+
+def drain(spark, source: TopicArchive, scratch: str, cap: int | None) -> list[int]:
+    """Records read by each micro-batch of a run with this cap, copies included."""
+    stream = stream_jobs.start_capped_stream(spark, source, f"{scratch}/out", f"{scratch}/ckpt", cap, available_now=True)
+    drain_available(stream)
+    return [progress.numInputRows for progress in stream.query.recentProgress if progress.numInputRows]
+
+
+def test_every_run_may_have_another_cap(spark, scratch):
+    source = TopicArchive(f"{scratch}/src", "t")
+    for n, cap in enumerate([None, 64, 2, 500, None, 33, 64]):
+        add(spark, source.path, 40 * n, 40 * n + 45)
+        sizes = drain(spark, source, scratch, cap)
+        assert sizes and max(sizes) <= (cap or 1000)
+        assert landed(spark, f"{scratch}/out") == sorted(f"v{i}" for i in range(40 * n + 45))
+
+
+@pytest.mark.parametrize("caps", [[None, None, 3], [1, 100], [200, None]])
+def test_a_run_stopped_after_staging_binds_no_later_run(spark, scratch, monkeypatch, caps):
+    source = TopicArchive(f"{scratch}/src", "t")
+    add(spark, source.path, 0, 112)
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(stream_jobs, "start_topic_stream", stop)
+        drain(spark, source, scratch, 100)
+    for cap in caps:
+        sizes = drain(spark, source, scratch, cap)
+        assert max(sizes, default=0) <= (cap or 1000)
+    assert landed(spark, f"{scratch}/out") == sorted(f"v{i}" for i in range(112))
+
+
+def test_a_planned_batch_is_replayed_after_the_cap_changed(spark, scratch):
+    source = TopicArchive(f"{scratch}/src", "t")
+    for cap in (None, 50, 2):
+        n = len(os.listdir(source.path.removeprefix("file:"))) if os.path.exists(source.path.removeprefix("file:")) else 0
+        add(spark, source.path, 100 * n, 100 * n + 20)
+        drain(spark, source, scratch, cap)
+        # The last commit is lost, as if the run had been stopped before it.
+        commits = f"{scratch}/ckpt/commits".removeprefix("file:")
+        last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+        for name in (f"{last}", f".{last}.crc"):
+            if os.path.exists(f"{commits}/{name}"):
+                os.remove(f"{commits}/{name}")
+    drain(spark, source, scratch, None)
+    rows = landed(spark, f"{scratch}/out")
+    assert len(rows) == len(set(rows)) == 60
+
+
+def test_a_stream_without_a_list_of_landed_records_is_capped_by_whole_files(spark, scratch):
+    source = TopicArchive(f"{scratch}/src", "t", may_repeat=False, records_per_file=5)
+    add(spark, source.path, 0, 5)
+    drain(spark, source, scratch, None)
+    add(spark, source.path, 5, 10)
+    with pytest.raises(ValueError, match="at least 5 records"):
+        drain(spark, source, scratch, 4)
+    assert drain(spark, source, scratch, 9) == [5]
 
 
 def test_interrupted_staging_is_completed(spark, scratch):

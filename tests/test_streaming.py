@@ -10,6 +10,7 @@ import threading
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from landfall import fs
 from landfall.plans import batch_jobs, stream_jobs
 from landfall.sinks.csv import read_landed, write_csv
 from landfall.sources.archive import TopicArchive
@@ -64,10 +65,7 @@ def test_topic_scan_stream_keeps_envelopes(spark, sf001):
 
 def test_bounded_batches_respect_the_cap(spark, sf001, scratch):
     source = TopicArchive(f"{sf001}/topic_records.parquet", "device-telemetry")
-    capped, files = stream_jobs.capped_source(spark, source, 700, f"{scratch}/staged")
-    stream = stream_jobs.start_topic_stream(
-        spark, capped, f"{scratch}/out", f"{scratch}/ckpt", available_now=True, max_files_per_trigger=files
-    )
+    stream = stream_jobs.start_capped_stream(spark, source, f"{scratch}/out", f"{scratch}/ckpt", 700, available_now=True)
     drain_available(stream)
     sizes = [m["records"] for m in stream.batches.values()]
     assert len(sizes) > 1 and max(sizes) <= 700
@@ -271,12 +269,11 @@ def test_archive_with_bounded_files_caps_batches_without_restaging(spark, sf001,
 
     write_archive(load(spark, sf001, "topic_records"), f"{scratch}/arch", max_records_per_file=300)
     source = TopicArchive(f"{scratch}/arch", "device-telemetry", records_per_file=300)
-    capped, files = stream_jobs.capped_source(spark, source, 1000, f"{scratch}/never-staged")
-    assert capped is source and files == 3
-    stream = stream_jobs.start_topic_stream(
-        spark, capped, f"{scratch}/out", f"{scratch}/ckpt", available_now=True, max_files_per_trigger=files
+    stream = stream_jobs.start_capped_stream(
+        spark, source, f"{scratch}/out", f"{scratch}/ckpt", 1000, staging_dir=f"{scratch}/never-staged", available_now=True
     )
     drain_available(stream)
+    assert not fs.exists(spark, f"{scratch}/never-staged")
     assert max(m["records"] for m in stream.batches.values()) <= 1000
     assert_same(read_landed(spark, f"{scratch}/out"), sf001, batch_jobs.LANDED_PAYLOADS_SQL)
 
