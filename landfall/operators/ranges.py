@@ -19,6 +19,10 @@ filter instead, which Parquet can use to skip row groups.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,6 +54,47 @@ PREDICATE_RANGES = 32
 _BUCKET = "_offset_bucket"
 
 
+def block_column(offsets: int) -> str:
+    """Name of the folders of an archive laid out in blocks of so many offsets: ``offset div offsets``."""
+    return f"block_{int(offsets)}"
+
+
+def block_of(records: DataFrame) -> tuple[str, int] | None:
+    """The block column of records from an archive laid out in blocks, and its offsets per block."""
+    found = [name for name in records.columns if re.fullmatch(r"block_[1-9][0-9]*", name)]
+    return (found[0], int(found[0].removeprefix("block_"))) if found else None
+
+
+def record_columns(records: DataFrame, *columns: str | Column) -> DataFrame:
+    """The record key and ``columns``, with the block column where there is one, so that range joins can skip folders."""
+    block = block_of(records)
+    return records.select("topic", "partition", "offset", *columns, *(block[:1] if block else ()))
+
+
+def _scan_bounds(bounds: list, start: str, end: str) -> Column:
+    """A predicate on records that the scan can use: each partition's lowest and highest offset, or each topic's, or all.
+
+    It keeps every record of the ranges whose extent per partition ``bounds`` lists,
+    and as few others as ``PREDICATE_RANGES`` terms allow.
+    """
+    real = [row for row in bounds if row[start] is not None and row[end] is not None and row[start] < row[end]]
+
+    def terms(*keys: str) -> list[Column]:
+        extents: dict[tuple, list[int]] = {}
+        for row in real:
+            extent = extents.setdefault(tuple(row[key] for key in keys), [row[start], row[end]])
+            extent[:] = min(extent[0], row[start]), max(extent[1], row[end])
+        within = lambda low, high: (F.col("offset") >= low) & (F.col("offset") < high)
+        named = lambda values: [F.col(key.removeprefix("_r_")) == F.lit(value) for key, value in zip(keys, values, strict=True) if value is not None]
+        return [reduce(and_, [*named(values), within(*extent)]) for values, extent in extents.items()]
+
+    for keys in (("_r_topic", "_r_partition"), ("_r_topic",), ()):
+        found = terms(*keys)
+        if len(found) <= PREDICATE_RANGES:
+            break
+    return reduce(or_, found, F.lit(False)) if len(found) != 1 else found[0]
+
+
 def collect_bounded(df: DataFrame, max_rows: int) -> list | None:
     """The rows of ``df`` if it has at most ``max_rows`` of them, else None (fetching at most one more)."""
     rows = df.limit(max_rows + 1).collect()
@@ -172,8 +217,11 @@ def records_in_ranges(
     ``bucket_width=None`` picks the width from the ranges
     (``choose_bucket_width``).  ``broadcast_rows=None`` leaves the join
     strategy to Spark.  With ``how="left_semi"`` each record row is kept once
-    if any range holds it, and only the record columns are returned.
+    if any range holds it, and only the record columns are returned.  Topics, partitions
+    and offsets of the ranges reach the scan; records with a block column (see
+    ``record_columns``) are read only from the folders that ranges touch.
     """
+    block = block_of(records)
     renamed = ranges.withColumnRenamed("topic", "_r_topic").withColumnRenamed("partition", "_r_partition")
     fetched = _fetch(renamed, DEFAULT_LOCAL_ROWS) if broadcast_rows is not None else None
     if fetched is not None:
@@ -181,10 +229,12 @@ def records_in_ranges(
         local, base = fetched
         if bucket_width is None:
             bucket_width = _width_from_rows(local, start, end)
+        if block and block[1] % bucket_width:
+            bucket_width = block[1]
         if bucket_width <= 0:
             raise ValueError("bucket_width must be positive")
         bucketed = _bucketed_ranges(base, start, end, bucket_width)
-        bounds = [{"low": r[start], "high": r[end]} for r in local]
+        bounds = local
         spans = [r[end] - r[start] for r in local if r[start] is not None and r[end] is not None and r[end] > r[start]]
         exploded = sum(-(-span // bucket_width) + 1 for span in spans)
         if exploded <= broadcast_rows:
@@ -193,18 +243,21 @@ def records_in_ranges(
         if broadcast_rows is not None:
             # Written once; the checks and the join below read that copy.
             ranges = renamed = stored(renamed, "ranges")
-        bounds = [renamed.agg(F.min(start).alias("low"), F.max(end).alias("high")).first()]
+        extents = renamed.where(F.col(start) < F.col(end)).groupBy("_r_topic", "_r_partition").agg(F.min(start).alias(start), F.max(end).alias(end))
+        bounds = collect_bounded(extents, DEFAULT_LOCAL_ROWS)
+        if bounds is None:
+            everywhere = extents.agg(F.min(start).alias(start), F.max(end).alias(end))
+            bounds = everywhere.select(F.lit(None).alias("_r_topic"), F.lit(None).alias("_r_partition"), start, end).collect()
         if bucket_width is None:
             bucket_width = choose_bucket_width(ranges, start, end)
+        if block and block[1] % bucket_width:
+            bucket_width = block[1]
         if bucket_width <= 0:
             raise ValueError("bucket_width must be positive")
         bucketed = _bucketed_ranges(renamed, start, end, bucket_width)
         if broadcast_rows is not None:
             bucketed = bounded_broadcast(bucketed, broadcast_rows)
-    # The lowest and highest offset of all ranges reach the scan, which then skips row groups.
-    low = min((r["low"] for r in bounds if r["low"] is not None), default=0)
-    high = max((r["high"] for r in bounds if r["high"] is not None), default=0)
-    records = records.where((F.col("offset") >= low) & (F.col("offset") < high))
+    records = records.where(_scan_bounds(bounds, start, end))
     keyed = records.withColumn(_BUCKET, offset_bucket("offset", bucket_width))
     cond = (
         (keyed["topic"] == bucketed["_r_topic"])
@@ -213,6 +266,9 @@ def records_in_ranges(
         & (keyed["offset"] >= bucketed[start])
         & (keyed["offset"] < bucketed[end])
     )
+    if block:
+        # Folders without a range are skipped when the query runs.
+        cond = cond & (keyed[block[0]] == F.call_function("div", bucketed[_BUCKET], F.lit(block[1] // bucket_width)))
     if how == "left_semi":
         return keyed.join(bucketed, cond, "left_semi").drop(_BUCKET)
     if how != "inner":
@@ -237,10 +293,8 @@ def range_record_counts(
     NULL flag and the payload length cross the shuffles; groups without
     records are absent (callers left-join and fill 0).
     """
-    slim = records.select(
-        "topic",
-        "partition",
-        "offset",
+    slim = record_columns(
+        records,
         F.col("value").isNull().alias("_tomb"),
         F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint").alias("_bytes"),
     )

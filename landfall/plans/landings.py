@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall import fs
 from landfall.functions.payload import landed_text, payload_text
-from landfall.operators.ranges import records_in_ranges
+from landfall.operators.ranges import record_columns, records_in_ranges
 from landfall.plans.duckdb_text import RECORDS_CTE, landed_text_sql
 from landfall.plans.tables import load
 from landfall.session import fresh_folder, stored
@@ -115,7 +115,7 @@ def restart_loss_repair(spark: SparkSession, tables_dir: str, *, root: str | Non
     """
     lost = ignored_ranges(load(spark, tables_dir, "stream_progress"), load(spark, tables_dir, "ingest_jobs"))
     records = load(spark, tables_dir, "topic_records").where(F.col("value").isNotNull())
-    found = records_in_ranges(records.select("topic", "partition", "offset", "value"), lost)
+    found = records_in_ranges(record_columns(records, "value"), lost)
     found = stored(found.select("output_dir", "topic", "partition", "offset", "value").distinct(), "restart-loss")
     root = (root or fresh_folder(spark, "restart-loss-repair")).rstrip("/")
     # There are at most as many folders as configured jobs.

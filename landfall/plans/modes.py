@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landfall.functions.payload import landed_text
 from landfall.operators.compare import compare_multisets, compare_tagged
 from landfall.operators.metrics import IngestReport
-from landfall.operators.ranges import records_in_ranges
+from landfall.operators.ranges import record_columns, records_in_ranges
 from landfall.operators.snapshot import snapshot_ranges
 from landfall.plans.batch_jobs import ingest_batch, topic_snapshot
 from landfall.plans.duckdb_text import RECORDS_CTE, landed_text_sql, quote, snapshot_cte
@@ -156,9 +156,7 @@ def compare_batch_stream(
         .select("topic")
         .distinct()
     )
-    records = load(spark, tables_dir, "topic_records").where(F.col("value").isNotNull()).select(
-        "topic", "partition", "offset", "value"
-    )
+    records = record_columns(load(spark, tables_dir, "topic_records").where(F.col("value").isNotNull()), "value")
     snap = snapshot_ranges(load(spark, tables_dir, "partition_offsets"), as_of).join(topics, "topic")
     # Both sides as one range table, so the archive is scanned and range-joined once.
     sides = snap.select(

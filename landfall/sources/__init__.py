@@ -4,9 +4,11 @@ from landfall.sources.archive import (
     BucketedArchive,
     TopicArchive,
     read_archive,
+    read_blocks,
     read_bucketed_archive,
     stream_archive,
     write_archive,
+    write_blocks,
     write_bucketed_archive,
 )
 from landfall.sources.envelope import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, select_envelope
@@ -22,6 +24,7 @@ __all__ = [
     "kafka_offsets_json",
     "kafka_reader_options",
     "read_archive",
+    "read_blocks",
     "read_bucketed_archive",
     "read_kafka",
     "read_topic",
@@ -30,5 +33,6 @@ __all__ = [
     "stream_kafka",
     "stream_topic",
     "write_archive",
+    "write_blocks",
     "write_bucketed_archive",
 ]

@@ -14,8 +14,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landfall import fs
+from landfall.operators.ranges import block_column, offset_bucket
 from landfall.sources.envelope import ENVELOPE_SCHEMA, RECORD_KEY, select_envelope
 
 
@@ -119,6 +121,33 @@ def write_archive(
     writer.parquet(path)
 
 
+#: Offsets in one block of an archive laid out in blocks.
+BLOCK_OFFSETS = 1 << 20
+
+
+def write_blocks(records: DataFrame, path: str, *, offsets: int = BLOCK_OFFSETS) -> None:
+    """Write envelopes as an archive in folders by topic, partition and block of ``offsets`` offsets.
+
+    Joins with offset ranges (``records_in_ranges`` and the reports built on it) read only the
+    folders that their ranges touch.  The block's size is part of its folders' names.  One
+    task writes each folder, so a hot partition is spread by its blocks.  Refuses an
+    existing folder, and records without a topic or with an empty one, which a folder
+    cannot name.
+    """
+    if offsets <= 0:
+        raise ValueError("a block holds at least one offset")
+    named = F.when(F.col("topic") != "", F.col("topic")).otherwise(F.raise_error(F.lit("records without a topic cannot be laid out in blocks")))
+    keys = ["topic", "partition", block_column(offsets)]
+    rows = records.select(*ENVELOPE_SCHEMA.fieldNames()).withColumn("topic", named).withColumn(keys[-1], offset_bucket("offset", offsets))
+    rows.repartition(*keys).write.mode("errorifexists").partitionBy(*keys).parquet(path)
+
+
+def read_blocks(spark: SparkSession, path: str, *, offsets: int = BLOCK_OFFSETS) -> DataFrame:
+    """An archive written by ``write_blocks`` with the same ``offsets``: envelopes and their block column (copies kept)."""
+    schema = T.StructType([*ENVELOPE_SCHEMA.fields, T.StructField(block_column(offsets), T.LongType())])
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def grow_archive(records: DataFrame, path: str) -> DataFrame:
     """Add to the archive at ``path`` the records it does not hold yet, each once, and read it back.
 

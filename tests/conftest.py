@@ -49,3 +49,11 @@ def scratch(spark) -> str:
     from landfall.session import fresh_folder
 
     return fresh_folder(spark, "test")
+
+
+@pytest.fixture()
+def long_plans(spark):
+    """Plans that list all pushed filters in full."""
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    yield
+    spark.conf.unset("spark.sql.maxMetadataStringLength")

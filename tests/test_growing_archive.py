@@ -172,7 +172,7 @@ def test_landing_reads_only_the_payload_and_the_record_key(spark, sf001):
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
 
 
-def test_few_replayed_offsets_bound_the_scan(spark, sf001):
+def test_few_replayed_offsets_bound_the_scan(spark, sf001, long_plans):
     from landfall.operators.ranges import records_in_ranges
     from landfall.plans.tables import load
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 from landfall.operators import asof, ranges
 from landfall.operators.records import distinct_records
+from landfall.plans.progress_reports import replay_after_lost_commit
+from landfall.plans.tables import load
+from landfall.sources.archive import read_blocks, write_blocks
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -56,6 +60,49 @@ def test_records_in_ranges_equals_brute_force(spark, width, broadcast_rows):
     assert got_rows == brute_pairs(recs, rngs)
 
 
+@pytest.mark.parametrize("block,width,broadcast_rows", [(100, None, 2_000_000), (64, 16, 2_000_000), (50, 7, None), (1000, 10, 0)])
+def test_ranges_of_an_archive_in_blocks_equal_brute_force(spark, scratch, block, width, broadcast_rows):
+    recs, rdf = make_records(spark)
+    envelopes = rdf.selectExpr("cast(null AS binary) AS key", "value", "topic", "partition", "offset", "current_timestamp() AS timestamp", "0 AS timestampType")
+    write_blocks(envelopes, scratch, offsets=block)
+    rngs, gdf = make_ranges(spark)
+    records = ranges.record_columns(read_blocks(spark, scratch, offsets=block), "value")
+    got = ranges.records_in_ranges(records, gdf, bucket_width=width, broadcast_rows=broadcast_rows)
+    assert sorted(((r.rid, r.topic, r.partition, r.offset, r.value) for r in got.collect()), key=repr) == brute_pairs(recs, rngs)
+
+
+def test_few_replayed_offsets_open_only_their_folders(spark, sf001, scratch):
+    records = load(spark, sf001, "topic_records")
+    write_blocks(records, scratch, offsets=64)
+    rows = read_blocks(spark, scratch, offsets=64)
+    top = rows.groupBy("topic", "partition").agg(F.max("block_64").alias("block")).orderBy("topic", "partition").first()
+    kept = f"topic={top.topic}/partition={top.partition}/block_64={top.block}"
+    for folder, _, names in os.walk(scratch.removeprefix("file:")):
+        for name in names:
+            # Deliberately broken files: reading any other folder fails.
+            if name.endswith(".parquet") and kept not in folder:
+                os.remove(os.path.join(folder, f".{name}.crc"))
+                with open(os.path.join(folder, name), "w") as file:
+                    file.write("no Parquet file")
+    low = 64 * top.block
+    progress = spark.createDataFrame(
+        [("q", "c", 7, top.topic, top.partition, low, low + 64, dt.datetime(2026, 3, 1), None)], load(spark, sf001, "stream_progress").schema
+    )
+    replayed = replay_after_lost_commit(spark, sf001, progress=progress, records=rows)
+    assert "dynamicpruning" in replayed._jdf.queryExecution().executedPlan().toString()
+    expected = records.filter((F.col("topic") == top.topic) & (F.col("partition") == top.partition) & (F.col("offset") >= low))
+    assert replayed.count() == expected.select("offset").distinct().count() > 0
+
+
+def test_topics_and_partitions_reach_the_scan(spark, sf001, long_plans):
+    spans = spark.createDataFrame([("t", p, 10 * p, 10 * p + 5) for p in range(3)], "topic string, partition int, start_offset long, end_offset long")
+    for broadcast_rows in (2_000_000, None):
+        found = ranges.records_in_ranges(load(spark, sf001, "topic_records"), spans, broadcast_rows=broadcast_rows)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        pushed = plan[plan.index("PushedFilters") :]
+        assert "EqualTo(topic,t)" in pushed and "EqualTo(partition,2)" in pushed and "GreaterThanOrEqual(offset,20)" in pushed
+
+
 @pytest.mark.parametrize("predicate_ranges", [256, 0])
 def test_filter_to_ranges_keeps_each_row_once(spark, predicate_ranges):
     recs, rdf = make_records(spark)
