@@ -1,7 +1,7 @@
 """Reusable DataFrame operators: deduplication, offset-range joins, as-of lookups, snapshots, comparison, metrics."""
 
 from landfall.operators.asof import asof_latest
-from landfall.operators.compare import compare_multisets, compare_tagged
+from landfall.operators.compare import compare_digests, compare_multisets, count_values
 from landfall.operators.metrics import IngestReport, observe_batch, observe_stream
 from landfall.operators.ranges import (
     bounded_broadcast,
@@ -19,8 +19,9 @@ __all__ = [
     "asof_latest",
     "bounded_broadcast",
     "choose_bucket_width",
+    "compare_digests",
     "compare_multisets",
-    "compare_tagged",
+    "count_values",
     "decode_payload",
     "distinct_records",
     "filter_to_ranges",

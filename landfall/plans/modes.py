@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.payload import landed_text
-from landfall.operators.compare import compare_multisets, compare_tagged
+from landfall.operators.compare import compare_multisets, count_values, digest
 from landfall.operators.metrics import IngestReport
 from landfall.operators.ranges import record_columns, records_in_ranges
 from landfall.operators.snapshot import snapshot_ranges
@@ -162,14 +162,9 @@ def compare_batch_stream(
     sides = snap.select(
         F.lit(1).alias("side"), F.lit(None).cast("bigint").alias("batch_id"), "topic", "partition", "start_offset", "end_offset"
     ).unionByName(progress.select(F.lit(2).alias("side"), "batch_id", "topic", "partition", "start_offset", "end_offset"))
-    paired = records_in_ranges(records, sides).select("side", "batch_id", "topic", "partition", "offset", "value").distinct()
-    return compare_tagged(
-        paired.select(
-            landed_text("value").alias("v"),
-            (F.col("side") == 1).cast("int").alias("l"),
-            (F.col("side") == 2).cast("int").alias("r"),
-        )
-    )
+    paired = records_in_ranges(records, sides)
+    once = paired.select("side", "batch_id", "topic", "partition", "offset", digest(landed_text("value")).alias("digest")).distinct()
+    return count_values(once.select("digest", "side"))
 
 
 COMPARE_BATCH_STREAM_SQL = _compare_sql(

@@ -9,15 +9,18 @@ this package drop them where the result must hold each record once.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from landfall import fs
-from landfall.operators.ranges import block_column, offset_bucket
+from landfall.operators.ranges import block_column, offset_bucket, records_in_ranges
+from landfall.session import stored
 from landfall.sources.envelope import ENVELOPE_SCHEMA, RECORD_KEY, select_envelope
 
 
@@ -28,6 +31,13 @@ MAX_FILE_AGE = "36500d"
 BATCH_BYTES = 1 << 40
 
 
+# Intervals of offsets that an archive holds, first and last included.
+INTERVALS = T.StructType([*(f for f in ENVELOPE_SCHEMA.fields if f.name in ("topic", "partition")), T.StructField("first", T.LongType()), T.StructField("last", T.LongType())])
+
+# Offsets whose runs are found together.
+INTERVAL_BUCKET = 1 << 16
+
+
 @dataclass(frozen=True)
 class TopicArchive:
     """Where a topic's archived envelopes live.
@@ -148,25 +158,73 @@ def read_blocks(spark: SparkSession, path: str, *, offsets: int = BLOCK_OFFSETS)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def merged_intervals(intervals: DataFrame) -> DataFrame:
+    """Disjoint intervals [first, last] of offsets per topic and partition, from any that may touch or overlap."""
+    order = Window.partitionBy("topic", "partition").orderBy("first", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reached + 1 >= F.col("first"), 0).otherwise(1)
+    numbered = intervals.withColumn("opens", opens).withColumn("number", F.sum("opens").over(order))
+    return numbered.groupBy("topic", "partition", "number").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("number")
+
+
+def offset_intervals(records: DataFrame) -> DataFrame:
+    """Runs of offsets without a gap that ``records`` hold: topic, partition, first and last.
+
+    Offsets are joined to runs inside buckets first, so no window holds a whole partition.
+    """
+    keys = ["topic", "partition", "bucket"]
+    rows = records.select(*RECORD_KEY, offset_bucket("offset", INTERVAL_BUCKET).alias("bucket")).distinct()
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("offset"))
+    runs = rows.withColumn("run", F.col("offset") - place).groupBy(*keys, "run").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    return merged_intervals(runs.select("topic", "partition", "first", "last"))
+
+
 def grow_archive(records: DataFrame, path: str) -> DataFrame:
     """Add to the archive at ``path`` the records it does not hold yet, each once, and read it back.
 
-    The archive takes all topics and is created by the first run.  Runs may
-    overlap in what they are given, so a run that failed is simply repeated.
-    Only one run at a time may write an archive.
+    The archive takes all topics and is created by the first run.  Next to it, under
+    ``path``-held, each run leaves the intervals of offsets that the archive then holds,
+    so the next one reads its new rows and these intervals, but no archived record.
+    Runs may overlap in what they are given, so a run that failed is simply repeated;
+    if it failed between writing records and intervals, the next run takes them from
+    the archive's keys.  Only one run at a time may write an archive.
     """
     spark = records.sparkSession
-    new = records.select(*ENVELOPE_SCHEMA.fieldNames()).distinct()
-    if fs.exists(spark, path):
-        # Old records are compared by their key alone, within the offsets that arrived.
-        held = spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*RECORD_KEY)
-        bounds = records.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
-        new = new.join(held.where(F.col("offset").between(bounds.low, bounds.high)), list(RECORD_KEY), "left_anti")
-        new = new.select(*ENVELOPE_SCHEMA.fieldNames())
+    new = stored(records.select(*ENVELOPE_SCHEMA.fieldNames()).distinct(), "arrived")
+    held = held_intervals(spark, path)
+    if held is not None:
+        known = records_in_ranges(new, held.select("topic", "partition", "first", (F.col("last") + 1).alias("beyond")), start="first", end="beyond")
+        new = new.join(known.select(*RECORD_KEY), list(RECORD_KEY), "left_anti").select(*ENVELOPE_SCHEMA.fieldNames())
+    before = held.select("topic", "partition", "first", "last") if held is not None else None
+    new = stored(new, "new-records")
+    if held is not None and new.isEmpty():
+        return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
     new.write.mode("append").parquet(path)
+    added = offset_intervals(new)
+    intervals = added if before is None else merged_intervals(before.unionByName(added))
+    intervals.write.parquet(f"{path.rstrip('/')}-held/{_runs(spark, path)}")
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
+def _runs(spark: SparkSession, path: str) -> str:
+    """A name for the archive's present files: their number and a digest of their names."""
+    names = [name for name in fs.list_names(spark, path) if not name.startswith(("_", "."))]
+    return f"{len(names):08d}-{hashlib.sha256(' '.join(names).encode()).hexdigest()[:16]}"
+
+
+def held_intervals(spark: SparkSession, path: str) -> DataFrame | None:
+    """Intervals of offsets that the archive at ``path`` holds, or None without an archive.
+
+    They are those its last run left, unless files were added since.
+    """
+    if not fs.exists(spark, path):
+        return None
+    left = f"{path.rstrip('/')}-held/{_runs(spark, path)}"
+    if fs.exists(spark, f"{left}/_SUCCESS"):
+        return spark.read.schema(INTERVALS).parquet(left)
+    return offset_intervals(spark.read.schema(ENVELOPE_SCHEMA).parquet(path))
+
+
 @dataclass(frozen=True)
 class BucketedArchive:
     """An archive kept as a catalog table bucketed and sorted by record key.

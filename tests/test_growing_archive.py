@@ -179,3 +179,44 @@ def test_few_replayed_offsets_bound_the_scan(spark, sf001, long_plans):
     ranges = spark.createDataFrame([("t", p, 10 * p, 10 * p + 5) for p in range(40)], "topic string, partition int, start_offset long, end_offset long")
     plan = records_in_ranges(load(spark, sf001, "topic_records"), ranges)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(offset,0)" in plan and "LessThan(offset,395)" in plan
+
+
+def test_an_archive_grows_by_reading_only_what_arrived(spark, scratch):
+    from landfall.sources import archive
+
+    path = f"{scratch}/archive"
+    wave = lambda *offsets: envelopes(spark, [(p, i, f"{p}-{i}".encode()) for p in (0, 1) for i in offsets])
+    held = lambda: sorted((row.partition, row.offset) for row in spark.read.parquet(path).collect())
+    archive.grow_archive(wave(0, 1, 2, 7, 9, 9), path)
+    assert sorted(map(tuple, archive.held_intervals(spark, path).collect())) == [("t", p, *span) for p in (0, 1) for span in ((0, 2), (7, 7), (9, 9))]
+    folder = path.removeprefix("file:")
+    old = {name: open(os.path.join(folder, name), "rb").read() for name in os.listdir(folder) if name.endswith(".parquet")}
+    for name in old:
+        # Deliberately broken files: a run that reads archived records fails.
+        os.remove(os.path.join(folder, f".{name}.crc"))
+        with open(os.path.join(folder, name), "w") as file:
+            file.write("no Parquet file")
+    archive.grow_archive(wave(1, 2, 3, 8, 9, 12), path)
+    for name, data in old.items():
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write(data)
+    assert held() == [(p, i) for p in (0, 1) for i in (0, 1, 2, 3, 7, 8, 9, 12)]
+    assert sorted(map(tuple, archive.held_intervals(spark, path).collect())) == [("t", p, *span) for p in (0, 1) for span in ((0, 3), (7, 9), (12, 12))]
+    # Records written without their intervals, as by a run stopped in between.
+    wave(20).write.mode("append").parquet(path)
+    archive.grow_archive(wave(12, 20, 21), path)
+    assert held() == [(p, i) for p in (0, 1) for i in (0, 1, 2, 3, 7, 8, 9, 12, 20, 21)]
+
+
+def test_offset_intervals_equal_brute_force(spark, monkeypatch):
+    import random
+
+    from landfall.sources import archive
+
+    monkeypatch.setattr(archive, "INTERVAL_BUCKET", 7)
+    draw = random.Random(5)
+    offsets = {(p, draw.randrange(200)) for p in (0, 1) for _ in range(150)}
+    rows = envelopes(spark, [(p, i, b"x") for p, i in offsets] * 2)
+    found = archive.offset_intervals(rows).collect()
+    assert sorted((row.partition, i) for row in found for i in range(row.first, row.last + 1)) == sorted(offsets)
+    assert all((row.partition, row.last + 1) not in offsets for row in found)

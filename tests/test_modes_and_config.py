@@ -70,14 +70,16 @@ def test_configured_capped_stream_job_lands_every_record(spark, sf001, scratch):
     assert_same(jc.run_configured_ingest(spark, scratch), scratch.replace("file:", ""), jc.CONFIGURED_INGEST_LANDED_SQL)
 
 
-def test_digest_comparison_agrees_with_exact(spark, sf001):
+def test_digest_comparison_agrees_with_counted_payloads(spark, sf001):
+    from collections import Counter
+
     from landfall.operators.compare import compare_multisets
     from landfall.plans.batch_jobs import csv_sink_batch, topic_to_csv_batch
 
     batch, stream = topic_to_csv_batch(spark, sf001), csv_sink_batch(spark, sf001)
-    exact = compare_multisets(batch, stream).collect()[0]
-    hashed = compare_multisets(batch, stream, digest=True).collect()[0]
-    assert exact == hashed and exact.only_in_stream > 0
+    one, two = (Counter(row.value for row in side.collect()) for side in (batch, stream))
+    expected = (one.total(), two.total(), (one - two).total(), (two - one).total())
+    assert tuple(compare_multisets(batch, stream).first()) == expected and expected[3] > 0
 
 
 def test_side_by_side_batch_runs_keep_their_own_metrics(spark, sf001, scratch):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -206,7 +207,36 @@ def test_compare_multisets_equals_counter_arithmetic(spark):
         assert (row.batch_rows, row.stream_rows) == (len(left), len(right))
         assert row.only_in_batch == sum((lc - rc).values())
         assert row.only_in_stream == sum((rc - lc).values())
-        assert compare_multisets(ldf, rdf, digest=True).collect()[0] == row
+
+
+def shuffled(df) -> str:
+    """What the shuffles of a plan carry."""
+    plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return "".join(part.split("Arguments")[0] for part in re.split(r"\n(?=\(\d+\) )", plan) if re.match(r"\(\d+\) Exchange", part))
+
+
+def test_equal_sides_shuffle_only_sums_of_buckets(spark, monkeypatch):
+    from landfall.operators import compare
+
+    rows = spark.range(20_000).select(F.concat(F.lit("payload "), F.col("id") % 5_000).alias("value"))
+    backwards = spark.range(20_000).select(F.concat(F.lit("payload "), (19_999 - F.col("id")) % 5_000).alias("value"))
+    seen = []
+    bucket_sums = compare.bucket_sums
+    monkeypatch.setattr(compare, "bucket_sums", lambda df: seen.append(bucket_sums(df)) or seen[-1])
+    same = compare.compare_multisets(rows, backwards)
+    assert tuple(same.first()) == (20_000, 20_000, 0, 0) and not shuffled(same)
+    assert "sum" in shuffled(seen[0]) and "value" not in shuffled(seen[0]) and "digest" not in shuffled(seen[0])
+    changed = rows.withColumn("value", F.when(F.rand(1) < 0, "x").when(F.col("value") == "payload 77", "payload 78").otherwise(F.col("value")))
+    found = compare.compare_multisets(rows, changed)
+    assert tuple(found.first()) == (20_000, 20_000, 4, 4)
+    assert "digest" in shuffled(found) and "value" not in shuffled(found)
+
+
+def test_comparing_modes_shuffles_no_payload(spark, sf001):
+    from landfall.plans.modes import compare_batch_stream
+
+    found = shuffled(compare_batch_stream(spark, sf001))
+    assert "digest" in found and "value" not in found
 
 
 def test_broadcast_beyond_the_local_copy_is_still_size_checked(spark):
