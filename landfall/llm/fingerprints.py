@@ -8,11 +8,10 @@ compared again with larger ones.  Everything runs as Spark SQL expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from landfall.llm.common import documents, text_of
+from landfall.llm.common import text_of
 from landfall.llm.pii import let
 
 #: A longer line counts as several paragraphs of so many characters.
@@ -30,10 +29,6 @@ RETRIES = 16
 #: Rounds after which peeling has long ended.
 PEEL_ROUNDS = 24
 
-#: Documents ordered together in one task, and the most such ranges.
-RANGE_ROWS = 1_000
-MOST_RANGES = 10_000
-
 
 def _item(key: Column, check: Column, n: Column) -> Column:
     """A digest with its check and its place in each row of cells, given by other bits for each."""
@@ -96,102 +91,51 @@ def _retried(signed: Column, deal: Column) -> Column:
     """Digests apart when those of both sides are dealt out to ``deal`` sketches; NULL once any fails.
 
     The other side's digests count as -1, so that adding them subtracts its sketch.
+    Sorted by sketch, each one's digests are a slice, so the time grows with their number.
     """
-    part = lambda n: let(F.filter(signed, lambda item: F.pmod(item["key"], deal) == n), sketch)
-    return F.aggregate(F.sequence(F.lit(0), deal - 1), F.lit(0), lambda total, n: F.when(total.isNotNull(), total + peel(part(n))))
+
+    def peeled(dealt: Column) -> Column:
+        first = lambda i: (i == 0) | (F.get(dealt, i - 1)["sketch"] != F.get(dealt, i)["sketch"])
+        places = F.sequence(F.lit(0), F.size(dealt) - 1)
+        part = lambda start, end: let(F.transform(F.slice(dealt, start + 1, end - start), lambda item: item["item"]), sketch)
+        add = lambda starts: lambda total, n: F.when(total.isNotNull(), total + peel(part(F.get(starts, n), F.coalesce(F.get(starts, n + 1), F.size(dealt)))))
+        return let(F.filter(places, first), lambda starts: F.aggregate(F.sequence(F.lit(0), F.size(starts) - 1), F.lit(0), add(starts)))
+
+    return let(F.sort_array(F.transform(signed, lambda item: F.struct(F.pmod(item["key"], deal).alias("sketch"), item.alias("item")))), peeled)
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of paragraphs that two texts have in common, from (items, cells) of each; 1 if neither has any."""
+    """Share of paragraphs that two texts have in common, from ``sketched`` of each; 1 if neither has any."""
     first = peel(F.zip_with(one["cells"], other["cells"], lambda a, b: _combined(a, b, -1)))
     signed = F.concat(one["items"], F.transform(other["items"], lambda item: _item(item["key"], item["check"], F.lit(-1))))
+    keys = lambda side: F.transform(side["items"], lambda item: item["key"])
+    compared = F.size(F.array_except(keys(one), keys(other))) + F.size(F.array_except(keys(other), keys(one)))
 
     def larger(items: Column) -> Column:
         retry = lambda found, n: F.when(found.isNotNull(), found).otherwise(_retried(items, (F.ceil(F.size(items) / DEALT) * F.pow(F.lit(2), n)).cast("int")))
         return F.aggregate(F.sequence(F.lit(0), F.lit(RETRIES - 1)), F.lit(None).cast("int"), retry)
 
-    apart = let(first, lambda found: F.when(found.isNotNull(), found).otherwise(let(signed, larger)))
+    # Should every retry fail, the digests themselves are compared.
+    apart = let(first, lambda found: F.when(found.isNotNull(), found).otherwise(F.coalesce(let(signed, larger), compared)))
     total = F.size(one["items"]) + F.size(other["items"])
-    share = lambda found: F.when(total == 0, 1.0).otherwise((total - F.coalesce(found, total)) / (total + F.coalesce(found, total)))
-    return let(apart, share)
+    return let(apart, lambda found: F.when(total == 0, 1.0).otherwise((total - found) / (total + found)))
 
 
-def fingerprint(cells: Column) -> Column:
-    """The cells of a sketch as text."""
-    return F.array_join(F.transform(cells, lambda cell: F.concat_ws(".", cell["n"], F.hex(cell["key"]))), " ")
+def sketched(text: Column) -> Column:
+    """A text's paragraph digests and its sketch: what ``likeness`` compares and ``fingerprint`` shows."""
+    return let(digests(text), lambda items: F.struct(items.alias("items"), sketch(items).alias("cells")))
 
 
-def with_next(docs: DataFrame) -> DataFrame:
-    """doc_id and text of every row, dealt out to ranges in which ``in_order`` finds the next row (after the last: the first).
+def fingerprint(sketches: Column) -> Column:
+    """The sketch of a text as text: for each cell how many digests it holds and their combination."""
+    return F.array_join(F.transform(sketches["cells"], lambda cell: F.concat_ws(".", cell["n"], F.hex(cell["key"]))), " ")
 
-    Rows are ordered within ranges of doc_id, those without one after them within
-    ranges of ``mixed``, a hash of their text.  The first rows of a range also visit the
-    range before it, as ``visitor``, so that its last row finds its neighbour.
-    """
-    # Percentiles are computed as doubles, which hold 53 bits exactly.
-    mixed = F.when(F.col("doc_id").isNull(), F.shiftright(F.xxhash64("text"), 11))
-    rows = docs.select("doc_id", text_of().alias("text")).select("*", mixed.alias("mixed"))
-    ranges = min(MOST_RANGES, docs.count() // RANGE_ROWS + 1)
-    steps = [i / ranges for i in range(1, ranges)]
-    cuts = lambda column: F.percentile_approx(column, steps, 10 * MOST_RANGES) if steps else F.array().cast("array<bigint>")
-    # One value for each range reaches the driver.
-    both = ("doc_id", "mixed")
-    found = rows.agg(*(F.struct(F.min(column).alias("first"), cuts(column).alias("cuts")).alias(column) for column in both)).first()
-    starts = [sorted({found[column]["first"], *(found[column]["cuts"] or [])} - {None}) for column in both]
-    last = len(starts[0]) + len(starts[1]) - 1
-
-    def range_of(column: str, starts: list, before: int) -> tuple[Column, Column]:
-        """The range of a row, after ``before`` others, and the one it visits."""
-        value, bounds = F.col(column), F.lit(starts) if starts else F.array().cast("array<bigint>")
-        halves = F.sequence(F.lit(len(starts).bit_length()), F.lit(0), F.lit(-1))
-
-        def closer(low: Column, bit: Column) -> Column:
-            high = low + F.pow(F.lit(2), bit).cast("int")
-            return F.when((high <= len(starts)) & (F.get(bounds, high - 1) <= value), high).otherwise(low)
-
-        home = F.aggregate(halves, F.lit(0), closer) + (before - 1)
-        # The first range of all follows the last one.
-        return home, F.when(F.array_contains(bounds, value), F.when(home == 0, F.lit(last)).otherwise(home - 1))
-
-    named, unnamed = range_of("doc_id", starts[0], 0), range_of("mixed", starts[1], len(starts[0]))
-    home, visits = (F.when(F.col("doc_id").isNotNull(), one).otherwise(other) for one, other in zip(named, unnamed, strict=True))
-    stay = F.struct(home.alias("range"), F.lit(False).alias("visitor"))
-    dealt = rows.select("*", F.explode(F.filter(F.array(stay, F.struct(visits.alias("range"), F.lit(True).alias("visitor"))), lambda s: s["range"].isNotNull())).alias("at"))
-    return dealt.select("doc_id", "text", "mixed", "at.range", "at.visitor")
-
-
-def in_order() -> Window:
-    """Rows of a range by doc_id, visitors last."""
-    return Window.partitionBy("range").orderBy("visitor", F.col("doc_id").asc_nulls_last(), "mixed", "text")
-
-
-def compare_versions(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every text and of an edited one, whose last quarter is the beginning of the next text.
-
-    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited and near_next, the likeness to the edited and to the next text.  A NULL
-    text counts as empty; rows with equal doc_id follow each other by text, rows without
-    one come last, by a hash of their text; a single row is its own next.
-    """
-    order = in_order()
-    sketched = lambda text: let(digests(text), lambda items: F.struct(items.alias("items"), sketch(items).alias("cells")))
-    rows = with_next(docs).select("*", F.lead("text").over(order).alias("next_text"), F.char_length("text").cast("long").alias("n_chars"))
-    quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    edited = F.concat(F.left("text", F.col("n_chars").cast("int") - quarter), F.left("next_text", quarter))
-    rows = rows.select("doc_id", "text", "mixed", "range", "visitor", "n_chars", edited.alias("edited"), sketched(F.col("text")).alias("own"))
-    rows = rows.select("*", F.lead("own").over(order).alias("next")).filter(~F.col("visitor"))
-    rows = rows.select("*", sketched(F.col("edited")).alias("new"))
-    return rows.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint(F.col("own.cells")).alias("fingerprint"),
-        fingerprint(F.col("new.cells")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("new")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next")).alias("near_next"),
-    )
 
+def compare_versions(rows: DataFrame, text: str = "text", other: str = "other") -> DataFrame:
+    """Fingerprints of two versions of every text and how near they are.
 
-def document_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's fingerprint, and how near it is to an edited version and to the next document."""
-    return compare_versions(documents(spark, tables_dir))
+    Returns doc_id, fingerprint, other_fingerprint and near, the share of paragraphs that
+    the versions have in common.  A NULL text counts as empty; two empty texts are alike.
+    """
+    found = rows.select("doc_id", sketched(text_of(text)).alias("one"), sketched(text_of(other)).alias("two"))
+    return found.select("doc_id", fingerprint(F.col("one")).alias("fingerprint"), fingerprint(F.col("two")).alias("other_fingerprint"), likeness(F.col("one"), F.col("two")).alias("near"))

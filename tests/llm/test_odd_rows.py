@@ -34,7 +34,7 @@ PER_ROW = {
     "tokens": lambda d: token_counts.count_tokens(d, BPE),
     "pieces": lambda d: pieces.digest_pieces(d, PIECES),
     "spans": lambda d: pieces.encode_pieces(d, PIECES),
-    "versions": fingerprints.compare_versions,
+    "versions": lambda d: fingerprints.compare_versions(d, other="source"),
     "secrets": lambda d: secrets.find_secrets(d, secrets.learn_tagger(d)).select("row.doc_id", "spans", "clean"),
     "masked": secrets.mask_secrets,
     "shards": lambda d: shards.assign_shards(d, [1.0, 2.0]),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from array import array
 from collections import Counter
@@ -97,37 +98,42 @@ def test_packing_fills_sequences_without_padding(spark):
         assert total <= packing.SEQUENCE_TOKENS and total & (total - 1) == 0
 
 
+def apart(one: str, other: str) -> float:
+    """Share of paragraphs in common, by their definition."""
+    a, b = (set(re.findall(r"[^\n]{1,128}", text)) for text in (one, other))
+    return len(a & b) / len(a | b) if a | b else 1.0
+
+
 def test_sketches_recover_what_versions_have_apart(spark):
     draw = random.Random(5)
     lines = [f"line {i} {draw.random()}" for i in range(3000)]
-    texts = ["\n".join(draw.sample(lines[:n], n // 2)) for n in (2, 10, 40, 200, 3000) for _ in range(4)]
-    rows = fingerprints.compare_versions(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    for row in rows:
-        text, after = texts[row.doc_id], texts[(row.doc_id + 1) % len(texts)]
-        quarter = len(text) // 4
-        edited = text[: len(text) - quarter] + after[:quarter]
-        for other, near in ((edited, row.near_edited), (after, row.near_next)):
-            a, b = (set(re.findall(r"[^\n]{1,128}", t)) for t in (text, other))
-            assert near == pytest.approx(len(a & b) / len(a | b))
-
-
-@pytest.mark.parametrize("named", [40, 0])
-def test_next_text_does_not_depend_on_the_number_of_ranges(spark, monkeypatch, named):
-    rows = [(i if i < named else None, f"text {i}") for i in range(70)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = []
-    for range_rows in (1000, 7):
-        monkeypatch.setattr(fingerprints, "RANGE_ROWS", range_rows)
-        dealt = fingerprints.with_next(docs).select("*", F.lead("text").over(fingerprints.in_order()).alias("after")).filter("NOT visitor").collect()
-        assert len(dealt) == len(rows)
-        assert range_rows == 1000 or max(Counter(row.range for row in dealt).values()) < 20
-        found.append({row.text: row.after for row in dealt})
-    after, text, seen = found[0], "text 0", []
-    for _ in rows:
-        seen.append(text)
-        text = after[text]
-    assert found[0] == found[1] and text == "text 0" and len(set(seen)) == len(rows)
-    assert seen[:named] == [text for _, text in rows[:named]]
+    texts = ["\n".join(draw.sample(lines[:n], n // 2)) for n in (2, 10, 40, 200, 3000) for _ in range(4)] + ["", ""]
+    rows = [(i, text, other) for i, (text, other) in enumerate(zip(texts, texts[1:] + texts[:1], strict=True))]
+    for row in fingerprints.compare_versions(spark.createDataFrame(rows, "doc_id long, text string, other string")).collect():
+        _, text, other = rows[row.doc_id]
+        assert row.near == pytest.approx(apart(text, other))
+        assert (row.fingerprint == row.other_fingerprint) == (text == other)
+
+
+def test_the_time_of_unlike_texts_grows_with_their_length(spark):
+    lines = lambda name, n: "\n".join(f"{name} {i}" for i in range(n))
+
+    def seconds(n: int) -> float:
+        rows = spark.createDataFrame([(1, lines("a", n), lines("b", n))], "doc_id long, text string, other string")
+        start = time.perf_counter()
+        assert fingerprints.compare_versions(rows).first().near == 0
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(16_000) < 3.5 * seconds(8_000)
+
+
+def test_digests_are_compared_should_every_sketch_fail(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "PEEL_ROUNDS", 1)
+    monkeypatch.setattr(fingerprints, "RETRIES", 1)
+    one, other = ("\n".join(f"{i}" for i in range(*span)) for span in ((0, 300), (200, 400)))
+    row = fingerprints.compare_versions(spark.createDataFrame([(1, one, other)], "doc_id long, text string, other string")).first()
+    assert row.near == pytest.approx(apart(one, other))
 
 
 def test_checksums_and_context_decide_on_personal_data(spark):
