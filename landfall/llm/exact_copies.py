@@ -8,18 +8,22 @@ their full SHA-256.  Texts are equal when they differ in white space alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landfall.llm.common import documents, join_groups, stored, text_of
+from landfall.session import fresh_folder
 
 #: Characters that do not count when texts are compared.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-#: Filter cells per row, and the most cells: 2**28 bits are 32 MB in each executor.
-#: A corpus that outgrows them shuffles more hashes; its result stays exact.
+#: Filter cells per row, and the most cells: 2**30 bits are 128 MB in each executor.
+#: A corpus that outgrows them is split by its hashes, and each part has a filter of its own.
 BITS_PER_ROW = 16
-MOST_BITS = 1 << 28
+MOST_BITS = 1 << 30
 
 # Cells per stored bitmap, fixed by bitmap_construct_agg.
 BITMAP_BITS = 32768
@@ -36,10 +40,30 @@ def _cell(key: Column, half: int, cells: int) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(half)), F.lit(cells))
 
 
+def by_hash(rows: DataFrame, key: str, total: int, work: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """``work`` on ``rows`` and their number, in parts by a hash of ``key`` if one filter would not hold all.
+
+    Equal keys share a part.  Parts are written without a shuffle and done in turn, so
+    that only one filter is in memory at a time.
+    """
+    parts = -(-total * BITS_PER_ROW // MOST_BITS)
+    if parts <= 1:
+        return work(rows, total)
+    spark = rows.sparkSession
+    split, done = fresh_folder(spark, "hash-parts"), fresh_folder(spark, "hash-parts-done")
+    # The whole row is one column, so the name of the part clashes with none.
+    rows.select(F.struct("*").alias("row"), F.pmod(F.xxhash64(key, F.lit(len(HALVES))), F.lit(parts)).cast("int").alias("part")).write.partitionBy("part").parquet(split)
+    stored_rows = spark.read.schema(T.StructType([T.StructField("row", rows.schema), T.StructField("part", T.IntegerType())])).parquet(split)
+    for part in range(parts):
+        found = work(stored_rows.filter(F.col("part") == part).select("row.*"), total // parts + 1)
+        found.write.mode("append").parquet(done)
+    return spark.read.schema(found.schema).parquet(done)
+
+
 def repeated_cells(keys: DataFrame, key: str, rows: int) -> tuple[DataFrame, int]:
     """First pass: bitmaps of the cells that several rows of ``keys`` fall into, and the cells per half."""
     cells = BITMAP_BITS
-    while cells < min(rows * BITS_PER_ROW, MOST_BITS) // 2:
+    while cells < rows * BITS_PER_ROW // 2:
         cells *= 2
     marks = [F.struct(F.lit(half).alias("half"), _cell(F.col(key), half, cells).alias("cell")) for half in HALVES]
     shared = keys.select(F.explode(F.array(*marks)).alias("m")).groupBy("m.half", "m.cell").count().filter("count > 1")
@@ -63,25 +87,33 @@ def flag_repeated(rows: DataFrame, key: str, flag: str, bitmaps: DataFrame, cell
     return rows.select(*columns, found.alias(flag))
 
 
+def _first(*then: str | Column) -> list[Column]:
+    """Order in which rows with one text stay: the longest original, the smallest doc_id, NULL after all others."""
+    return [-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id"), *then]
+
+
 def mark_copies(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: which row of its group of equal texts stays.
 
     Returns doc_id, keep_id, group_size, kept and text_sha256.  The longest original
     text stays, then the smallest doc_id.  A NULL text counts as empty; rows that
-    repeat a doc_id with an equal text are marked alike; a NULL doc_id loses ties
-    and is kept only if its whole group has none.  No rows give no rows.
+    repeat a doc_id with an equal text are marked alike; a NULL doc_id loses ties.
+    No rows give no rows.
     """
     text = text_of()
     keys = stored(docs.select("doc_id", text_hash(text).alias("text_sha256"), F.char_length(text).alias("n_chars")), "text-hashes")
-    total = keys.count()
+    return by_hash(keys, "text_sha256", keys.count(), _mark)
+
+
+def _mark(keys: DataFrame, total: int) -> DataFrame:
     rows = flag_repeated(keys, "text_sha256", "repeated", *repeated_cells(keys, "text_sha256", total))
     single = rows.filter(~F.col("repeated")).select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
     several = rows.filter("repeated").drop("repeated")
-    best = F.max_by("doc_id", F.struct("n_chars", -F.col("doc_id")))
-    groups = stored(several.groupBy("text_sha256").agg(best.alias("keep_id"), F.count("*").alias("group_size")), "text-groups")
+    best = F.min_by(F.struct("doc_id", "n_chars"), F.struct(*_first()))
+    groups = stored(several.groupBy("text_sha256").agg(best.alias("best"), F.count("*").alias("group_size")), "text-groups")
     marked = join_groups(several, groups, "text_sha256", "group_size", total)
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return single.unionByName(marked.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256"))
+    kept = F.struct("doc_id", "n_chars").eqNullSafe(F.col("best"))
+    return single.unionByName(marked.select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", kept.alias("kept"), "text_sha256"))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
@@ -91,10 +123,13 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     other row stays where it is.
     """
     text = text_of()
-    keyed = docs.select(F.struct("*").alias("row"), text_hash(text).alias("key"), F.struct(F.char_length(text), -F.col("doc_id"), F.xxhash64("*")).alias("rank"))
-    bitmaps, cells = repeated_cells(keyed.select("key"), "key", docs.count())
-    rows = flag_repeated(keyed, "key", "repeated", bitmaps, cells)
-    several = rows.filter("repeated").groupBy("key").agg(F.max_by("row", "rank").alias("row"))
+    keyed = docs.select(F.struct("*").alias("row"), text_hash(text).alias("key"), F.char_length(text).alias("n_chars"), "doc_id", F.xxhash64("*").alias("mixed"))
+    return by_hash(keyed, "key", docs.count(), _drop)
+
+
+def _drop(keyed: DataFrame, total: int) -> DataFrame:
+    rows = flag_repeated(keyed, "key", "repeated", *repeated_cells(keyed.select("key"), "key", total))
+    several = rows.filter("repeated").groupBy("key").agg(F.min_by("row", F.struct(*_first("mixed"))).alias("row"))
     return rows.filter(~F.col("repeated")).select("row.*").unionByName(several.select("row.*"))
 
 

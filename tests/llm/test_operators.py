@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from landfall.llm import components, fingerprints, packing, pieces, pii, quality, secrets, shards, simhash, word_encoder
+from landfall.llm import components, exact_copies, fingerprints, packing, pieces, pii, quality, secrets, shards, simhash, word_encoder
 from landfall.llm.pieces import MODEL_FILE
 from landfall.llm.token_counts import TOKENIZER_FILE
 
@@ -98,6 +99,34 @@ def test_packing_fills_sequences_without_padding(spark):
         assert total <= packing.SEQUENCE_TOKENS and total & (total - 1) == 0
 
 
+@pytest.mark.parametrize("most_bits", [exact_copies.MOST_BITS, 1 << 15])
+def test_copies_equal_brute_force(spark, monkeypatch, most_bits):
+    monkeypatch.setattr(exact_copies, "MOST_BITS", most_bits)
+    draw = random.Random(6)
+    # Ids are text; many texts differ in white space alone.
+    texts = [(f"d{draw.randrange(5000)}", "".join(draw.choices("ab \t\n\u00a0", k=draw.randint(0, 5)))) for _ in range(1500)] + [(f"u{i}", f"only {i}") for i in range(8000)]
+    texts = list(dict(texts).items()) + [(None, "a" + " " * 9), (None, "a"), ("n", None)]
+    flagged = []
+    flag = exact_copies.flag_repeated
+    monkeypatch.setattr(exact_copies, "flag_repeated", lambda *args: flagged.append(flag(*args)) or flagged[-1])
+    docs = spark.createDataFrame(texts, "doc_id string, text string")
+    rows = exact_copies.mark_copies(docs).collect()
+    groups = {}
+    for i, text in texts:
+        groups.setdefault(re.sub(r"[ \t-\r]", "", text or ""), []).append((-len(text or ""), i is None, i or "", i))
+    expected = Counter()
+    for key, members in groups.items():
+        best = min(members)
+        expected.update((i, best[3], len(members), (length, i) == (best[0], best[3]), hashlib.sha256(key.encode()).hexdigest()) for length, _, _, i in members)
+    assert Counter(map(tuple, rows)) == expected
+    assert (len(flagged) > 1) == (most_bits == 1 << 15)
+    # Whatever the filter's size, most texts without a copy are known to have none.
+    alone = sum(len(members) == 1 for members in groups.values())
+    assert sum(part.filter("NOT repeated").count() for part in flagged) > 0.95 * alone
+    kept = exact_copies.drop_copies(docs).collect()
+    assert Counter(map(tuple, kept)) == Counter((min(m)[3], dict(texts)[min(m)[3]] if min(m)[3] else "a" + " " * 9) for m in groups.values())
+
+
 def apart(one: str, other: str) -> float:
     """Share of paragraphs in common, by their definition."""
     a, b = (set(re.findall(r"[^\n]{1,128}", text)) for text in (one, other))
