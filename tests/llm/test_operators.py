@@ -84,19 +84,31 @@ def test_weighted_shards_move_few_keys(spark):
         assert sorted(slots) == list(range(len(slots)))
 
 
-def test_packing_fills_sequences_without_padding(spark):
-    docs = spark.createDataFrame([(i, "word " * (i * 37 % 5000)) for i in range(150)], "doc_id long, text string")
+@pytest.mark.parametrize("parts", [1, 40])
+def test_packing_fills_sequences_and_cuts_few_documents(spark, parts):
+    draw = random.Random(8)
+    words = {i: draw.choice([0, draw.randint(1, 30), draw.randint(1, 3000), draw.randint(400, 900)]) for i in range(1500)}
+    docs = spark.createDataFrame([(i, "word " * n) for i, n in words.items()], "doc_id long, text string").repartition(parts)
     path = os.path.join(FOLDER, TOKENIZER_FILE)
     rows = packing.pack(docs, path).toPandas().sort_values(["sequence_id", "offset"])
     own = Tokenizer.from_file(path)
+    cuts = 0
     for doc_id, own_rows in rows.sort_values("start").groupby("doc_id"):
-        ids = own.encode("word " * (doc_id * 37 % 5000), add_special_tokens=False).ids + [packing.END_ID]
-        assert own_rows["length"].sum() == len(ids)
+        ids = own.encode("word " * words[doc_id], add_special_tokens=False).ids + [packing.END_ID]
+        assert own_rows["start"].tolist() == [0, *np.cumsum(own_rows["length"])[:-1]] and own_rows["length"].sum() == len(ids)
+        assert set(own_rows["doc_tokens"]) == {len(ids)}
         assert all(zlib.crc32(array("I", ids[s : s + n]).tobytes()) == c for s, n, c in zip(own_rows["start"], own_rows["length"], own_rows["ids_crc32"], strict=True))
+        # Never the end token alone.
+        assert own_rows["length"].iloc[-1] > 1 or len(ids) == 1
+        cuts += len(own_rows) > len(ids) // packing.SEQUENCE_TOKENS + 2
+    assert cuts < (0.01 if parts == 1 else 0.1) * len(words)
+    padding = 0
     for _, sequence in rows.groupby("sequence_id"):
         assert sequence["offset"].tolist() == [0, *np.cumsum(sequence["length"])[:-1]]
         total = int(sequence["length"].sum())
-        assert total <= packing.SEQUENCE_TOKENS and total & (total - 1) == 0
+        assert total <= packing.SEQUENCE_TOKENS
+        padding += packing.SEQUENCE_TOKENS - total if total & (total - 1) else 0
+    assert padding < 0.002 * rows["length"].sum()
 
 
 @pytest.mark.parametrize("most_bits", [exact_copies.MOST_BITS, 1 << 15])
