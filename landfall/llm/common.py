@@ -8,11 +8,12 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.plans.tables import load
 from landfall.session import stored
 
-__all__ = ["documents", "join_groups", "load", "map_batches", "stored", "text_of"]
+__all__ = ["documents", "join_groups", "load", "map_batches", "named", "stored", "text_of"]
 
 #: A group with more than this share of all rows is joined by broadcast; at most
 #: its inverse, 1000, such groups can exist, whatever the data.
@@ -29,7 +30,12 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def named(column: str) -> Column:
+    """A column by its name, whatever characters that has."""
+    return F.col(f"`{column.replace('`', '``')}`")
+
+
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` whose Python workers can import this package.
 
     Workers on the same machine find it where it was imported from; on a cluster

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landfall.llm.common import documents, load, map_batches, text_of
 
@@ -143,7 +144,7 @@ def score_quality(docs: DataFrame, ranking: Ranking) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(ranking.score(found))], ["row", "score"])
 
     rows = docs.select(text_of().cast("binary").alias("text"), F.struct("*").alias("row"))
-    return map_batches(rows, run, f"row {rows.schema['row'].dataType.simpleString()}, score double")
+    return map_batches(rows, run, T.StructType([rows.schema["row"], T.StructField("score", T.DoubleType())]))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -16,21 +16,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from landfall.llm.common import documents, map_batches, text_of
+from landfall.llm.common import documents, map_batches, named, stored, text_of
 
 #: Documents that the field is fitted on, taken by a hash of their id, and the most
 #: windows of their tokens.
 FIT_DOCUMENTS = 20_000
 FIT_WINDOWS = 2_000
 WINDOW_TOKENS = 24
+# Numbers that are drawn for windows.
+DRAWS = 1 << 40
 
 #: What stands for a masked secret.
 MASK = "[SECRET]"
 
-#: Longer secrets are learned from their first so many characters.
-MOST_SECRET = 4096
-
 #: Kinds of spans in the order in which they are reported; the field's own come last.
 KINDS = ("assign", "access", "hex", "tagged")
 
@@ -39,6 +39,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _TOKEN = re.compile(r"[A-Za-z0-9_+/-]+")
+_NUMBER = re.compile("[0-9]+")
 _KEYWORD = re.compile(r"passw|secret|token|api_?key|credential", re.ASCII | re.IGNORECASE)
 # Secrets stand in lines with one of these or a keyword.
 _SIGN = re.compile("[0-9:=]")
@@ -52,12 +53,12 @@ _NEVER = -1e9
 _SHAPES = ("lower", "title", "upper", "mixed", "joined", "digits", "hex", "alnum", "alnum_mixed", "alnum_joined")
 _WORDLIKE = 5
 _LENGTHS = (6, 12, 20, 32)
-_FACTS = ("bias", "keyword", "after_keyword", "near_keyword", "assigned", "dotted", "at_sign", "key_id", "code_file", "secret_file")
+_FACTS = ("bias", "keyword", "after_keyword", "near_keyword", "assigned", "dotted", "at_sign", "key_id", "code_file", "secret_file", "changing", "long_changing", "long_often_changing")
 _FIRST_FACT = len(_SHAPES) * (len(_LENGTHS) + 1)
 FEATURES = _FIRST_FACT + len(_FACTS)
 _FACT = {name: _FIRST_FACT + i for i, name in enumerate(_FACTS)}
 #: Facts that can hold in a line without digits, keywords, "=" and ":".
-_PLAIN_FACTS = ("dotted", "at_sign", "code_file", "secret_file")
+_PLAIN_FACTS = ("dotted", "at_sign", "key_id", "code_file", "secret_file")
 
 Span = tuple[int, int, int]
 
@@ -133,6 +134,12 @@ def line_features(line: str, file: list[int]) -> tuple[list[tuple[int, int]], li
             row.append(_FACT["at_sign"])
         if token.startswith("AKIA"):
             row.append(_FACT["key_id"])
+        numbers = len(_NUMBER.findall(token)) if not token.isdigit() else 0
+        if numbers:
+            # Signs that secrets of any shape share: letters and digits in turns, over some length.
+            row.append(_FACT["changing"])
+            if len(token) >= 12:
+                row.append(_FACT["long_often_changing" if numbers > 1 else "long_changing"])
         places.append(match.span())
         rows.append(row)
     return places, rows
@@ -208,19 +215,37 @@ def _lines(text: str, plain: bool, keywords: list[int]) -> Iterator[tuple[int, i
         at = stop + 1
 
 
-def _windows(text: str) -> Iterator[tuple[list[list[int]], list[int]]]:
+def _windows(text: str, unknown: int | None = None) -> Iterator[tuple[list[list[int]], list[int]]]:
     """Training windows: features of tokens and their tags according to the fixed patterns.
 
-    They come from the first line of a text and from every line that is not plain.
+    They come from the first line of a text and from every line that is not plain.  With
+    ``unknown``, that kind's pattern gives no tags, and lines with a secret that only it
+    finds are left out: how well the field then finds that kind tells what it adds.
     """
     keywords = keyword_places(text)
-    spans = sorted((value_start(text, start, end) if kind == 0 else start, end) for start, kind, end in pattern_spans(text, keywords))
+    spans = sorted((value_start(text, start, end) if kind == 0 else start, end, kind) for start, kind, end in pattern_spans(text, keywords))
+    # Secrets in order, those that overlap as one.
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end, kind in spans:
+        if kind == unknown:
+            continue
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    known = list(zip(starts, ends, strict=True))
+    left_out = [(start, end) for start, end, kind in spans if kind == unknown and not any(a < end and start < b for a, b in known)]
     file, first = file_features(text), (0, text.find("\n") if "\n" in text else len(text))
     for at, stop in dict.fromkeys([first, *_lines(text, False, keywords)]):
+        if any(start < stop and at < end for start, end in left_out):
+            continue
         places, rows = line_features(text[at:stop], file)
         tags: list[int] = []
         for start, end in places:
-            inside = any(a < at + end and at + start < b for a, b in spans[bisect(spans, (at + start - MOST_SECRET,)) : bisect(spans, (at + end,))])
+            before = bisect(starts, at + end - 1) - 1
+            inside = before >= 0 and ends[before] > at + start
             tags.append(OUTSIDE if not inside else BEGIN if not tags or tags[-1] == OUTSIDE else INSIDE)
         for n in range(0, len(rows), WINDOW_TOKENS):
             yield rows[n : n + WINDOW_TOKENS], tags[n : n + WINDOW_TOKENS]
@@ -249,7 +274,8 @@ def fit_tagger(windows: list[tuple[list[list[int]], list[int]]], steps: int = 15
     for i, (rows, own) in enumerate(windows):
         tags[i, : len(own)], mask[i, : len(own)] = own, True
         for t, row in enumerate(rows):
-            active[i, t, : len(row)] = row
+            # Every other window is learned without exact shapes, so that a secret of a new shape is known by its other signs.
+            active[i, t, : len(row)] = row if i % 2 else [f if f >= _FIRST_FACT else FEATURES for f in row]
     # An inside tag that opens a window is the rest of a secret cut by it.
     tags[:, 0] = np.where(tags[:, 0] == INSIDE, BEGIN, tags[:, 0])
     truth = np.eye(3)[tags] * mask[..., None]
@@ -302,11 +328,16 @@ def learn_tagger(docs: DataFrame) -> SecretTagger:
     numbers = pa.list_(pa.int32())
     kinds = pa.list_(numbers), numbers, pa.bool_()
     chosen = F.broadcast(docs.select("doc_id").filter("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS).distinct())
-    windows = map_batches(docs.join(chosen, "doc_id").select(text_of().alias("text")), run, "features array<array<int>>, tags array<int>, secret boolean")
-    order = F.xxhash64("features", "tags")
+    read = map_batches(docs.join(chosen, "doc_id").select(text_of().alias("text")), run, "features array<array<int>>, tags array<int>, secret boolean")
+    windows = stored(read.withColumn("draw", F.pmod(F.xxhash64("features", "tags"), F.lit(DRAWS))), "secret-windows")
+    sizes = {row.secret: row["count"] for row in windows.groupBy("secret").count().collect()}
     half = FIT_WINDOWS // 2
-    picked = [windows.filter(kind).orderBy(order).limit(half).collect() for kind in (F.col("secret"), ~F.col("secret"))]
-    return fit_tagger([(row.features, row.tags) for rows in picked for row in rows])
+    picked = []
+    for secret, size in sizes.items():
+        # Most windows are left on the executors: about twice as many come as are needed, or all of a few.
+        share = DRAWS if size <= 2 * half else 2 * half * DRAWS // size
+        picked += windows.filter((F.col("secret") == secret) & (F.col("draw") < share)).orderBy("draw", F.xxhash64("tags", "features")).limit(half).collect()
+    return fit_tagger([(row.features, row.tags) for row in picked])
 
 
 def all_spans(text: str, tagger: SecretTagger, plain: bool) -> tuple[list[Span], list[Span]]:
@@ -339,9 +370,12 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
             columns = [batch.column(1), pa.array(base, span), pa.array(spans, span), pa.array(clean, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["row", "base", "spans", "clean"])
 
-    rows = docs.select("text", F.struct(*(F.col(c) for c in docs.columns if c != "text"), F.lit(0).alias("_")).alias("row"))
+    # One field more, under a new name, as a row may have no other columns.
+    spare = F.lit(0).alias("_" * (1 + max(map(len, docs.columns))))
+    rows = docs.select("text", F.struct(*(named(c) for c in docs.columns if c != "text"), spare).alias("row"))
     kind = "array<struct<start:int,kind:int,end:int>>"
-    return map_batches(rows, run, f"row {rows.schema['row'].dataType.simpleString()}, base {kind}, spans {kind}, clean string")
+    schema = T.StructType([rows.schema["row"], *T.StructType.fromDDL(f"base {kind}, spans {kind}, clean string")])
+    return map_batches(rows, run, schema)
 
 
 def masked(text: str, spans: list[Span]) -> str:
@@ -356,7 +390,7 @@ def masked(text: str, spans: list[Span]) -> str:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with its secrets masked in column ``text``; all rows and other columns stay."""
+    """``docs`` with its secrets masked in column ``text``; all rows and other columns stay, and so does a NULL text."""
     found = find_secrets(docs, learn_tagger(docs))
     return found.select(*(F.col("clean").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 

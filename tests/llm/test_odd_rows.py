@@ -11,16 +11,18 @@ from landfall.llm import exact_copies, fingerprints, host_rules, packing, period
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 BPE, PIECES = os.path.join(TOKENIZERS, token_counts.TOKENIZER_FILE), os.path.join(TOKENIZERS, pieces.MODEL_FILE)
-SCHEMA = "doc_id long, text string, source string, keep_id string, fingerprint int, row string, score string, key string"
+SCHEMA = "doc_id long, text string, source string, keep_id string, fingerprint int, row string, score string, key string, _ int, `a.b` int"
 
 # Texts and the password in them are made up for the test.
 LONG = "word, and more words " * 20_000
 ROWS = [(1, "one two three four"), (1, "one two three four"), (2, None), (3, ""), (None, "no id"), (4, LONG), (5, "one  two three four"), (6, "password: hunter2abc\nnext"), (None, None)]
 
 
-@pytest.fixture(scope="module")
-def docs(spark):
-    return spark.createDataFrame([(i, t, *[None] * 6) for i, t in ROWS], SCHEMA)
+@pytest.fixture(scope="module", params=["long", "string"])
+def docs(spark, request):
+    """The rows with ids of either kind."""
+    rows = spark.createDataFrame([(i, t, *[None] * 8) for i, t in ROWS], SCHEMA)
+    return rows.withColumn("doc_id", F.col("doc_id").cast(request.param))
 
 
 @pytest.fixture(scope="module")

@@ -223,6 +223,52 @@ def test_tagger_finds_secrets_that_no_pattern_does():
     assert secrets.masked(text, spans) == f"plain words\ncredential = {secrets.MASK} and 555-1234"
 
 
+def secretive(draw: random.Random) -> str:
+    """A made-up text with plain lines, numbers that are no secrets, and up to two made-up secrets."""
+    word = lambda: "".join(draw.choices("abcdefghijklmnoprstuvw", k=draw.randint(2, 9)))
+    key = lambda letters, n: "".join(draw.choices(letters, k=n))
+    upper, lower, both = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/"
+    numbers = lambda: draw.choice([f"Call {draw.randint(200, 999)}-{draw.randint(1000, 9999)} on 2024-05-06.", f"Order no: {draw.randint(10**6, 10**9)}", f"{word()} = {word()}", f"tokens: {word()} {word()}"])
+    lines = [" ".join(word() for _ in range(9)) if draw.random() < 0.6 else numbers() for _ in range(6)]
+    for _ in range(draw.randint(0, 2)):
+        name = draw.choice(["password", "token", "api_key"])
+        lines.insert(2, draw.choice([f'{name} = "{key(both, draw.randint(12, 40))}"', f"{name}: {key(lower, 40)}", f"{word()}_id = AKIA{key(upper, 16)}", f"{word()} {key(lower, 32)}"]))
+    return "\n".join(lines)
+
+
+@pytest.mark.parametrize("unknown,recall", [(0, 0.85), (1, 0.85), (2, 0.95)])
+def test_tagger_finds_kinds_of_secrets_it_never_saw(unknown, recall):
+    draw = random.Random(3)
+    texts = [secretive(draw) for _ in range(2000)]
+    windows = [window for text in texts[:1000] for window in secrets._windows(text, unknown) if window[0]]
+    windows.sort(key=lambda window: not any(window[1]))
+    tagger = secrets.fit_tagger(windows[: 2 * sum(any(tags) for _, tags in windows)])
+    found = caught = tagged = right = 0
+    for text in texts[1000:]:
+        places = secrets.keyword_places(text)
+        base = secrets.pattern_spans(text, places)
+        spans = tagger.spans(text, True, places)
+        meets = lambda a, b, others: any(a < end and start < b for start, _, end in others)
+        for start, kind, end in base:
+            if kind == unknown and not meets(start, end, [s for s in base if s[1] != unknown]):
+                found += 1
+                caught += meets(start, end, spans)
+        tagged += len(spans)
+        right += sum(meets(start, end, base) for start, _, end in spans)
+    assert found > 50 and caught >= recall * found and right >= 0.98 * tagged
+
+
+def test_fixed_patterns_equal_plain_expressions():
+    draw = random.Random(12)
+    pieces_of_text = ["password", "Token", "api_key", "apikey", "secret", '"', "'", " ", ":", "=", "AKIA", "ABCDEFGH1234", "0a1b2c3d4e5f", "x", "\n", "é", "İ", "/+-."]
+    rules = [r"(?ia:(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+))", "AKIA[A-Z0-9]+", "[0-9a-f]+"]
+    for _ in range(5000):
+        text = "".join(draw.choices(pieces_of_text, k=draw.randint(1, 14)))
+        expected = [(m.start(), 0, m.end()) for m in re.finditer(rules[0], text) if len(m[2]) >= 6]
+        expected += [(m.start(), kind, m.end()) for kind, least in ((1, 20), (2, 24)) for m in re.finditer(rules[kind], text) if len(m[0]) >= least]
+        assert sorted(secrets.pattern_spans(text)) == sorted(expected)
+
+
 def test_viterbi_finds_the_best_of_all_tag_sequences():
     draw = np.random.default_rng(2)
     tagger = secrets.SecretTagger(draw.normal(size=(secrets.FEATURES, 3)), draw.normal(size=(3, 3)))
