@@ -43,8 +43,8 @@ _NUMBER = re.compile("[0-9]+")
 _KEYWORD = re.compile(r"passw|secret|token|api_?key|credential", re.ASCII | re.IGNORECASE)
 # Secrets stand in lines with one of these or a keyword.
 _SIGN = re.compile("[0-9:=]")
-# What every keyword begins with, in lower case.
-_STEMS = ("passw", "secret", "token", "api", "credential")
+# What every keyword, and the id of an access key, begins with, in lower case.
+_STEMS = ("passw", "secret", "token", "api", "credential", "akia")
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 _NEVER = -1e9
@@ -58,7 +58,7 @@ _FIRST_FACT = len(_SHAPES) * (len(_LENGTHS) + 1)
 FEATURES = _FIRST_FACT + len(_FACTS)
 _FACT = {name: _FIRST_FACT + i for i, name in enumerate(_FACTS)}
 #: Facts that can hold in a line without digits, keywords, "=" and ":".
-_PLAIN_FACTS = ("dotted", "at_sign", "key_id", "code_file", "secret_file")
+_PLAIN_FACTS = ("dotted", "at_sign", "code_file", "secret_file")
 
 Span = tuple[int, int, int]
 
