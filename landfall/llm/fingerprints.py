@@ -25,6 +25,7 @@ ROW_CELLS = 16
 #: linear: at first so many to each, then half as many each time.
 DEALT = 36
 RETRIES = 16
+FEW = 8
 
 #: Rounds after which peeling has long ended.
 PEEL_ROUNDS = 24
@@ -91,8 +92,11 @@ def _retried(signed: Column, deal: Column) -> Column:
     """Digests apart when those of both sides are dealt out to ``deal`` sketches; NULL once any fails.
 
     The other side's digests count as -1, so that adding them subtracts its sketch.
-    Sorted by sketch, each one's digests are a slice, so the time grows with their number.
+    For many sketches the digests are sorted by sketch, and each takes a slice, so that the
+    time grows with their number; for a few, picking them out is faster.
     """
+    picked = lambda n: let(F.filter(signed, lambda item: F.pmod(item["key"], deal) == n), sketch)
+    few = F.aggregate(F.sequence(F.lit(0), deal - 1), F.lit(0), lambda total, n: F.when(total.isNotNull(), total + peel(picked(n))))
 
     def peeled(dealt: Column) -> Column:
         first = lambda i: (i == 0) | (F.get(dealt, i - 1)["sketch"] != F.get(dealt, i)["sketch"])
@@ -101,7 +105,8 @@ def _retried(signed: Column, deal: Column) -> Column:
         add = lambda starts: lambda total, n: F.when(total.isNotNull(), total + peel(part(F.get(starts, n), F.coalesce(F.get(starts, n + 1), F.size(dealt)))))
         return let(F.filter(places, first), lambda starts: F.aggregate(F.sequence(F.lit(0), F.size(starts) - 1), F.lit(0), add(starts)))
 
-    return let(F.sort_array(F.transform(signed, lambda item: F.struct(F.pmod(item["key"], deal).alias("sketch"), item.alias("item")))), peeled)
+    dealt = F.transform(signed, lambda item: F.struct(F.pmod(item["key"], deal).alias("sketch"), item.alias("item")))
+    return F.when(deal <= FEW, few).otherwise(let(F.sort_array(dealt), peeled))
 
 
 def likeness(one: Column, other: Column) -> Column:
