@@ -140,3 +140,44 @@ hits AS (SELECT m.output_dir, r.topic, r."partition", r."offset", r.value, bool_
          WHERE r.value IS NOT NULL GROUP BY ALL)
 SELECT output_dir, topic, "partition", "offset", {landed_text_sql('value')} AS value FROM hits WHERE NOT kept
 """
+
+
+def landing_completeness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stream output folder: the records its queries committed, those its files hold, and the difference.
+
+    A folder can lose records without any failure, for example when its stream restarts with a
+    new checkpoint.  A record counts once for a folder, however many batches cover it,
+    and tombstones, which land no row, do not count.
+    """
+    jobs = load(spark, tables_dir, "ingest_jobs").select(F.col("job_name").alias("query_name"), "output_dir")
+    progress = load(spark, tables_dir, "stream_progress").where(F.col("committed_at").isNotNull()).join(jobs, "query_name")
+    committed = progress.select("output_dir", "topic", "partition", "start_offset", "end_offset").distinct()
+    records = record_columns(load(spark, tables_dir, "topic_records").where(F.col("value").isNotNull()))
+    covered = records_in_ranges(records, committed).select("output_dir", "topic", "partition", "offset").distinct()
+    files = load(spark, tables_dir, "landed_files").where("committed").select("output_dir", "file_name", "records")
+    landed = files.dropDuplicates(["output_dir", "file_name"]).groupBy("output_dir").agg(F.sum("records").alias("landed"))
+    expected = covered.groupBy("output_dir").agg(F.count(F.lit(1)).alias("expected"))
+    counted = committed.select("output_dir").distinct().join(expected, "output_dir", "left").join(landed, "output_dir", "left")
+    expected_records, landed_records = F.coalesce("expected", F.lit(0)), F.coalesce("landed", F.lit(0))
+    return counted.select(
+        "output_dir",
+        expected_records.cast("bigint").alias("expected_records"),
+        landed_records.cast("bigint").alias("landed_records"),
+        (expected_records - landed_records).cast("bigint").alias("missing_records"),
+    )
+
+
+LANDING_COMPLETENESS_SQL = """
+WITH p AS (SELECT j.output_dir, s.* FROM stream_progress s JOIN ingest_jobs j ON j.job_name = s.query_name
+           WHERE s.committed_at IS NOT NULL),
+covered AS (SELECT DISTINCT p.output_dir, r.topic, r."partition", r."offset"
+            FROM p JOIN topic_records r ON r.topic = p.topic AND r."partition" = p."partition"
+             AND r."offset" >= p.start_offset AND r."offset" < p.end_offset WHERE r.value IS NOT NULL),
+e AS (SELECT output_dir, count(*) AS n FROM covered GROUP BY output_dir),
+l AS (SELECT output_dir, CAST(sum(records) AS BIGINT) AS n
+      FROM (SELECT DISTINCT output_dir, file_name, records FROM landed_files WHERE committed) GROUP BY output_dir)
+SELECT d.output_dir, coalesce(e.n, 0) AS expected_records, coalesce(l.n, 0) AS landed_records,
+       coalesce(e.n, 0) - coalesce(l.n, 0) AS missing_records
+FROM (SELECT DISTINCT output_dir FROM p) d
+LEFT JOIN e ON e.output_dir = d.output_dir LEFT JOIN l ON l.output_dir = d.output_dir
+"""

@@ -67,8 +67,8 @@ def write_csv(
     df.write.mode("errorifexists").options(**opts).csv(path)
 
 
-def read_landed(spark: SparkSession, path: str, *, keep_whitespace: bool = False) -> DataFrame:
-    """Read a landed folder back as one ``value`` column.
+def read_landed(spark: SparkSession, path: str | list[str], *, keep_whitespace: bool = False) -> DataFrame:
+    """Read a landed folder, or several, back as one ``value`` column.
 
     A folder written by the streaming sink is read through its ``_spark_metadata``
     log, so only committed files count and stray files are ignored.

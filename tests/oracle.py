@@ -21,6 +21,8 @@ SPARK_TYPE = {
     "TIMESTAMP": "timestamp",
     "DOUBLE": "double",
     "BOOLEAN": "boolean",
+    "DATE": "date",
+    "DOUBLE[]": "array<double>",
 }
 
 
@@ -51,6 +53,8 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(item) for item in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
