@@ -140,7 +140,8 @@ class Lane:
 
     def archive(self, source: TopicArchive) -> TopicArchive:
         """The lane as a source; a pattern for a path lets a stream replay files it planned elsewhere."""
-        return TopicArchive(f"{self.staging_dir}/lane-{self.number:04d}-*", source.topic, records_per_file=self.records_per_file)
+        path = f"{self.staging_dir}/lane-{self.number:04d}-*"
+        return TopicArchive(path, source.topic, records_per_file=self.records_per_file, seen_block=source.seen_block)
 
 
 def latest_lane(spark: SparkSession, staging_dir: str) -> Lane | None:

@@ -49,12 +49,16 @@ class TopicArchive:
     records_per_file: a known bound on records per file (as written by
         ``write_archive(max_records_per_file=...)``), which lets a stream cap
         its micro-batches by counting files instead of re-staging the archive.
+    seen_block: offsets for which a stream remembers in one bitmap what it has read
+        (see ``unseen_records``), instead of an entry for each record.  A checkpoint
+        keeps the way it began with.
     """
 
     path: str
     topic: str
     may_repeat: bool = True
     records_per_file: int | None = None
+    seen_block: int | None = None
 
     def folder_and_pattern(self) -> tuple[str, str | None]:
         """Folder to list and file-name pattern to keep, judged from the name alone.

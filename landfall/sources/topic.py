@@ -8,7 +8,7 @@ from typing import Union
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators.ranges import filter_to_ranges
-from landfall.operators.records import distinct_records
+from landfall.operators.records import distinct_records, unseen_records
 from landfall.sources.archive import BucketedArchive, TopicArchive, read_archive, read_bucketed_archive, stream_archive
 from landfall.sources.envelope import RECORD_KEY
 from landfall.sources.kafka import KafkaTopic, read_kafka, stream_kafka
@@ -61,4 +61,6 @@ def stream_topic(
     records = stream_archive(
         spark, source, max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger
     )
-    return distinct_records(records) if source.may_repeat else records
+    if not source.may_repeat:
+        return records
+    return unseen_records(records, source.seen_block) if source.seen_block else distinct_records(records)
