@@ -1,8 +1,9 @@
 """Scheduled batch ingest: every run lands only what was written since the runs before it.
 
-Each run has a numbered folder of its own with two parts: ``ranges``, the offsets it took
-and those it found expired, and ``landed``, its headerless CSV.  A run counts once its
-CSV is complete, so one that failed is simply repeated, and what it left is never read.
+Each run has a numbered folder of its own with three parts: ``ranges``, the offsets it took
+and those it found expired; ``landed``, its headerless CSV; and ``report``, what it counted.
+A run counts once its report is complete, so one that failed is simply repeated, and what
+it left is never read.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import fs
+from landfall.operators.metrics import size_quantiles
 from landfall.operators.snapshot import snapshot_ranges
 from landfall.plans.batch_jobs import ingest_batch
 from landfall.plans.duckdb_text import RECORDS_CTE, landed_text_sql, quote
@@ -27,13 +29,15 @@ log = logging.getLogger("landfall")
 
 RANGES_SCHEMA = "topic string, partition int, start_offset bigint, end_offset bigint, expired_from bigint"
 
+REPORT_SCHEMA = "run string, records bigint, tombstones bigint, payload_bytes bigint, size_sketch binary"
+
 # Lost ranges that the log names one by one.
 NAMED_LOSSES = 20
 
 
 def completed_runs(spark: SparkSession, root: str) -> dict[str, str]:
     """The folder of each completed run under ``root`` by its name, earliest first."""
-    names = [name for name in fs.list_names(spark, root) if fs.exists(spark, f"{root}/{name}/landed/_SUCCESS")]
+    names = [name for name in fs.list_names(spark, root) if fs.exists(spark, f"{root}/{name}/report/_SUCCESS")]
     return {name.split("-", 1)[1]: f"{root}/{name}" for name in names}
 
 
@@ -63,7 +67,9 @@ def land_new_records(spark: SparkSession, source: TopicSource, retained: DataFra
     )
     ranges.write.parquet(f"{folder}/ranges")
     ranges = spark.read.schema(RANGES_SCHEMA).parquet(f"{folder}/ranges")
-    ingest_batch(spark, source, f"{folder}/landed", ranges=ranges.drop("expired_from"))
+    report = ingest_batch(spark, source, f"{folder}/landed", ranges=ranges.drop("expired_from"), sizes=True)
+    counted = (run, report.records, report.tombstones, report.payload_bytes, report.size_sketch)
+    spark.createDataFrame([counted], REPORT_SCHEMA).coalesce(1).write.parquet(f"{folder}/report")
 
 
 def expired_between_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -82,6 +88,17 @@ def read_runs(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, folders).select(_run_name("landed").alias("run"), "value")
 
 
+def run_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """What each completed run counted and its quantiles of payload sizes, and a row with NULL for ``run`` over all of them.
+
+    It reads the runs' reports alone, neither records nor landed files.
+    """
+    folders = [f"{folder}/report" for folder in completed_runs(spark, root).values()]
+    reports = spark.read.schema(REPORT_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], REPORT_SCHEMA)
+    totals = [F.sum(name).alias(name) for name in ("records", "tombstones", "payload_bytes")]
+    return reports.rollup("run").agg(*totals, *size_quantiles(F.col("size_sketch"), {"p50_bytes": 0.5, "p90_bytes": 0.9, "p99_bytes": 0.99}))
+
+
 def _run_name(part: str):
     """The run that a row's file belongs to."""
     return F.regexp_extract("_metadata.file_path", rf"/[0-9]{{6,}}-([^/]+)/{part}/[^/]+$", 1)
@@ -107,6 +124,16 @@ def incremental_batch_landing(spark: SparkSession, tables_dir: str, *, topic: st
     return read_runs(spark, root).select(F.col("run").cast("date").alias("run_day"), "value")
 
 
+def scheduled_run_sizes(spark: SparkSession, tables_dir: str, *, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Per daily run of a topic, and over all runs: records, tombstones, payload bytes and quantiles of payload sizes.
+
+    Shows whether runs grow and what file sizes to plan for.
+    """
+    root = fresh_folder(spark, "scheduled")
+    incremental_batch_landing(spark, tables_dir, topic=topic, root=root)
+    return run_sizes(spark, root)
+
+
 INCREMENTAL_BATCH_LANDING_SQL = f"""
 WITH {RECORDS_CTE},
 o AS (SELECT *, CAST(observed_at AS DATE) AS day FROM partition_offsets WHERE topic = {quote(DEFAULT_TOPIC)}),

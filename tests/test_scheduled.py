@@ -8,7 +8,9 @@ from collections import defaultdict
 import pytest
 
 from landfall.plans import landings, progress_reports, scheduled
+from landfall.plans.tables import DEFAULT_TOPIC, archive
 from landfall.sources.archive import TopicArchive
+from landfall.sources.topic import read_topic
 from tests.conftest import tables
 from tests.oracle import assert_same, duckdb_rows
 from tests.test_streaming import envelopes
@@ -39,6 +41,31 @@ def test_a_failed_run_is_repeated_and_expired_offsets_are_told(spark, scratch):
     assert [tuple(row) for row in scheduled.expired_between_runs(spark, root).collect()] == [("second", "t", 0, 3, 5)]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sizes_over_runs_within_two_percent(spark, scale, scratch):
+    landed = scheduled.incremental_batch_landing(spark, tables(scale), root=scratch)
+    found = {row.run: row for row in scheduled.run_sizes(spark, scratch).collect()}
+    total = found.pop(None)
+    assert set(found) == set(scheduled.completed_runs(spark, scratch))
+    for name in ("records", "tombstones", "payload_bytes"):
+        assert total[name] == sum(row[name] for row in found.values())
+    assert total.records - total.tombstones == landed.count()
+    ranges = [f"{folder}/ranges" for folder in scheduled.completed_runs(spark, scratch).values()]
+    rows = read_topic(spark, archive(tables(scale), DEFAULT_TOPIC), ranges=spark.read.parquet(*ranges), columns=["value"])
+    sizes = sorted(len(row.value) for row in rows.where("value IS NOT NULL").select("value").collect())
+    for share, size in ((0.5, total.p50_bytes), (0.9, total.p90_bytes), (0.99, total.p99_bytes)):
+        low, high = bisect.bisect_left(sizes, size), bisect.bisect_right(sizes, size)
+        assert low < high and low - 0.02 * len(sizes) - 1 <= share * len(sizes) <= high + 0.02 * len(sizes) + 1
+
+
+def test_sizes_without_payloads(spark, scratch):
+    envelopes(spark, [(0, 0, None)]).write.parquet(f"{scratch}/archive")
+    retained = spark.createDataFrame([("t", 0, 0, 1)], "topic string, partition int, start_offset long, end_offset long")
+    scheduled.land_new_records(spark, TopicArchive(f"{scratch}/archive", "t"), retained, f"{scratch}/runs", "only")
+    rows = {tuple(row) for row in scheduled.run_sizes(spark, f"{scratch}/runs").collect()}
+    assert rows == {("only", 1, 1, 0, None, None, None), (None, 1, 1, 0, None, None, None)}
+
+
 def test_no_runs(spark, scratch):
     assert scheduled.read_runs(spark, scratch).count() == 0
     assert scheduled.expired_between_runs(spark, scratch).count() == 0
