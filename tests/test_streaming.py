@@ -289,3 +289,18 @@ def test_copies_are_dropped_across_batches_bounded_by_bytes_with_state_on_disk(s
     kept = {os.path.splitext(name)[1] for _, _, names in os.walk(f"{ckpt.removeprefix('file:')}/state/0") for name in names if not name.startswith(".")}
     assert kept & {".zip", ".changelog"} and ".delta" not in kept
     assert spark.conf.get(STATE_STORE, None) is None
+
+
+def test_state_has_about_one_partition_per_core_however_many_tables_are_shuffled_into(spark, scratch):
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    envelopes(spark, [(0, i, b"b%d" % i) for i in range(6)]).write.parquet(f"{scratch}/src")
+    spark.conf.set("spark.sql.shuffle.partitions", "96")
+    try:
+        stream = stream_jobs.start_capped_stream(spark, TopicArchive(f"{scratch}/src", "t"), f"{scratch}/out", f"{scratch}/ckpt", 3, available_now=True)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "96"
+        assert drain_available(stream).records == 6
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
+    partitions = [name for name in os.listdir(f"{scratch}/ckpt/state/0".removeprefix("file:")) if name.isdigit()]
+    assert len(partitions) == max(8, spark.sparkContext.defaultParallelism)
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
