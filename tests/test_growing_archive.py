@@ -49,6 +49,27 @@ def test_every_run_may_have_another_cap(spark, scratch):
         assert landed(spark, f"{scratch}/out") == sorted(f"v{i}" for i in range(40 * n + 45))
 
 
+def test_a_lower_cap_reads_only_records_that_were_not_landed(spark, scratch):
+    source = TopicArchive(f"{scratch}/src", "t")
+    for n, (cap, new) in enumerate([(None, 40), (64, 40), (16, 40), (None, 40)]):
+        add(spark, source.path, 40 * n, 40 * n + 40)
+        # The first records are archived once more.
+        add(spark, source.path, 0, 30 if n else 0)
+        assert sum(drain(spark, source, scratch, cap)) == new
+    assert landed(spark, f"{scratch}/out") == sorted(f"v{i}" for i in range(160))
+
+
+def test_a_stream_that_starts_over_lands_what_its_lane_left_out(spark, scratch):
+    source = TopicArchive(f"{scratch}/src", "t")
+    for n, cap in enumerate((None, 16)):
+        add(spark, source.path, 20 * n, 20 * n + 20)
+        drain(spark, source, scratch, cap)
+    for name in ("ckpt", "out"):
+        os.rename(f"{scratch}/{name}".removeprefix("file:"), f"{scratch}/{name}-before".removeprefix("file:"))
+    assert sum(drain(spark, source, scratch, None)) == 40
+    assert landed(spark, f"{scratch}/out") == sorted(f"v{i}" for i in range(40))
+
+
 @pytest.mark.parametrize("caps", [[None, None, 3], [1, 100], [200, None]])
 def test_a_run_stopped_after_staging_binds_no_later_run(spark, scratch, monkeypatch, caps):
     source = TopicArchive(f"{scratch}/src", "t")
