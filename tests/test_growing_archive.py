@@ -141,6 +141,22 @@ def test_capped_open_ended_stream_follows_the_archive(spark, scratch):
     assert not spark.streams.active
 
 
+def test_a_growing_archive_is_followed_with_about_one_task_per_core(spark, scratch):
+    source, shuffled = TopicArchive(f"{scratch}/src", "t"), spark.conf.get("spark.sql.shuffle.partitions")
+    tasks = set()
+    try:
+        # Every task reports its state to the driver, in each micro-batch.
+        for n, partitions in enumerate(("72", "96")):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            add(spark, source.path, 4 * n, 4 * n + 4)
+            stream = stream_jobs.start_capped_stream(spark, source, f"{scratch}/out", f"{scratch}/ckpt", 4, available_now=True)
+            assert drain_available(stream).records == 4
+            tasks |= {state.numShufflePartitions for progress in stream.query.recentProgress for state in progress.stateOperators}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
+    assert tasks == {max(8, spark.sparkContext.defaultParallelism)}
+
+
 def test_files_with_old_dates_are_read(spark, scratch):
     source = TopicArchive(f"{scratch}/src", "t")
     add(spark, source.path, 0, 5)
