@@ -9,7 +9,8 @@ import pytest
 
 from landfall.plans import stream_jobs
 from landfall.sinks.csv import read_landed
-from landfall.sources.archive import TopicArchive
+from landfall.sources.archive import TopicArchive, read_archive
+from landfall.sources.envelope import RECORD_KEY
 from landfall.streaming.ingest import drain_available, run_until_stopped
 from tests.test_streaming import envelopes
 
@@ -59,6 +60,18 @@ def test_a_lower_cap_reads_only_records_that_were_not_landed(spark, scratch):
     assert landed(spark, f"{scratch}/out") == sorted(f"v{i}" for i in range(160))
 
 
+def test_landed_records_are_left_out_without_a_broadcast(spark, scratch):
+    source = TopicArchive(f"{scratch}/src", "t")
+    add(spark, source.path, 0, 5)
+    drain(spark, source, scratch, None)
+    add(spark, source.path, 3, 8)
+    rest = read_archive(spark, source).join(stream_jobs.landed_keys(spark, f"{scratch}/ckpt"), list(RECORD_KEY), "left_anti")
+    assert sorted(row.offset for row in rest.collect()) == [5, 6, 7]
+    # The plan that ran, after its shuffles showed how small both sides are.
+    plan = rest._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_stream_that_starts_over_lands_what_its_lane_left_out(spark, scratch):
     source = TopicArchive(f"{scratch}/src", "t")
     for n, cap in enumerate((None, 16)):
