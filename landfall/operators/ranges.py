Write arriving records to an archive without intermediate copies

Symptom: archive_topics wrote everything that arrived to a working folder, read it twice to find what the archive already held, and copied the new part once more before appending it.
Evidence: on a table of 724,443 rows the profiler counted 7,661,984 rows read, 363 MB shuffled and 575 CPU seconds a GB; most of the reads above the input were of these copies.
Fix: A first run writes straight into the archive. Later runs leave out held records in one join with the held intervals, before copies are dropped, and keep only new records aside. Held and new intervals are merged once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 818 -> 724 s, shuffle 3.76 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 3.65 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2662 -> 2480 s, shuffle 23.06 -> 21.95 GB, spill 0.00 -> 0.00 GB, read 36.28 -> 21.86 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 950 -> 694 s, shuffle 3.76 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 3.65 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -199,6 +199,16 @@ def _bucketed_ranges(ranges: DataFrame, start: str, end: str, width: int) -> Dat
     )
 
 
+def _extents(renamed: DataFrame, start: str, end: str) -> list:
+    """Lowest start and highest end of the ranges per partition, or over all if there are many partitions."""
+    extents = renamed.where(F.col(start) < F.col(end)).groupBy("_r_topic", "_r_partition").agg(F.min(start).alias(start), F.max(end).alias(end))
+    bounds = collect_bounded(extents, DEFAULT_LOCAL_ROWS)
+    if bounds is None:
+        everywhere = extents.agg(F.min(start).alias(start), F.max(end).alias(end))
+        bounds = everywhere.select(F.lit(None).alias("_r_topic"), F.lit(None).alias("_r_partition"), start, end).collect()
+    return bounds
+
+
 def records_in_ranges(
     records: DataFrame,
     ranges: DataFrame,
@@ -217,10 +227,13 @@ def records_in_ranges(
     ``bucket_width=None`` picks the width from the ranges
     (``choose_bucket_width``).  ``broadcast_rows=None`` leaves the join
     strategy to Spark.  With ``how="left_semi"`` each record row is kept once
-    if any range holds it, and only the record columns are returned.  Topics, partitions
-    and offsets of the ranges reach the scan; records with a block column (see
-    ``record_columns``) are read only from the folders that ranges touch.
+    if any range holds it, and with ``how="left_anti"`` if none does; only the record
+    columns are returned.  Topics, partitions and offsets of the ranges reach the scan
+    (not with ``left_anti``, which needs the records outside); records with a block column
+    (see ``record_columns``) are read only from the folders that ranges touch.
     """
+    if how not in ("inner", "left_semi", "left_anti"):
+        raise ValueError("how must be 'inner', 'left_semi' or 'left_anti'")
     block = block_of(records)
     renamed = ranges.withColumnRenamed("topic", "_r_topic").withColumnRenamed("partition", "_r_partition")
     fetched = _fetch(renamed, DEFAULT_LOCAL_ROWS) if broadcast_rows is not None else None
@@ -234,7 +247,6 @@ def records_in_ranges(
         if bucket_width <= 0:
             raise ValueError("bucket_width must be positive")
         bucketed = _bucketed_ranges(base, start, end, bucket_width)
-        bounds = local
         spans = [r[end] - r[start] for r in local if r[start] is not None and r[end] is not None and r[end] > r[start]]
         exploded = sum(-(-span // bucket_width) + 1 for span in spans)
         if exploded <= broadcast_rows:
@@ -243,11 +255,6 @@ def records_in_ranges(
         if broadcast_rows is not None:
             # Written once; the checks and the join below read that copy.
             ranges = renamed = stored(renamed, "ranges")
-        extents = renamed.where(F.col(start) < F.col(end)).groupBy("_r_topic", "_r_partition").agg(F.min(start).alias(start), F.max(end).alias(end))
-        bounds = collect_bounded(extents, DEFAULT_LOCAL_ROWS)
-        if bounds is None:
-            everywhere = extents.agg(F.min(start).alias(start), F.max(end).alias(end))
-            bounds = everywhere.select(F.lit(None).alias("_r_topic"), F.lit(None).alias("_r_partition"), start, end).collect()
         if bucket_width is None:
             bucket_width = choose_bucket_width(ranges, start, end)
         if block and block[1] % bucket_width:
@@ -257,7 +264,8 @@ def records_in_ranges(
         bucketed = _bucketed_ranges(renamed, start, end, bucket_width)
         if broadcast_rows is not None:
             bucketed = bounded_broadcast(bucketed, broadcast_rows)
-    records = records.where(_scan_bounds(bounds, start, end))
+    if how != "left_anti":
+        records = records.where(_scan_bounds(_extents(renamed, start, end) if fetched is None else local, start, end))
     keyed = records.withColumn(_BUCKET, offset_bucket("offset", bucket_width))
     cond = (
         (keyed["topic"] == bucketed["_r_topic"])
@@ -269,10 +277,8 @@ def records_in_ranges(
     if block:
         # Folders without a range are skipped when the query runs.
         cond = cond & (keyed[block[0]] == F.call_function("div", bucketed[_BUCKET], F.lit(block[1] // bucket_width)))
-    if how == "left_semi":
-        return keyed.join(bucketed, cond, "left_semi").drop(_BUCKET)
     if how != "inner":
-        raise ValueError("how must be 'inner' or 'left_semi'")
+        return keyed.join(bucketed, cond, how).drop(_BUCKET)
     joined = keyed.join(bucketed, cond, "inner")
     return joined.drop(keyed[_BUCKET]).drop(bucketed[_BUCKET]).drop("_r_topic", "_r_partition")
 

@@ -171,8 +171,8 @@ def merged_intervals(intervals: DataFrame) -> DataFrame:
     return numbered.groupBy("topic", "partition", "number").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("number")
 
 
-def offset_intervals(records: DataFrame) -> DataFrame:
-    """Runs of offsets without a gap that ``records`` hold: topic, partition, first and last.
+def offset_intervals(records: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """Runs of offsets without a gap that ``records`` and the intervals ``held`` cover: topic, partition, first and last.
 
     Offsets are joined to runs inside buckets first, so no window holds a whole partition.
     """
@@ -180,7 +180,8 @@ def offset_intervals(records: DataFrame) -> DataFrame:
     rows = records.select(*RECORD_KEY, offset_bucket("offset", INTERVAL_BUCKET).alias("bucket")).distinct()
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("offset"))
     runs = rows.withColumn("run", F.col("offset") - place).groupBy(*keys, "run").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
-    return merged_intervals(runs.select("topic", "partition", "first", "last"))
+    runs = runs.select("topic", "partition", "first", "last")
+    return merged_intervals(runs if held is None else held.select(*runs.columns).unionByName(runs))
 
 
 def grow_archive(records: DataFrame, path: str) -> DataFrame:
@@ -194,19 +195,20 @@ def grow_archive(records: DataFrame, path: str) -> DataFrame:
     the archive's keys.  Only one run at a time may write an archive.
     """
     spark = records.sparkSession
-    new = stored(records.select(*ENVELOPE_SCHEMA.fieldNames()).distinct(), "arrived")
+    arrived = records.select(*ENVELOPE_SCHEMA.fieldNames())
     held = held_intervals(spark, path)
-    if held is not None:
-        known = records_in_ranges(new, held.select("topic", "partition", "first", (F.col("last") + 1).alias("beyond")), start="first", end="beyond")
-        new = new.join(known.select(*RECORD_KEY), list(RECORD_KEY), "left_anti").select(*ENVELOPE_SCHEMA.fieldNames())
-    before = held.select("topic", "partition", "first", "last") if held is not None else None
-    new = stored(new, "new-records")
-    if held is not None and new.isEmpty():
-        return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
-    new.write.mode("append").parquet(path)
-    added = offset_intervals(new)
-    intervals = added if before is None else merged_intervals(before.unionByName(added))
-    intervals.write.parquet(f"{path.rstrip('/')}-held/{_runs(spark, path)}")
+    if held is None:
+        # All records are new, and the archive is then the copy to take their intervals from.
+        arrived.distinct().write.mode("append").parquet(path)
+        new = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+    else:
+        spans = held.select("topic", "partition", "first", (F.col("last") + 1).alias("beyond"))
+        # Known records go before the shuffle that drops copies.
+        new = stored(records_in_ranges(arrived, spans, start="first", end="beyond", how="left_anti").distinct(), "new-records")
+        if new.isEmpty():
+            return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+        new.write.mode("append").parquet(path)
+    offset_intervals(new, held).write.parquet(f"{path.rstrip('/')}-held/{_runs(spark, path)}")
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 

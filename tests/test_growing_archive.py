@@ -258,6 +258,24 @@ def test_an_archive_grows_by_reading_only_what_arrived(spark, scratch):
     assert held() == [(p, i) for p in (0, 1) for i in (0, 1, 2, 3, 7, 8, 9, 12, 20, 21)]
 
 
+def test_only_new_records_are_set_aside_before_they_join_the_archive(spark, scratch, monkeypatch):
+    from landfall.sources import archive
+
+    copied, keep = [], archive.stored
+
+    def stored(df, label):
+        kept = keep(df, label)
+        copied.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(archive, "stored", stored)
+    wave = lambda *offsets: envelopes(spark, [(0, i, b"x") for i in offsets])
+    for offsets in ((0, 1, 1, 4), (1, 4, 5, 5), (0, 5)):
+        archive.grow_archive(wave(*offsets), f"{scratch}/archive")
+    assert copied == [1, 0]
+    assert sorted(row.offset for row in spark.read.parquet(f"{scratch}/archive").collect()) == [0, 1, 4, 5]
+
+
 def test_offset_intervals_equal_brute_force(spark, monkeypatch):
     import random
 

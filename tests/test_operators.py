@@ -61,6 +61,18 @@ def test_records_in_ranges_equals_brute_force(spark, width, broadcast_rows):
     assert got_rows == brute_pairs(recs, rngs)
 
 
+@pytest.mark.parametrize("local_rows,broadcast_rows", [(5_000, 2_000_000), (2, 2_000_000), (2, 0)])
+def test_records_outside_all_ranges_equal_brute_force(spark, monkeypatch, local_rows, broadcast_rows):
+    monkeypatch.setattr(ranges, "DEFAULT_LOCAL_ROWS", local_rows)
+    recs, rdf = make_records(spark)
+    rngs, gdf = make_ranges(spark)
+    # Rows without a full key lie in no range; copies stay.
+    odd = [(None, 0, 5, b"x"), ("t", None, 5, b"x"), ("t", 0, None, b"x"), ("t", 0, None, b"x")]
+    got = ranges.records_in_ranges(rdf.union(spark.createDataFrame(odd, rdf.schema)), gdf, broadcast_rows=broadcast_rows, how="left_anti")
+    inside = {pair[1:4] for pair in brute_pairs(recs, rngs)}
+    assert sorted((tuple(row) for row in got.collect()), key=repr) == sorted([*(row for row in recs if row[:3] not in inside), *odd], key=repr)
+
+
 @pytest.mark.parametrize("block,width,broadcast_rows", [(100, None, 2_000_000), (64, 16, 2_000_000), (50, 7, None), (1000, 10, 0)])
 def test_ranges_of_an_archive_in_blocks_equal_brute_force(spark, scratch, block, width, broadcast_rows):
     recs, rdf = make_records(spark)
