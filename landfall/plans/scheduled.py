Let missing scheduled runs share one reading of the archive

Symptom: incremental_batch_landing read the whole topic archive again for every daily run it had to make.
Evidence: for 14 days on a table of 724,443 rows the profiler counted 10,619,957 rows read and 362 CPU seconds a GB; each run's scan read all 724,443 rows to land about 28,000.
Fix: When several runs are missing, one scan deals the payloads out to a working archive for each run, starting where completed runs ended. Each run then lands from its own part as before. A single missing run still reads the archive itself.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 660 -> 505 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 10.14 -> 2.12 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1868 -> 1263 s, shuffle 3.21 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 60.63 -> 12.69 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 109 -> 143 MB; with hot keys, at 1 GB of input CPU 620 -> 492 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 10.14 -> 2.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -11,18 +11,23 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from landfall import fs
 from landfall.operators.metrics import size_quantiles
+from landfall.operators.ranges import records_in_ranges
 from landfall.operators.snapshot import snapshot_ranges
 from landfall.plans.batch_jobs import ingest_batch
 from landfall.plans.duckdb_text import RECORDS_CTE, landed_text_sql, quote
 from landfall.plans.tables import DEFAULT_TOPIC, archive, load
 from landfall.session import fresh_folder
 from landfall.sinks.csv import LANDED_SCHEMA, read_landed
+from landfall.sources.archive import TopicArchive, read_archive
+from landfall.sources.envelope import ENVELOPE_SCHEMA, RECORD_KEY
 from landfall.sources.topic import TopicSource
 
 log = logging.getLogger("landfall")
@@ -34,6 +39,9 @@ REPORT_SCHEMA = "run string, records bigint, tombstones bigint, payload_bytes bi
 # Lost ranges that the log names one by one.
 NAMED_LOSSES = 20
 
+# Missing runs that share one reading of the archive. Each of its tasks may write a file for every run.
+RUNS_PER_READING = 32
+
 
 def completed_runs(spark: SparkSession, root: str) -> dict[str, str]:
     """The folder of each completed run under ``root`` by its name, earliest first."""
@@ -41,6 +49,13 @@ def completed_runs(spark: SparkSession, root: str) -> dict[str, str]:
     return {name.split("-", 1)[1]: f"{root}/{name}" for name in names}
 
 
+def taken_offsets(spark: SparkSession, done: dict[str, str]) -> DataFrame:
+    """Up to where the completed runs ``done`` took each partition: topic, partition, taken (exclusive)."""
+    # Each run hands on the ends of all partitions, so the latest one is enough.
+    before = spark.read.schema(RANGES_SCHEMA).parquet(f"{list(done.values())[-1]}/ranges") if done else spark.createDataFrame([], RANGES_SCHEMA)
+    return before.select("topic", "partition", F.col("end_offset").alias("taken"))
+
+
 def land_new_records(spark: SparkSession, source: TopicSource, retained: DataFrame, root: str, run: str) -> None:
     """Land the records within ``retained`` that no earlier run under ``root`` took.
 
@@ -55,10 +70,8 @@ def land_new_records(spark: SparkSession, source: TopicSource, retained: DataFra
         return
     number = 1 + max((int(name.split("-", 1)[0]) for name in fs.list_names(spark, root)), default=0)
     folder = f"{root}/{number:06d}-{run}"
-    # Each run hands on the ends of all partitions, so the latest one is enough.
-    before = spark.read.schema(RANGES_SCHEMA).parquet(f"{list(done.values())[-1]}/ranges") if done else spark.createDataFrame([], RANGES_SCHEMA)
     taken = F.col("taken")
-    ranges = retained.join(before.select("topic", "partition", F.col("end_offset").alias("taken")), ["topic", "partition"], "full").select(
+    ranges = retained.join(taken_offsets(spark, done), ["topic", "partition"], "full").select(
         "topic",
         "partition",
         F.greatest("start_offset", taken).alias("start_offset"),
@@ -72,6 +85,33 @@ def land_new_records(spark: SparkSession, source: TopicSource, retained: DataFra
     spark.createDataFrame([counted], REPORT_SCHEMA).coalesce(1).write.parquet(f"{folder}/report")
 
 
+def split_by_run(
+    spark: SparkSession, source: TopicArchive, offsets: DataFrame, last_moments: dict[str, dt.datetime], taken: DataFrame
+) -> dict[str, TopicArchive]:
+    """An archive for each run with the payloads that it lands, by one reading of ``source``.
+
+    ``last_moments`` says for each run, earliest first, up to when it takes the snapshots in
+    ``offsets``; names sort in the same order.  ``taken`` is what the runs before took, as
+    ``taken_offsets`` gives it.  A record falls to the first run that ends beyond it.
+    """
+    run = F.coalesce(*(F.when(F.col("observed_at") <= F.lit(moment), F.lit(name)) for name, moment in last_moments.items()))
+    # A partition without a snapshot since the run before has nothing new.
+    latest = offsets.withColumn("run", run).where("run IS NOT NULL").groupBy("topic", "partition", "run").agg(
+        F.max_by("log_start_offset", "observed_at").alias("start_offset"), F.max_by("end_offset", "observed_at").alias("end_offset")
+    )
+    earlier = Window.partitionBy("topic", "partition").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.greatest("start_offset", "taken", F.max("end_offset").over(earlier))
+    ranges = latest.join(taken, ["topic", "partition"], "left").withColumn("start_offset", start)
+    records = records_in_ranges(read_archive(spark, source).select(*RECORD_KEY, "value"), ranges)
+    folder = fresh_folder(spark, "by-run")
+    records.select(*RECORD_KEY, "value", "run").write.partitionBy("run").parquet(folder)
+    archives = {run: replace(source, path=f"{folder}/run={run}") for run in last_moments}
+    for archive_of_run in archives.values():
+        if not fs.exists(spark, archive_of_run.path):
+            spark.createDataFrame([], ENVELOPE_SCHEMA).write.parquet(archive_of_run.path)
+    return archives
+
+
 def expired_between_runs(spark: SparkSession, root: str) -> DataFrame:
     """Offsets that expired after one run and before the next: run, topic, partition, expired_from, expired_to (exclusive)."""
     folders = [f"{folder}/ranges" for folder in completed_runs(spark, root).values()]
@@ -114,11 +154,20 @@ def incremental_batch_landing(spark: SparkSession, tables_dir: str, *, topic: st
     root = (root or fresh_folder(spark, "scheduled")).rstrip("/")
     offsets = load(spark, tables_dir, "partition_offsets").where(F.col("topic") == F.lit(topic))
     day_number = F.floor(F.unix_micros("observed_at") / F.lit(86_400_000_000))
+    last_moments = {}
     # As many rows as there are days.
     for (day,) in sorted(offsets.select(day_number).distinct().collect()):
         midnight = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=day)
-        last_moment = midnight + dt.timedelta(days=1, microseconds=-1)
-        land_new_records(spark, archive(tables_dir, topic), snapshot_ranges(offsets, last_moment), root, f"{midnight:%Y-%m-%d}")
+        last_moments[f"{midnight:%Y-%m-%d}"] = midnight + dt.timedelta(days=1, microseconds=-1)
+    done = completed_runs(spark, root)
+    missing = [run for run in last_moments if run not in done]
+    for first in range(0, len(missing), RUNS_PER_READING):
+        runs = {run: last_moments[run] for run in missing[first : first + RUNS_PER_READING]}
+        source = archive(tables_dir, topic)
+        taken = taken_offsets(spark, completed_runs(spark, root))
+        sources = split_by_run(spark, source, offsets, runs, taken) if len(runs) > 1 else dict.fromkeys(runs, source)
+        for run, last_moment in runs.items():
+            land_new_records(spark, sources[run], snapshot_ranges(offsets, last_moment), root, run)
     for lost in expired_between_runs(spark, root).orderBy("run", "partition").take(NAMED_LOSSES):
         log.warning("expired before the run of %s: partition %s of %s, offsets %s to %s", lost.run, lost.partition, lost.topic, lost.expired_from, lost.expired_to - 1)
     return read_runs(spark, root).select(F.col("run").cast("date").alias("run_day"), "value")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import bisect
+import datetime as dt
 from collections import defaultdict
 
 import pytest
 
 from landfall.plans import landings, progress_reports, scheduled
-from landfall.plans.tables import DEFAULT_TOPIC, archive
-from landfall.sources.archive import TopicArchive
+from landfall.plans.tables import DEFAULT_TOPIC, TABLE_SCHEMAS, archive
+from landfall.sources import topic
+from landfall.sources.archive import TopicArchive, read_archive
 from landfall.sources.topic import read_topic
 from tests.conftest import tables
 from tests.oracle import assert_same, duckdb_rows
@@ -41,6 +43,41 @@ def test_a_failed_run_is_repeated_and_expired_offsets_are_told(spark, scratch):
     assert [tuple(row) for row in scheduled.expired_between_runs(spark, root).collect()] == [("second", "t", 0, 3, 5)]
 
 
+def test_missing_runs_share_one_reading_of_the_archive(spark, scratch, monkeypatch):
+    records, read = f"{scratch}/topic_records.parquet", []
+
+    def noted(session, source):
+        read.append(source.path)
+        return read_archive(session, source)
+
+    monkeypatch.setattr(scheduled, "read_archive", noted, raising=False)
+    monkeypatch.setattr(topic, "read_archive", noted)
+
+    def observed(day: int, hour: int, start: int, end: int) -> None:
+        row = ("t", 0, start, end, dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc))
+        spark.createDataFrame([row], TABLE_SCHEMAS["partition_offsets"]).write.mode("append").parquet(f"{scratch}/partition_offsets.parquet")
+
+    def landed() -> list[tuple[int, str | None]]:
+        rows = scheduled.incremental_batch_landing(spark, scratch, topic="t", root=f"{scratch}/runs").collect()
+        return sorted((row.run_day.day, row.value) for row in rows)
+
+    # Copies, equal payloads, a tombstone and a record without an offset.
+    rows = [(0, 0, b"a"), (0, 1, b"a"), (0, 1, b"a"), (0, 2, None), *((0, i, b"%d" % i) for i in range(3, 10)), (0, 3, b"3"), (0, None, b"x")]
+    envelopes(spark, rows).write.parquet(records)
+    observed(1, 12, 0, 2)
+    assert landed() == [(1, "a"), (1, "a")]
+    # The first day's run took less than its last snapshot holds, nothing is new on the third, and offsets expire before the fourth.
+    for snapshot in ((1, 23, 0, 4), (2, 9, 0, 5), (3, 9, 0, 5), (4, 9, 6, 8), (5, 9, 6, 10)):
+        observed(*snapshot)
+    read.clear()
+    assert landed() == [(1, "a"), (1, "a"), (2, "3"), (2, "4"), (4, "6"), (4, "7"), (5, "8"), (5, "9")]
+    # The archive is read once, and what the first run landed is not copied again.
+    assert read.count(records) == 1
+    copies = [spark.read.parquet(path).count() for path in read if path != records]
+    assert copies == [4, 0, 2, 2]
+    assert [tuple(row)[3:] for row in scheduled.expired_between_runs(spark, f"{scratch}/runs").collect()] == [(5, 6)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_sizes_over_runs_within_two_percent(spark, scale, scratch):
     landed = scheduled.incremental_batch_landing(spark, tables(scale), root=scratch)
