@@ -189,9 +189,10 @@ def start_capped_stream(
     Every run may have another cap, or none.  An archive whose files may hold more is staged
     first (default: next to the checkpoint) into files of bounded length, and goes on
     being staged while the stream runs.  Later runs keep reading that lane as long as its
-    files fit their cap; a much lower one starts a new lane, which takes only records that
-    were not landed yet.  The state that drops copies tells which those are, so only a
-    stream without it, from an archive without copies, cannot begin to be staged.
+    files fit their cap; a much lower one starts a new lane.  A lane that starts after
+    the stream takes only records that were not landed yet.  The state that drops copies
+    tells which those are, so only a stream without it, from an archive without copies,
+    cannot begin to be staged.
     """
     if max_records_per_batch is not None and max_records_per_batch <= 0:
         raise ValueError("max_records_per_batch must be positive")
@@ -210,10 +211,13 @@ def start_capped_stream(
             )
     read = source
     if lane:
+        landed_by = None
         # Bitmaps of what was read do not list single records, and a folder that the caller names may serve other streams too.
-        landed_by = checkpoint if resumes and not source.seen_block and staging_dir is None else None
-        if landed_by and not fs.exists(spark, lane.partial):
-            fs.write_text(spark, lane.partial, checkpoint + "\n")
+        if resumes and not source.seen_block and staging_dir is None:
+            if not fs.exists(spark, lane.partial) and not fs.exists(spark, lane.folder):
+                fs.write_text(spark, lane.partial, checkpoint + "\n")
+            # Other lanes have staged what was landed before and go on with new files, so the list of landed records, which grows, is not read.
+            landed_by = checkpoint if fs.exists(spark, lane.partial) else None
         drain_available(start_staging(spark, source, lane, available_now=True, landed_by=landed_by))
         read = lane.archive(source)
     if max_records_per_batch is not None and isinstance(read, TopicArchive):

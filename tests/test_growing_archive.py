@@ -72,6 +72,22 @@ def test_landed_records_are_left_out_without_a_broadcast(spark, scratch):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_a_lane_from_the_first_run_goes_on_without_the_list_of_landed_records(spark, scratch, monkeypatch):
+    source, listed, landed_keys = TopicArchive(f"{scratch}/src", "t"), [], stream_jobs.landed_keys
+
+    def noted(session, checkpoint):
+        listed.append(checkpoint)
+        return landed_keys(session, checkpoint)
+
+    monkeypatch.setattr(stream_jobs, "landed_keys", noted)
+    # Every wave repeats some records of the one before; the last cap needs smaller files, so a new lane.
+    for n, (cap, reads_list) in enumerate([(64, False), (64, False), (None, False), (2, True)]):
+        add(spark, source.path, 10 * n, 10 * n + 15)
+        assert max(drain(spark, source, scratch, cap)) <= (cap or 1000)
+        assert bool(listed) == reads_list
+        assert landed(spark, f"{scratch}/out") == sorted(f"v{i}" for i in range(10 * n + 15))
+
+
 def test_a_stream_that_starts_over_lands_what_its_lane_left_out(spark, scratch):
     source = TopicArchive(f"{scratch}/src", "t")
     for n, cap in enumerate((None, 16)):
