Deal records out to missing scheduled runs without sorting them

Symptom: incremental_batch_landing needed more memory in its largest task once it read the archive a single time for all missing runs.
Evidence: on a hundred times sf0.1 (7.2 million records, six local cores) the largest task took 185 MB, against 109 MB when each run read the archive itself; Spark sorted each task's records by run before writing them.
Fix: The task keeps the files of its runs open side by side, so it needs no sort.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 660 -> 505 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 10.14 -> 2.12 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1868 -> 1263 s, shuffle 3.21 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 60.63 -> 12.69 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 109 -> 143 MB; with hot keys, at 1 GB of input CPU 620 -> 492 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 10.14 -> 2.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -42,6 +42,9 @@ NAMED_LOSSES = 20
 # Missing runs that share one reading of the archive. Each of its tasks may write a file for every run.
 RUNS_PER_READING = 32
 
+# Files that a task keeps open while it writes to several folders; without it, Spark sorts the task's rows by folder.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def completed_runs(spark: SparkSession, root: str) -> dict[str, str]:
     """The folder of each completed run under ``root`` by its name, earliest first."""
@@ -104,7 +107,12 @@ def split_by_run(
     ranges = latest.join(taken, ["topic", "partition"], "left").withColumn("start_offset", start)
     records = records_in_ranges(read_archive(spark, source).select(*RECORD_KEY, "value"), ranges)
     folder = fresh_folder(spark, "by-run")
-    records.select(*RECORD_KEY, "value", "run").write.partitionBy("run").parquet(folder)
+    open_files = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, str(RUNS_PER_READING))
+    try:
+        records.select(*RECORD_KEY, "value", "run").write.partitionBy("run").parquet(folder)
+    finally:
+        spark.conf.set(OPEN_FILES, open_files)
     archives = {run: replace(source, path=f"{folder}/run={run}") for run in last_moments}
     for archive_of_run in archives.values():
         if not fs.exists(spark, archive_of_run.path):
