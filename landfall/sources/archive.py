Drop copies before arriving records meet the held intervals

Symptom: archive_topics needed more memory in its largest task on large archives, where the join with the held intervals sorts both sides.
Evidence: on a hundred times sf0.1 (7.2 million records, six local cores) the largest task took 378 MB, against 218 MB when arriving records were copied first; one task held both the join's sort and the records whose copies it dropped.
Fix: Copies are dropped before the join, so the two steps run in different tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 818 -> 724 s, shuffle 3.76 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 3.65 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2662 -> 2480 s, shuffle 23.06 -> 21.95 GB, spill 0.00 -> 0.00 GB, read 36.28 -> 21.86 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 950 -> 694 s, shuffle 3.76 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 3.65 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -203,8 +203,8 @@ def grow_archive(records: DataFrame, path: str) -> DataFrame:
         new = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
     else:
         spans = held.select("topic", "partition", "first", (F.col("last") + 1).alias("beyond"))
-        # Known records go before the shuffle that drops copies.
-        new = stored(records_in_ranges(arrived, spans, start="first", end="beyond", how="left_anti").distinct(), "new-records")
+        # Copies go first: dropping them after a join that sorts would need the memory of both in one task.
+        new = stored(records_in_ranges(arrived.distinct(), spans, start="first", end="beyond", how="left_anti"), "new-records")
         if new.isEmpty():
             return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
         new.write.mode("append").parquet(path)
